@@ -87,30 +87,37 @@ def performers(people: DataFrame, professions: tuple[str, ...] = ACTING_PROFESSI
     )
 
 
-def rated_titles(clean: DataFrame, ratings: DataFrame) -> DataFrame:
+def rated_titles(clean: DataFrame, ratings: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Clean titles joined to their ratings row: the titles a credit can point at.
 
     Both sides are keyed by title id, so this join is co-partitioned and the
     result is already partitioned for the join with the performer links.
+    ``carry`` names further clean-title columns to keep.
     """
     return clean.select(
-        "tconst", "title_type", F.col("primary_title").alias("title"), "genres"
+        "tconst", "title_type", F.col("primary_title").alias("title"), "genres", *carry
     ).join(ratings.select("tconst", "rating", "votes"), "tconst", "inner")
 
 
-def credits(performer_rows: DataFrame, ratings: DataFrame, clean: DataFrame) -> DataFrame:
+def credits(
+    performer_rows: DataFrame,
+    ratings: DataFrame,
+    clean: DataFrame,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
     """Link each performer row to every known-for title that is rated and clean.
 
     One row per performer row and known-for element that matches; repeated
     elements count each. Popular titles make the join key skewed: the rated
     titles side is unique per key, so adaptive execution can split a hot
-    partition of links and replicate its single matching row.
+    partition of links and replicate its single matching row. ``carry`` names
+    further clean-title columns (such as ``start_year``) to add at the end.
     """
     links = performer_rows.select(
         "person_id", "performer", F.explode("known_for").alias("title_id")
     )
-    targets = rated_titles(clean, ratings).withColumnRenamed("tconst", "title_id")
-    return links.join(targets, "title_id", "inner").select(*CREDIT_COLUMNS)
+    targets = rated_titles(clean, ratings, carry).withColumnRenamed("tconst", "title_id")
+    return links.join(targets, "title_id", "inner").select(*CREDIT_COLUMNS, *carry)
 
 
 def title_types(clean: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.catalog import Catalog
-from marquee.plans import analyses, prepare
+from marquee.plans import analyses, people, prepare, quality, titles
 
 # Preparation
 
@@ -89,3 +89,171 @@ def titles_per_type(spark: SparkSession, root: str) -> DataFrame:
 def most_credited_performers(spark: SparkSession, root: str) -> DataFrame:
     """Performer names with the most credits."""
     return analyses.most_credited_performers(Catalog(spark, root).credits)
+
+
+# Title and genre analyses, each title counted once
+
+
+def type_decade_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Clean titles per release decade and title type."""
+    return titles.type_decade_counts(Catalog(spark, root).clean_titles)
+
+
+def adult_share_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Share of adult titles per decade."""
+    return titles.adult_share_by_decade(Catalog(spark, root).clean_titles)
+
+
+def retitled_share_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Share of titles per decade released under a different display name."""
+    return titles.retitled_share_by_decade(Catalog(spark, root).clean_titles)
+
+
+def genre_share_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each genre among the titles of each decade."""
+    return titles.genre_share_by_decade(Catalog(spark, root).clean_titles)
+
+
+def genre_pair_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """How often each pair of genres is listed together on one title."""
+    return titles.genre_pair_cooccurrence(Catalog(spark, root).clean_titles)
+
+
+def genre_rating_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact nearest-rank median and 90th percentile rating per genre."""
+    cat = Catalog(spark, root)
+    return titles.genre_rating_percentiles(cat.clean_titles, cat.typed_ratings)
+
+
+def approx_genre_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sketched median and 90th percentile rating per genre."""
+    cat = Catalog(spark, root)
+    return titles.approx_genre_rating_quantiles(cat.clean_titles, cat.typed_ratings)
+
+
+def duplicate_title_names(spark: SparkSession, root: str) -> DataFrame:
+    """Clean titles sharing type, display name and start year."""
+    return titles.duplicate_title_names(Catalog(spark, root).clean_titles)
+
+
+def runtime_stats_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Runtime minimum, median, mean and maximum per title type."""
+    return titles.runtime_stats_by_type(Catalog(spark, root).clean_titles)
+
+
+def votes_weighted_genre_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Vote-weighted mean rating per genre."""
+    cat = Catalog(spark, root)
+    return titles.votes_weighted_genre_rating(cat.clean_titles, cat.typed_ratings)
+
+
+def top_titles_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Best-rated well-voted titles per genre."""
+    cat = Catalog(spark, root)
+    return titles.top_titles_per_genre(cat.clean_titles, cat.typed_ratings)
+
+
+def top_titles_per_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Best-rated well-voted titles per decade."""
+    cat = Catalog(spark, root)
+    return titles.top_titles_per_decade(cat.clean_titles, cat.typed_ratings)
+
+
+def genre_ratings_by_title(spark: SparkSession, root: str) -> DataFrame:
+    """Mean rating per genre over well-voted titles, each title once."""
+    cat = Catalog(spark, root)
+    return titles.genre_ratings_by_title(cat.clean_titles, cat.typed_ratings)
+
+
+def genre_decade_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Rated titles, mean rating and votes per genre and decade."""
+    cat = Catalog(spark, root)
+    return titles.genre_decade_ratings(cat.clean_titles, cat.typed_ratings)
+
+
+def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Title ratings in whole-point buckets."""
+    cat = Catalog(spark, root)
+    return titles.rating_distribution(cat.typed_ratings, cat.raw.titles)
+
+
+def title_word_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts over display names of clean titles."""
+    return titles.title_word_frequency(Catalog(spark, root).clean_titles)
+
+
+def title_sample_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible 1% sample of clean titles per title type."""
+    return titles.title_sample_by_type(Catalog(spark, root).clean_titles)
+
+
+# People and credits
+
+
+def cast_size_per_title(spark: SparkSession, root: str) -> DataFrame:
+    """Credit rows and distinct performers per credited title."""
+    return people.cast_size_per_title(Catalog(spark, root).credits)
+
+
+def costar_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Performer pairs sharing two or more known-for titles."""
+    return people.costar_pairs(Catalog(spark, root).credits)
+
+
+def performer_career_span(spark: SparkSession, root: str) -> DataFrame:
+    """First and last release year and title count per performer."""
+    cat = Catalog(spark, root)
+    with_years = prepare.credits(cat.performers, cat.typed_ratings, cat.clean_titles, carry=("start_year",))
+    return people.performer_career_span(with_years)
+
+
+def performer_top_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Each performer's most frequent genre."""
+    return people.performer_top_genre(Catalog(spark, root).credits)
+
+
+def top_performers_per_type(spark: SparkSession, root: str) -> DataFrame:
+    """Most-credited performer names per title type."""
+    return people.top_performers_per_type(Catalog(spark, root).credits)
+
+
+def profession_counts(spark: SparkSession, root: str) -> DataFrame:
+    """People listing each profession."""
+    return people.profession_counts(Catalog(spark, root).raw.people)
+
+
+def shared_name_performers(spark: SparkSession, root: str) -> DataFrame:
+    """Names held by more than one person."""
+    return people.shared_name_performers(Catalog(spark, root).raw.people)
+
+
+def approx_distinct_performers_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Sketched count of distinct performers per genre."""
+    return people.approx_distinct_performers_per_genre(Catalog(spark, root).credits)
+
+
+# Data quality
+
+
+def dangling_known_for(spark: SparkSession, root: str) -> DataFrame:
+    """Known-for ids that match no title."""
+    cat = Catalog(spark, root)
+    return quality.dangling_known_for(cat.raw.people, cat.raw.titles)
+
+
+def orphan_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings rows for titles that do not exist."""
+    cat = Catalog(spark, root)
+    return quality.orphan_ratings(cat.raw.ratings, cat.raw.titles)
+
+
+def title_coverage_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Per title type: raw, clean, rated and credited titles."""
+    cat = Catalog(spark, root)
+    return quality.title_coverage_by_type(cat.raw.titles, cat.raw.ratings, cat.credits)
+
+
+def catalog_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of every raw catalogue column."""
+    cat = Catalog(spark, root)
+    return quality.catalog_quality_report(cat.raw.titles, cat.raw.ratings, cat.raw.people)
