@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.catalog import Catalog
-from marquee.plans import analyses, people, prepare, quality, titles
+from marquee.plans import analyses, feed, people, prepare, quality, titles
 
 # Preparation
 
@@ -257,3 +257,58 @@ def catalog_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Profile of every raw catalogue column."""
     cat = Catalog(spark, root)
     return quality.catalog_quality_report(cat.raw.titles, cat.raw.ratings, cat.raw.people)
+
+
+# The rating-update feed
+
+
+def rating_updates_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Valid feed updates, each updateId once."""
+    return feed.dedup_updates(Catalog(spark, root).raw.rating_updates)
+
+
+def ratings_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue ratings with the feed merged in."""
+    cat = Catalog(spark, root)
+    return feed.ratings_upsert(cat.typed_ratings, cat.raw.rating_updates)
+
+
+def ratings_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each title's rating as of the default moment."""
+    return feed.ratings_as_of(Catalog(spark, root).raw.rating_updates)
+
+
+def late_update_report(spark: SparkSession, root: str) -> DataFrame:
+    """Late arrivals and worst delay per arrival day."""
+    return feed.late_update_report(Catalog(spark, root).raw.rating_updates)
+
+
+def hourly_update_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Valid updates and top vote count per event hour and title."""
+    return feed.hourly_update_counts(Catalog(spark, root).raw.rating_updates)
+
+
+def trending_titles_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Titles gaining the most votes per day."""
+    return feed.trending_titles_daily(Catalog(spark, root).raw.rating_updates)
+
+
+def rating_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Titles whose rating moved by half a point or more over the feed."""
+    return feed.rating_moves(Catalog(spark, root).raw.rating_updates)
+
+
+def ratings_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue rating against the latest feed value."""
+    cat = Catalog(spark, root)
+    return feed.ratings_reconciliation(cat.typed_ratings, cat.raw.rating_updates)
+
+
+def heavy_hitter_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Titles holding the largest shares of the feed."""
+    return feed.heavy_hitter_titles(Catalog(spark, root).raw.rating_updates)
+
+
+def ratings_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Each title's rating versions with validity intervals."""
+    return feed.ratings_history_scd2(Catalog(spark, root).raw.rating_updates)
