@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.catalog import Catalog
-from marquee.plans import analyses, feed, people, prepare, quality, titles
+from marquee.plans import analyses, feed, feed_jobs, jobs, landing, people, prepare, quality, titles
+from marquee.session import fresh_folder
+from marquee.sources import tsv
+from marquee.streaming import feeds
 
 # Preparation
 
@@ -312,3 +315,106 @@ def heavy_hitter_titles(spark: SparkSession, root: str) -> DataFrame:
 def ratings_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Each title's rating versions with validity intervals."""
     return feed.ratings_history_scd2(Catalog(spark, root).raw.rating_updates)
+
+
+# Stored jobs. Without an output folder each run uses a fresh folder under the
+# cluster's shared checkpoint folder.
+
+
+def ingest_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store clean titles, typed ratings and performers; rows stored per table."""
+    return jobs.ingest_catalog(spark, root, out or fresh_folder(spark, "stage"))
+
+
+def build_credits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store credits and title types from stored stage tables; rows stored per table."""
+    out = out or fresh_folder(spark, "stage")
+    jobs.ingest_catalog(spark, root, out)
+    return jobs.build_credits(spark, out)
+
+
+def catalog_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The seven analyses over stored stage tables, stored as one report table."""
+    out = out or fresh_folder(spark, "stage")
+    jobs.ingest_catalog(spark, root, out)
+    jobs.build_credits(spark, out)
+    return jobs.catalog_report(spark, out)
+
+
+def catalog_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The whole batch from raw tables to the stored report, resumable."""
+    return jobs.catalog_refresh(spark, root, out or fresh_folder(spark, "refresh"))
+
+
+def stage_table_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the raw tables by name and read them back."""
+    return jobs.stage_table_roundtrip(spark, root, out or fresh_folder(spark, "tables"))
+
+
+def stored_rating_updates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store accepted feed updates once each and quarantine invalid ones."""
+    return feed_jobs.store_updates(spark, Catalog(spark, root).raw.rating_updates, out or fresh_folder(spark, "feed"))
+
+
+def stored_ratings_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the feed into a stored ratings table, replacing it."""
+    cat = Catalog(spark, root)
+    out = out or fresh_folder(spark, "feed")
+    feed_jobs.init_merged_ratings(spark, cat.typed_ratings, out)
+    return feed_jobs.merge_feed(spark, cat.raw.rating_updates, out).select(
+        "tconst", "average_rating", "num_votes", "updated_at", "source"
+    )
+
+
+def stored_ratings_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store each title's rating versions."""
+    return feed_jobs.store_history(spark, Catalog(spark, root).raw.rating_updates, out or fresh_folder(spark, "feed"))
+
+
+def credits_incremental_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build and store credits, merge the feed, then refresh only the touched titles."""
+    cat = Catalog(spark, root)
+    out = out or fresh_folder(spark, "stage")
+    jobs.ingest_catalog(spark, root, out)
+    jobs.build_credits(spark, out)
+    feed_jobs.init_merged_ratings(spark, cat.typed_ratings, out)
+    feed_jobs.merge_feed(spark, cat.raw.rating_updates, out)
+    return feed_jobs.refresh_credits(spark, out)
+
+
+# Landed files
+
+
+def tsv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Landed title files parsed into the nine raw title columns."""
+    return tsv.scan_title_lines(Catalog(spark, root).raw.tsv_lines)
+
+
+def tsv_scan_inferred(spark: SparkSession, root: str) -> DataFrame:
+    """Landed title files with column types inferred from the values."""
+    return tsv.scan_title_lines_inferred(Catalog(spark, root).raw.tsv_lines)
+
+
+def tsv_ingest_validated(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validate and load landed files; one summary row per file."""
+    out = out or fresh_folder(spark, "landing")
+    landing.load_landed_lines(spark, Catalog(spark, root).raw.tsv_lines, out)
+    return landing.ledger_summary(spark, out)
+
+
+# Streams
+
+
+def ratings_stream_latest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the feed into a current-ratings table."""
+    return feeds.stream_latest_ratings(spark, root, out or fresh_folder(spark, "stream"))
+
+
+def hourly_update_counts_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the feed into per-hour update counts."""
+    return feeds.stream_hourly_counts(spark, root, out or fresh_folder(spark, "stream"))
+
+
+def landing_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream landed files through validation and loading."""
+    return feeds.stream_landing_ingest(spark, root, out or fresh_folder(spark, "stream"))
