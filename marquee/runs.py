@@ -10,8 +10,10 @@ folder unless given an output folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
+from marquee.operators import graph
 from marquee.plans import analyses, feed, feed_jobs, jobs, landing, people, prepare, quality, titles
 from marquee.session import fresh_folder
 from marquee.sources import tsv
@@ -418,3 +420,38 @@ def hourly_update_counts_stream(spark: SparkSession, root: str, out: str | None
 def landing_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream landed files through validation and loading."""
     return feeds.stream_landing_ingest(spark, root, out or fresh_folder(spark, "stream"))
+
+
+# The performer-title network
+
+
+def _most_credited_person(credits: DataFrame) -> str | None:
+    """The person with the most credit rows, ties to the lowest id."""
+    row = (
+        credits.groupBy("person_id")
+        .count()
+        .orderBy(F.col("count").desc(), F.col("person_id").asc())
+        .select("person_id")
+        .first()
+    )
+    return row[0] if row else None
+
+
+def performer_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected components of performers linked by shared titles."""
+    return graph.connected_components(graph.person_title_edges(Catalog(spark, root).credits))
+
+
+def separation_degrees(spark: SparkSession, root: str, seed: str | None = None) -> DataFrame:
+    """Degrees of separation from ``seed`` (default: the most-credited person)."""
+    credits_df = Catalog(spark, root).credits
+    seed = seed or _most_credited_person(credits_df)
+    edges = graph.person_title_edges(credits_df)
+    if seed is None:
+        return spark.createDataFrame([], "person_id string, degree int")
+    return graph.bfs_degrees(edges, seed)
+
+
+def performer_title_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of every performer and title in the performer-title network."""
+    return graph.pagerank(graph.person_title_edges(Catalog(spark, root).credits))
