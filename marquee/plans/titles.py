@@ -21,6 +21,7 @@ from marquee.functions import (
 )
 from marquee.operators.ranking import top_k_per_group
 from marquee.operators.shares import with_total
+from marquee.operators.similarity import similar_rows
 from marquee.plans import prepare
 from marquee.plans import sql_text as q
 
@@ -336,6 +337,19 @@ def title_sample_by_type(
     )
 
 
+def similar_title_names(clean: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Pairs of clean titles whose display-name word sets are near-duplicates.
+
+    Words are case-folded NFKC words of the display name; pairs with the same
+    word set are not near-duplicates and are left out. Every pair with Jaccard
+    similarity at least ``threshold`` is found (an exact prefix-filtered join).
+    """
+    rows = clean.where(F.col("primary_title").isNotNull()).select(
+        "tconst", folded_words("primary_title").alias("words")
+    )
+    return similar_rows(rows, "tconst", "words", threshold)
+
+
 # What each analysis returns, as DuckDB statements over the raw tables.
 _CLEAN = {"clean_titles": prepare.CLEAN_TITLES_SQL}
 _RATED = {

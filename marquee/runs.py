@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
 from marquee.operators import graph
-from marquee.plans import analyses, feed, feed_jobs, jobs, landing, people, prepare, quality, titles
+from marquee.plans import analyses, feed, feed_jobs, jobs, landing, learning, people, prepare, quality, titles
 from marquee.session import fresh_folder
 from marquee.sources import tsv
 from marquee.streaming import feeds
@@ -455,3 +455,28 @@ def separation_degrees(spark: SparkSession, root: str, seed: str | None = None)
 def performer_title_pagerank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of every performer and title in the performer-title network."""
     return graph.pagerank(graph.person_title_edges(Catalog(spark, root).credits))
+
+
+# Learning
+
+
+def rating_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted ratings of held-out titles."""
+    cat = Catalog(spark, root)
+    return learning.rating_regression(cat.clean_titles, cat.typed_ratings)
+
+
+def high_rating_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Scores that held-out titles are rated 7.0 or more."""
+    cat = Catalog(spark, root)
+    return learning.high_rating_classifier(cat.clean_titles, cat.typed_ratings)
+
+
+def title_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of similar clean titles."""
+    return learning.title_clusters(Catalog(spark, root).clean_titles)
+
+
+def similar_title_names(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of titles with near-duplicate display names."""
+    return titles.similar_title_names(Catalog(spark, root).clean_titles)
