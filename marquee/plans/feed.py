@@ -274,6 +274,8 @@ def ratings_history_scd2(updates: DataFrame, bucket_micros: int = MICROS_PER_HOU
     its rating or votes differ from the kept update before it. ``valid_to`` is
     the next version's start; the last version is current. Neighbours are found
     with time-bucketed windows, so no title's whole history sits in one task.
+    The kept updates and the version starts each feed two branches, so each is
+    computed once and checkpointed.
     """
     kept = (
         valid_updates(updates)
@@ -286,6 +288,7 @@ def ratings_history_scd2(updates: DataFrame, bucket_micros: int = MICROS_PER_HOU
             F.col("u.numVotes").alias("num_votes"),
             epoch_bucket("updatedAt", bucket_micros).alias("bucket"),
         )
+        .checkpoint()
     )
     with_prev = previous_in_sequence(
         kept, ["tconst"], ["updatedAt"], "bucket", ["average_rating", "num_votes"]
@@ -295,8 +298,10 @@ def ratings_history_scd2(updates: DataFrame, bucket_micros: int = MICROS_PER_HOU
         | ~F.col("prev.average_rating").eqNullSafe(F.col("average_rating"))
         | ~F.col("prev.num_votes").eqNullSafe(F.col("num_votes"))
     )
-    starts = with_prev.where(changed).select(
-        "tconst", "updatedAt", "bucket", "average_rating", "num_votes"
+    starts = (
+        with_prev.where(changed)
+        .select("tconst", "updatedAt", "bucket", "average_rating", "num_votes")
+        .checkpoint()
     )
     with_next = next_in_sequence(starts, ["tconst"], ["updatedAt"], "bucket", ["updatedAt"])
     return with_next.select(

@@ -53,13 +53,15 @@ def costar_pairs(credits: DataFrame, min_shared: int = 2) -> DataFrame:
     only within a pair of titles they both list. Each candidate is therefore a
     true result, so the work follows the size of the answer, not the square of
     a popular title's cast. The exact shared count then comes from the two
-    people's title lists.
+    people's title lists. Those lists feed four joins, so they are computed
+    once and checkpointed.
     """
     person_titles = (
         credits.select("person_id", "title_id")
         .distinct()
         .groupBy("person_id")
         .agg(F.array_sort(F.collect_list("title_id")).alias("titles"))
+        .checkpoint()
     )
     if min_shared <= 1:
         links = person_titles.select("person_id", F.explode("titles").alias("key"))
