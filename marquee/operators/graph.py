@@ -6,16 +6,53 @@ a popular title's cast. These algorithms instead work on the bipartite graph of
 (person, title) edges: a performer-to-performer step is a step to a title and
 back, and per-title values are aggregated map-side before they reach its cast.
 
-Each round's result is checkpointed to the cluster's checkpoint folder, which
-cuts the lineage so late rounds plan as fast as early ones and a lost executor
-only costs the current round.
+Each round's result is checkpointed to the cluster's checkpoint folder. The
+checkpoint cuts the lineage, so late rounds plan as fast as early ones, and a
+lost executor costs at most the current round.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+def _cut(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once and checkpoint it, cutting its plan.
+
+    The frame is cached while the checkpoint is written, so the checkpoint
+    job reads the computed rows instead of running the plan a second time.
+    """
+    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    cut = frame.checkpoint()
+    frame.unpersist()
+    return cut
+
+
+class _Rounds:
+    """Checkpoints each round's tables.
+
+    Every round is cut from the one before: the plans of iterative rounds
+    otherwise grow with every round, and caching alone does not stop the
+    optimizer from working on the whole chain.
+    """
+
+    def __init__(self) -> None:
+        self.round = 0
+
+    def keep(self, *frames: DataFrame) -> list[DataFrame]:
+        """Materialize the tables of a new round."""
+        self.round += 1
+        return self.keep_more(*frames)
+
+    def keep_more(self, *frames: DataFrame) -> list[DataFrame]:
+        """Materialize further tables of the current round."""
+        return [_cut(f) for f in frames]
+
+    def finish(self, *frames: DataFrame) -> list[DataFrame]:
+        """The final tables, already materialized."""
+        return list(frames)
+
 
 def person_title_edges(credits: DataFrame) -> DataFrame:
     """Distinct (person_id, title_id) pairs: one edge per person and title."""
@@ -26,28 +63,28 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     """Per person, the smallest person id reachable through shared titles.
 
     Min-label propagation: each title takes the smallest label of its cast, then
-    each person the smallest label of its titles, until no label changes. The
-    loop ends when labels are stable; ``max_rounds`` only guards against a
-    non-terminating input and raises instead of returning partial labels.
+    each person the smallest label of its titles (its own label included, since
+    it is in the cast of each of its titles), until no label changes. Each
+    round refers to the previous labels once. ``max_rounds`` only guards against a non-terminating
+    input and raises instead of returning partial labels.
     """
+    rounds = _Rounds()
     edges = edges.checkpoint()
     labels = edges.select("person_id").distinct().withColumn("label", F.col("person_id")).checkpoint()
     for _ in range(max_rounds):
         title_labels = (
-            edges.join(labels, "person_id").groupBy("title_id").agg(F.min("label").alias("label"))
+            edges.join(labels, "person_id").groupBy("title_id").agg(F.min("label").alias("title_label"))
         )
-        offered = (
-            edges.join(title_labels, "title_id").groupBy("person_id").agg(F.min("label").alias("offer"))
+        (updated,) = rounds.keep(
+            edges.join(title_labels, "title_id").groupBy("person_id").agg(F.min("title_label").alias("label"))
         )
-        updated = (
-            labels.join(offered, "person_id", "left")
-            .select("person_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                    (F.col("offer") < F.col("label")).alias("changed"))
-            .checkpoint()
+        moved = updated.join(labels.withColumnRenamed("label", "before"), "person_id").where(
+            F.col("label") != F.col("before")
         )
-        if updated.where(F.col("changed")).limit(1).count() == 0:
-            return updated.select("person_id", F.col("label").alias("component_id"))
-        labels = updated.select("person_id", "label")
+        labels = updated
+        if moved.limit(1).count() == 0:
+            (labels,) = rounds.finish(labels)
+            return labels.select("person_id", F.col("label").alias("component_id"))
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
@@ -55,9 +92,11 @@ def bfs_degrees(edges: DataFrame, seed: str) -> DataFrame:
     """Fewest performer-to-performer links from ``seed`` to every reachable performer.
 
     Breadth-first search by levels: the frontier's titles not yet seen, then
-    their performers not yet reached, each level one link further.
+    their performers not yet reached, each level one link further. Levels are
+    few (the graph is small-world).
     """
     spark = edges.sparkSession
+    rounds = _Rounds()
     edges = edges.checkpoint()
     reached = spark.createDataFrame([(seed, 0)], "person_id string, degree int")
     reached = reached.join(edges.select("person_id").distinct(), "person_id", "left_semi").checkpoint()
@@ -69,72 +108,79 @@ def bfs_degrees(edges: DataFrame, seed: str) -> DataFrame:
         titles = (
             frontier.join(edges, "person_id").select("title_id").distinct()
             .join(seen_titles, "title_id", "left_anti")
-            .checkpoint()
         )
-        seen_titles = seen_titles.unionByName(titles).checkpoint()
         nxt = (
             titles.join(edges, "title_id").select("person_id").distinct()
             .join(reached.select("person_id"), "person_id", "left_anti")
-            .checkpoint()
         )
-        reached = reached.unionByName(nxt.withColumn("degree", F.lit(degree))).checkpoint()
-        frontier = nxt
+        seen_titles, reached = rounds.keep(
+            seen_titles.unionByName(titles),
+            reached.unionByName(nxt.withColumn("degree", F.lit(degree))),
+        )
+        frontier = reached.where(F.col("degree") == degree).select("person_id")
     return reached
 
 
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-5,
+    tolerance: float = 5e-5,
     max_rounds: int = 10_000,
 ) -> DataFrame:
     """PageRank of every person and title node of the undirected bipartite graph.
 
     rank(v) = (1 - d) / N + d * sum over neighbours u of rank(u) / degree(u).
     Every node has an edge, so there are no dangling nodes and ranks sum to 1.
-    Rounds continue until the largest relative change is below ``tolerance``;
-    the remaining error is then at most ``tolerance * d / (1 - d)`` relative.
+    Each round updates titles from the current person ranks and then persons
+    from the new title ranks (Gauss-Seidel order), so the error shrinks by
+    about d squared per round. Rounds continue until the largest relative
+    change is below ``tolerance``; the remaining error is then at most about
+    ``tolerance * d / (1 - d)`` relative. Degrees come from fixed tables, so
+    each round refers to the previous ranks once. The final ranks are scaled
+    to sum to exactly 1, as the fixed point does.
     """
+    rounds = _Rounds()
     edges = edges.checkpoint()
-    persons = edges.groupBy("person_id").agg(F.count(F.lit(1)).alias("deg"))
-    titles = edges.groupBy("title_id").agg(F.count(F.lit(1)).alias("deg"))
+    persons = edges.groupBy("person_id").agg(F.count(F.lit(1)).alias("deg")).checkpoint()
+    titles = edges.groupBy("title_id").agg(F.count(F.lit(1)).alias("deg")).checkpoint()
     n = persons.count() + titles.count()
     base = (1.0 - damping) / n
+
+    def spread(ranks: DataFrame, key: str, to: str, degrees: DataFrame) -> DataFrame:
+        incoming = (
+            edges.join(ranks, key).groupBy(to).agg(F.sum(F.col("rank") / F.col("deg")).alias("s"))
+        )
+        return degrees.join(incoming, to, "left").select(
+            to, "deg", (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank")
+        )
+
     p_rank = persons.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     t_rank = titles.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     for _ in range(max_rounds):
-        to_titles = (
-            edges.join(p_rank, "person_id")
-            .groupBy("title_id")
-            .agg(F.sum(F.col("rank") / F.col("deg")).alias("s"))
-        )
-        to_persons = (
-            edges.join(t_rank, "title_id")
-            .groupBy("person_id")
-            .agg(F.sum(F.col("rank") / F.col("deg")).alias("s"))
-        )
-        new_t = (
-            t_rank.join(to_titles, "title_id", "left")
-            .select("title_id", "deg", F.col("rank").alias("old"),
-                    (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank"))
-            .checkpoint()
-        )
-        new_p = (
-            p_rank.join(to_persons, "person_id", "left")
-            .select("person_id", "deg", F.col("rank").alias("old"),
-                    (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank"))
-            .checkpoint()
+        (new_t,) = rounds.keep(spread(p_rank, "person_id", "title_id", titles))
+        (new_p,) = rounds.keep_more(spread(new_t, "title_id", "person_id", persons))
+
+        def change(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
+            return new.join(old.select(key, F.col("rank").alias("old")), key).select(
+                (F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("c")
+            )
+
+        worst = (
+            change(new_t, t_rank, "title_id").unionByName(change(new_p, p_rank, "person_id"))
+            .agg(F.max("c"))
+            .first()[0]
+            or 0.0
         )
-        change = F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))
-        worst = max(new_t.agg(change).first()[0] or 0.0, new_p.agg(change).first()[0] or 0.0)
-        p_rank = new_p.drop("old")
-        t_rank = new_t.drop("old")
+        p_rank, t_rank = new_p, new_t
         if worst < tolerance:
+            p_rank, t_rank = rounds.finish(p_rank, t_rank)
             break
     else:
         raise RuntimeError(f"ranks still changing after {max_rounds} rounds")
-    return p_rank.select(
+    ranks = p_rank.select(
         F.col("person_id").alias("node_id"), F.lit("person").alias("node_kind"), "rank"
     ).unionByName(
         t_rank.select(F.col("title_id").alias("node_id"), F.lit("title").alias("node_kind"), "rank")
     )
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.withColumn("rank", F.col("rank") / F.lit(total))
