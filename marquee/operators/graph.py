@@ -17,6 +17,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.skew import DEFAULT_HOT_ROWS, hot_keys, salted_join
+
 def _cut(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and checkpoint it, cutting its plan.
 
@@ -59,7 +61,9 @@ def person_title_edges(credits: DataFrame) -> DataFrame:
     return credits.select("person_id", "title_id").distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(
+    edges: DataFrame, max_rounds: int = 10_000, hot_rows: int = DEFAULT_HOT_ROWS
+) -> DataFrame:
     """Per person, the smallest person id reachable through shared titles.
 
     Min-label propagation: each title takes the smallest label of its cast, then
@@ -70,13 +74,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     """
     rounds = _Rounds()
     edges = edges.checkpoint()
+    hot = _cut(hot_keys(edges, ["title_id"], hot_rows))
     labels = edges.select("person_id").distinct().withColumn("label", F.col("person_id")).checkpoint()
     for _ in range(max_rounds):
         title_labels = (
             edges.join(labels, "person_id").groupBy("title_id").agg(F.min("label").alias("title_label"))
         )
         (updated,) = rounds.keep(
-            edges.join(title_labels, "title_id").groupBy("person_id").agg(F.min("title_label").alias("label"))
+            salted_join(edges, title_labels, ["title_id"], hot=hot)
+            .groupBy("person_id")
+            .agg(F.min("title_label").alias("label"))
         )
         moved = updated.join(labels.withColumnRenamed("label", "before"), "person_id").where(
             F.col("label") != F.col("before")
@@ -88,7 +95,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
-def bfs_degrees(edges: DataFrame, seed: str) -> DataFrame:
+def bfs_degrees(edges: DataFrame, seed: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Fewest performer-to-performer links from ``seed`` to every reachable performer.
 
     Breadth-first search by levels: the frontier's titles not yet seen, then
@@ -98,6 +105,7 @@ def bfs_degrees(edges: DataFrame, seed: str) -> DataFrame:
     spark = edges.sparkSession
     rounds = _Rounds()
     edges = edges.checkpoint()
+    hot = _cut(hot_keys(edges, ["title_id"], hot_rows))
     reached = spark.createDataFrame([(seed, 0)], "person_id string, degree int")
     reached = reached.join(edges.select("person_id").distinct(), "person_id", "left_semi").checkpoint()
     seen_titles = spark.createDataFrame([], "title_id string")
@@ -110,7 +118,7 @@ def bfs_degrees(edges: DataFrame, seed: str) -> DataFrame:
             .join(seen_titles, "title_id", "left_anti")
         )
         nxt = (
-            titles.join(edges, "title_id").select("person_id").distinct()
+            salted_join(edges, titles, ["title_id"], "left_semi", hot=hot).select("person_id").distinct()
             .join(reached.select("person_id"), "person_id", "left_anti")
         )
         seen_titles, reached = rounds.keep(
@@ -126,6 +134,7 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 5e-5,
     max_rounds: int = 10_000,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """PageRank of every person and title node of the undirected bipartite graph.
 
@@ -141,15 +150,15 @@ def pagerank(
     """
     rounds = _Rounds()
     edges = edges.checkpoint()
+    hot = _cut(hot_keys(edges, ["title_id"], hot_rows))
     persons = edges.groupBy("person_id").agg(F.count(F.lit(1)).alias("deg")).checkpoint()
     titles = edges.groupBy("title_id").agg(F.count(F.lit(1)).alias("deg")).checkpoint()
     n = persons.count() + titles.count()
     base = (1.0 - damping) / n
 
     def spread(ranks: DataFrame, key: str, to: str, degrees: DataFrame) -> DataFrame:
-        incoming = (
-            edges.join(ranks, key).groupBy(to).agg(F.sum(F.col("rank") / F.col("deg")).alias("s"))
-        )
+        joined = salted_join(edges, ranks, [key], hot=hot) if key == "title_id" else edges.join(ranks, key)
+        incoming = joined.groupBy(to).agg(F.sum(F.col("rank") / F.col("deg")).alias("s"))
         return degrees.join(incoming, to, "left").select(
             to, "deg", (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank")
         )

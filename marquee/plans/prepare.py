@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.skew import DEFAULT_HOT_ROWS, salted_join
 from marquee.plans import sql_text as q
 from marquee.functions import (
     is_missing,
@@ -104,20 +105,21 @@ def credits(
     ratings: DataFrame,
     clean: DataFrame,
     carry: tuple[str, ...] = (),
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Link each performer row to every known-for title that is rated and clean.
 
     One row per performer row and known-for element that matches; repeated
-    elements count each. Popular titles make the join key skewed: the rated
-    titles side is unique per key, so adaptive execution can split a hot
-    partition of links and replicate its single matching row. ``carry`` names
-    further clean-title columns (such as ``start_year``) to add at the end.
+    elements count each. Popular titles make the join key skewed, so titles
+    with more than ``hot_rows`` links are split across tasks by a salted join.
+    ``carry`` names further clean-title columns (such as ``start_year``) to
+    add at the end.
     """
     links = performer_rows.select(
         "person_id", "performer", F.explode("known_for").alias("title_id")
     )
     targets = rated_titles(clean, ratings, carry).withColumnRenamed("tconst", "title_id")
-    return links.join(targets, "title_id", "inner").select(*CREDIT_COLUMNS, *carry)
+    return salted_join(links, targets, ["title_id"], "inner", hot_rows).select(*CREDIT_COLUMNS, *carry)
 
 
 def title_types(clean: DataFrame) -> DataFrame:
@@ -130,20 +132,20 @@ def title_genres(clean: DataFrame) -> DataFrame:
     return clean.select("tconst", F.explode("genres").alias("genre"))
 
 
-def known_for_links(people: DataFrame, titles: DataFrame) -> DataFrame:
+def known_for_links(people: DataFrame, titles: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Every person's known-for list as person-title links.
 
     One row per non-empty element, with its 1-based place in the list (empty
     elements count for the position) and whether any titles row has that id.
-    The existence test is a left join on distinct title ids, so a popular title
-    costs one matching row however many people list it.
+    The existence test is a left join on distinct title ids, salted for titles
+    listed more than ``hot_rows`` times.
     """
     links = people.select(
         F.col("nconst").alias("person_id"),
         F.posexplode(split_list("knownForTitles")).alias("pos", "title_id"),
     ).where(F.col("title_id") != "")
     ids = titles.select(F.col("tconst").alias("title_id"), F.lit(True).alias("title_exists")).distinct()
-    return links.join(ids, "title_id", "left").select(
+    return salted_join(links, ids, ["title_id"], "left", hot_rows).select(
         "person_id",
         "title_id",
         (F.col("pos") + 1).cast("int").alias("position"),
