@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.skew import DEFAULT_HOT_ROWS, salted_join
 from marquee.sources.catalog import CATALOG_COLUMNS, TITLE_COLUMNS, text_schema
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -151,7 +152,7 @@ def expected_field_count(kind: Column) -> Column:
     return expr
 
 
-def validate_landed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def validate_landed_lines(lines: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> tuple[DataFrame, DataFrame]:
     """Classify every line of every landed file.
 
     Returns ``(lines, files)``. ``lines`` has one row per distinct (file, line
@@ -160,7 +161,9 @@ def validate_landed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``file_name, kind, status``. ``status`` is the file's: ``ok`` when its first line, without a
     leading byte-order mark and a trailing carriage return, equals the kind's
     column names joined by tabs, else ``bad_header``. A line is accepted when the
-    file is ok and it splits into exactly the kind's number of fields.
+    file is ok and it splits into exactly the kind's number of fields. Lines
+    meet their file's status through a salted join, so a file with more than
+    ``hot_rows`` lines is checked by several tasks.
     """
     uniq = distinct_lines(lines).select(
         F.col("fileName").alias("file_name"),
@@ -192,7 +195,7 @@ def validate_landed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     n_fields = F.size(F.split(F.col("line"), "\t", -1))
     return (
-        body.join(files, "file_name", "inner")
+        salted_join(body, files, ["file_name"], "inner", hot_rows)
         .select(
             "file_name",
             "kind",
