@@ -34,9 +34,26 @@ class TableStore:
         leaves no ``_SUCCESS`` marker and the next save replaces it whole.
         """
         path = self.path(name)
+        self._check_replaceable(name)
         df.write.mode("overwrite").parquet(path)
         return path
 
+    def _check_replaceable(self, name: str) -> None:
+        """Refuse to replace a folder that is not a Parquet table.
+
+        Replacing a table deletes its folder first, so a name that points at
+        some other folder under the root is an error instead of being wiped.
+        """
+        try:
+            self.spark.read.parquet(self.path(name)).schema
+        except AnalysisException as exc:
+            if _is_missing_path(exc):
+                return
+            raise ValueError(f"{self.path(name)} exists but is not a stored table") from exc
+        except Exception as exc:
+            # Files that are not Parquet fail when their footers are read.
+            raise ValueError(f"{self.path(name)} exists but is not a stored table") from exc
+
     def load(self, name: str) -> DataFrame:
         """Read the table ``name``; :class:`TableNotFoundError` if it was never stored."""
         path = self.path(name)

@@ -164,3 +164,13 @@ def test_landing_stream_matches_batch(spark, root, con, tmp_dir):
     assert_same_rows(result, con, landing.TSV_INGEST_VALIDATED_SQL)
     # Started again, the stream finds nothing new and the ledger is unchanged.
     assert_same_rows(feeds.stream_landing_ingest(spark, root, out), con, landing.TSV_INGEST_VALIDATED_SQL)
+
+
+def test_store_refuses_to_replace_a_non_table(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "notes.parquet")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "readme.txt"), "w") as f:
+        f.write("not a table")
+    with pytest.raises(ValueError):
+        TableStore(spark, tmp_dir).save(spark.range(1), "notes")
+    assert os.path.exists(os.path.join(folder, "readme.txt"))
