@@ -8,7 +8,10 @@ so nothing is lost or applied twice.
 
 * :func:`start_latest_ratings` keeps each title's latest valid rating. Spark's
   state store holds one row per title; each batch writes only the titles whose
-  latest value changed, and :func:`current_ratings` merges those changes.
+  latest value changed, and every few batches a snapshot folds all changes so
+  far into a new folder. :func:`current_ratings` reads the newest snapshot and
+  the changes after it. Nothing is deleted, so a stop at any point loses
+  nothing.
 * :func:`start_hourly_counts` counts distinct valid updates per event hour and
   title, however late they arrive (no watermark, so no update is dropped).
 * :func:`start_landing_ingest` validates and loads landed files batch by batch
@@ -17,6 +20,7 @@ so nothing is lost or applied twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +30,7 @@ from marquee.plans.landing import ledger_summary, load_landed_lines
 from marquee.sources.catalog import RATING_UPDATE_SCHEMA, TSV_LINE_SCHEMA
 
 CHANGES = "changes"
+SNAPSHOTS = "snapshots"
 CHECKPOINT = "_checkpoint"
 
 
@@ -51,12 +56,16 @@ def _start(query_df: DataFrame, out_root: str, handler, mode: str, trigger_once:
     return writer.start()
 
 
-def start_latest_ratings(updates: DataFrame, out_root: str, trigger_once: bool = True) -> StreamingQuery:
+def start_latest_ratings(
+    updates: DataFrame, out_root: str, trigger_once: bool = True, snapshot_every: int = 10
+) -> StreamingQuery:
     """Keep each title's latest valid update (greatest updatedAt, then updateId).
 
     The maximum is order-independent, so late, repeated and out-of-order
-    deliveries give the same final table as one batch over everything.
+    deliveries give the same final table as one batch over everything. Every
+    ``snapshot_every`` batches the table is folded into a snapshot.
     """
+    spark = updates.sparkSession
     latest = (
         updates.where(is_valid())
         .groupBy("tconst")
@@ -74,15 +83,41 @@ def start_latest_ratings(updates: DataFrame, out_root: str, trigger_once: bool =
 
     def write_changes(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(_epoch_path(out_root, epoch))
+        if snapshot_every and epoch % snapshot_every == snapshot_every - 1:
+            folded = _latest_rows(spark, out_root, upto=epoch)
+            folded.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{SNAPSHOTS}/upto={epoch:012d}")
 
     return _start(latest, out_root, write_changes, "update", trigger_once)
 
 
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _latest_rows(spark: SparkSession, out_root: str, upto: int | None = None) -> DataFrame:
+    """Per title, the greatest update over the newest snapshot and later changes."""
+    root = out_root.rstrip("/")
+    snapshots = _read_or_none(spark, f"{root}/{SNAPSHOTS}")
+    if upto is not None and snapshots is not None:
+        snapshots = snapshots.where(F.col("upto") <= upto)
+    newest = snapshots.agg(F.max("upto")).first()[0] if snapshots is not None else None
+    changes = spark.read.parquet(f"{root}/{CHANGES}")
+    if upto is not None:
+        changes = changes.where(F.col("epoch") <= upto)
+    parts = changes.select("tconst", "u")
+    if newest is not None:
+        parts = changes.where(F.col("epoch") > newest).select("tconst", "u").unionByName(
+            snapshots.where(F.col("upto") == newest).select("tconst", "u")
+        )
+    return parts.groupBy("tconst").agg(F.max("u").alias("u"))
+
+
 def current_ratings(spark: SparkSession, out_root: str) -> DataFrame:
-    """The current-ratings table: per title, the newest value over all written changes."""
-    changes = spark.read.parquet(f"{out_root.rstrip('/')}/{CHANGES}")
-    best = changes.groupBy("tconst").agg(F.max("u").alias("u"))
-    return best.select(
+    """The current-ratings table: per title, its newest value."""
+    return _latest_rows(spark, out_root).select(
         "tconst",
         F.col("u.average_rating").alias("average_rating"),
         F.col("u.num_votes").alias("num_votes"),

@@ -136,12 +136,13 @@ def test_stream_latest_survives_restart(spark, root, con, tmp_dir):
         max_files=1,
     )
     # First run takes one file per batch; a restart with the same folder resumes.
-    q = feeds.start_latest_ratings(stream, out)
+    q = feeds.start_latest_ratings(stream, out, snapshot_every=2)
     feeds.run_to_end(q)
+    assert os.path.isdir(os.path.join(out, "snapshots"))
     # Re-deliver one file under a new name: the result must not change.
     first = sorted(os.listdir(src))[0]
     os.link(os.path.join(src, first), os.path.join(src, "rating_updates-redelivered.parquet"))
-    feeds.run_to_end(feeds.start_latest_ratings(stream, out))
+    feeds.run_to_end(feeds.start_latest_ratings(stream, out, snapshot_every=2))
     assert_same_rows(feeds.current_ratings(spark, out), con, feed.LATEST_UPDATES_SQL)
 
 
