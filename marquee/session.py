@@ -14,7 +14,12 @@ from pyspark.sql import SparkSession
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as set on the session."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        try:
+            folder = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            folder = None
     if not folder:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder every executor can reach, "
