@@ -1,7 +1,8 @@
 """A catalogue folder and the prepared tables built from it.
 
-``Catalog(spark, root)`` reads the raw tables under ``root`` and builds the clean
-titles, typed ratings, performers and credits on demand. Every property is a
+``Catalog(spark, root)`` reads the raw tables under ``root`` (Parquet, or
+tab-separated files with ``file_format="tsv"``) and builds the clean titles,
+typed ratings, performers and credits on demand. Every property is a
 lazy DataFrame: nothing runs until an action or a write.
 """
 
@@ -18,10 +19,10 @@ from marquee.sources.catalog import CatalogTables
 class Catalog:
     """Raw and prepared tables of one catalogue folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         self.spark = spark
         self.root = root
-        self.raw = CatalogTables(spark, root)
+        self.raw = CatalogTables(spark, root, file_format)
 
     @cached_property
     def clean_titles(self) -> DataFrame:

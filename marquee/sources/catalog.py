@@ -74,13 +74,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class CatalogTables:
-    """The raw tables of one catalogue folder, read lazily."""
+    """The raw tables of one catalogue folder, read lazily.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``file_format`` is ``parquet`` (``<root>/<name>.parquet``) or ``tsv``: the
+    three catalogue tables as tab-separated files with a header
+    (``<root>/<name>.tsv``, a file or a folder of files), read as text. The
+    feed tables are always Parquet.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
+        if file_format not in ("parquet", "tsv"):
+            raise ValueError(f"unknown catalogue format {file_format!r}")
         self.spark = spark
         self.root = root
+        self.file_format = file_format
 
     def read(self, name: str) -> DataFrame:
+        if self.file_format == "tsv" and name in CATALOG_COLUMNS:
+            from marquee.sources.tsv import read_tsv
+
+            return read_tsv(self.spark, f"{self.root.rstrip('/')}/{name}.tsv", CATALOG_COLUMNS[name])
         return read_table(self.spark, self.root, name)
 
     @property

@@ -51,3 +51,37 @@ def test_write_then_read_keeps_text(spark, tmp_dir):
     # Nulls are written as the missing marker and read back as that text.
     want = sorted(tuple("\\N" if v is None else v for v in r) for r in rows)
     assert got == want
+
+
+def test_catalog_reads_tsv_files(spark, tmp_dir):
+    from marquee.catalog import Catalog
+    from marquee.plans import analyses
+
+    _write(
+        os.path.join(tmp_dir, "titles.tsv"),
+        ["\t".join(TITLE_COLUMNS), "tt1\tmovie\tA\tA\t0\t1999\t\\N\t90\tDrama", "tt2\tshort\tB\tB\t0\t2001\t\\N\t5\tComedy"],
+    )
+    out = [tuple(r) for r in analyses.titles_per_decade(Catalog(spark, tmp_dir, "tsv").clean_titles).collect()]
+    assert out == [(1990, 1), (2000, 1)]
+
+
+def test_command_line_writes_result(spark, tmp_dir):
+    from marquee.__main__ import job_names, main
+
+    assert "catalog_refresh" in job_names() and "titles_per_decade" in job_names()
+    _write(
+        os.path.join(tmp_dir, "titles.tsv"),
+        ["\t".join(TITLE_COLUMNS), "tt1\tmovie\tA\tA\t0\t1999\t\\N\t90\tDrama"],
+    )
+    import pyarrow.csv as pcsv
+    import pyarrow.parquet as pq
+
+    table = pcsv.read_csv(
+        os.path.join(tmp_dir, "titles.tsv"),
+        parse_options=pcsv.ParseOptions(delimiter="\t"),
+        convert_options=pcsv.ConvertOptions(column_types={c: "string" for c in TITLE_COLUMNS}),
+    )
+    pq.write_table(table, os.path.join(tmp_dir, "titles.parquet"))
+    target = os.path.join(tmp_dir, "result")
+    main(["titles_per_type", tmp_dir, "--output", target])
+    assert [tuple(r)[:2] for r in spark.read.parquet(target).collect()] == [("movie", 1)]
