@@ -7,6 +7,7 @@ Lists (genres, professions, known-for ids) are packed with commas.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
@@ -53,6 +54,18 @@ def distinct_non_empty(arr: Column | str) -> Column:
     return F.array_distinct(non_empty_elements(arr))
 
 
+# The characters with the Unicode White_Space property.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+_WHITE_SPACE_RUN = re.compile(f"[{re.escape(UNICODE_WHITE_SPACE)}]+")
+
+
+def _split_words(text: str) -> list[str]:
+    return [w for w in _WHITE_SPACE_RUN.split(text) if w]
+
+
 def _normalize_text(value: str | None) -> str | None:
     if value is None:
         return None
@@ -68,7 +81,7 @@ def fold_text(s: pd.Series) -> pd.Series:
 def _name_key(value: str | None) -> str | None:
     if value is None:
         return None
-    return " ".join(unicodedata.normalize("NFKC", value).casefold().split())
+    return " ".join(_split_words(unicodedata.normalize("NFKC", value).casefold()))
 
 
 @F.pandas_udf(T.StringType())
@@ -81,7 +94,7 @@ def name_key(s: pd.Series) -> pd.Series:
 def _words(value: str | None) -> list[str] | None:
     if value is None:
         return None
-    return unicodedata.normalize("NFKC", value).casefold().split()
+    return _split_words(unicodedata.normalize("NFKC", value).casefold())
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))

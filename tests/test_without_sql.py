@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import re
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -17,8 +18,12 @@ from marquee.catalog import Catalog
 from marquee.plans import learning, titles
 
 
+# Characters with the Unicode White_Space property.
+WHITE = re.compile("[\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
+
 def _words(name):
-    return unicodedata.normalize("NFKC", name).casefold().split()
+    return [w for w in WHITE.split(unicodedata.normalize("NFKC", name).casefold()) if w]
 
 
 def _clean_pdf(spark, root):
@@ -48,7 +53,7 @@ def test_shared_names(spark, folder):
     for nconst, name in zip(people.nconst, people.primaryName):
         if name is None or name in ("", "\\N"):
             continue
-        key = " ".join(unicodedata.normalize("NFKC", name).casefold().split())
+        key = " ".join(_words(name))
         if key:
             holders[key].add(nconst)
     want = {k: (len(v), sorted(v)) for k, v in holders.items() if len(v) >= 2}
