@@ -12,7 +12,9 @@ without comparing all pairs:
   candidate is verified by its exact similarity.
 
 Identical sets are merged before the join and expanded to their rows at the
-end, so a name shared by many rows costs one set, not all its pairs.
+end, so a name shared by many rows costs one set, not all its pairs. Tables
+that feed a salted join are checkpointed first, since a salted join reads its
+large side twice (once to find the hot keys).
 """
 
 from __future__ import annotations
@@ -20,13 +22,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.skew import DEFAULT_HOT_ROWS, salted_join
+
 
 def _prefix_length(size, threshold: float):
     """``|s| - ceil(t |s|) + 1`` as a column expression of the set size."""
     return size - F.ceil(F.lit(threshold) * size - F.lit(1e-9)).cast("int") + 1
 
 
-def set_similarity_join(sets: DataFrame, threshold: float) -> DataFrame:
+def set_similarity_join(sets: DataFrame, threshold: float, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Pairs of distinct sets with Jaccard similarity at least ``threshold``.
 
     ``sets`` has ``set_key`` (unique) and ``words`` (a non-empty array of
@@ -34,10 +38,11 @@ def set_similarity_join(sets: DataFrame, threshold: float) -> DataFrame:
     """
     if not 0.0 < threshold <= 1.0:
         raise ValueError("threshold must be in (0, 1]")
+    sets = sets.checkpoint()
     members = sets.select("set_key", F.explode("words").alias("word"))
     df_counts = members.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     ranked = (
-        members.join(df_counts, "word")
+        salted_join(members, df_counts, ["word"], hot_rows=hot_rows)
         .groupBy("set_key")
         .agg(F.array_sort(F.collect_list(F.struct("df", "word"))).alias("ordered"))
         .select(
@@ -62,32 +67,38 @@ def set_similarity_join(sets: DataFrame, threshold: float) -> DataFrame:
         )
         .select("key_a", "key_b")
         .distinct()
+        .checkpoint()
     )
     wa = sets.select(F.col("set_key").alias("key_a"), F.col("words").alias("wa"))
     wb = sets.select(F.col("set_key").alias("key_b"), F.col("words").alias("wb"))
     inter = F.size(F.array_intersect("wa", "wb"))
     union = F.size(F.array_union("wa", "wb"))
+    with_a = salted_join(candidates, wa, ["key_a"], hot_rows=hot_rows).checkpoint()
     return (
-        candidates.join(wa, "key_a")
-        .join(wb, "key_b")
+        salted_join(with_a, wb, ["key_b"], hot_rows=hot_rows)
         .select("key_a", "key_b", (inter.cast("double") / union.cast("double")).alias("similarity"))
         .where(F.col("similarity") >= F.lit(threshold) - F.lit(1e-12))
     )
 
 
-def similar_rows(rows: DataFrame, id_col: str, words_col: str, threshold: float) -> DataFrame:
+def similar_rows(
+    rows: DataFrame, id_col: str, words_col: str, threshold: float, hot_rows: int = DEFAULT_HOT_ROWS
+) -> DataFrame:
     """Pairs of rows whose word sets differ and have Jaccard similarity >= ``threshold``.
 
-    Returns ``<id>_a < <id>_b`` with ``similarity``. Rows with empty sets are skipped.
+    Returns ``<id>_a < <id>_b`` with ``similarity``. Rows with empty sets are
+    skipped. Joins on a word or a set shared by more than ``hot_rows`` rows
+    are split across tasks.
     """
     keyed = rows.select(
         F.col(id_col).alias("id"), F.array_sort(F.array_distinct(words_col)).alias("words")
-    ).where(F.size("words") > 0).withColumn("set_key", F.concat_ws(" ", "words"))
+    ).where(F.size("words") > 0).withColumn("set_key", F.concat_ws(" ", "words")).checkpoint()
     sets = keyed.select("set_key", "words").dropDuplicates(["set_key"])
-    pairs = set_similarity_join(sets, threshold)
+    pairs = set_similarity_join(sets, threshold, hot_rows).checkpoint()
     ids_a = keyed.select(F.col("set_key").alias("key_a"), F.col("id").alias("ia"))
     ids_b = keyed.select(F.col("set_key").alias("key_b"), F.col("id").alias("ib"))
-    expanded = pairs.join(ids_a, "key_a").join(ids_b, "key_b")
+    with_a = salted_join(ids_a, pairs, ["key_a"], hot_rows=hot_rows).checkpoint()
+    expanded = salted_join(with_a, ids_b, ["key_b"], hot_rows=hot_rows)
     return expanded.select(
         F.least("ia", "ib").alias(f"{id_col}_a"),
         F.greatest("ia", "ib").alias(f"{id_col}_b"),
