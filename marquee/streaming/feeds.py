@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.plans.feed import is_valid, utc_hour_start
+from marquee.plans.feed import is_valid
 from marquee.plans.landing import ledger_summary, load_landed_lines
 from marquee.sources.catalog import RATING_UPDATE_SCHEMA, TSV_LINE_SCHEMA
 
@@ -126,17 +126,30 @@ def current_ratings(spark: SparkSession, out_root: str) -> DataFrame:
     )
 
 
-def start_hourly_counts(updates: DataFrame, out_root: str, trigger_once: bool = True) -> StreamingQuery:
+def start_hourly_counts(
+    updates: DataFrame, out_root: str, trigger_once: bool = True, late_limit: str | None = None
+) -> StreamingQuery:
     """Distinct valid updates and the top vote count per UTC event hour and title.
 
     State per (hour, title) keeps the set of update ids seen, so redeliveries
-    count once; its size is bounded by one hour of one title's updates.
+    count once; its size is bounded by one hour of one title's updates. With no
+    ``late_limit`` every update counts however late it arrives, and the state
+    keeps every hour. With a limit such as ``"3 days"``, an event-time
+    watermark lets Spark drop the state of hours older than the limit, and
+    updates arriving later than that are not counted.
     """
+    valid = updates.where(is_valid())
+    if late_limit:
+        valid = valid.withWatermark("updatedAt", late_limit)
     counts = (
-        updates.where(is_valid())
-        .groupBy(utc_hour_start("updatedAt").alias("window_start"), "tconst")
+        valid.groupBy(F.window("updatedAt", "1 hour").alias("w"), "tconst")
         .agg(F.collect_set("updateId").alias("ids"), F.max("numVotes").alias("max_votes"))
-        .select("window_start", "tconst", F.size("ids").cast("bigint").alias("update_count"), "max_votes")
+        .select(
+            F.col("w.start").alias("window_start"),
+            "tconst",
+            F.size("ids").cast("bigint").alias("update_count"),
+            "max_votes",
+        )
     )
 
     def write_changes(batch: DataFrame, epoch: int) -> None:

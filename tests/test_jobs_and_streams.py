@@ -175,3 +175,18 @@ def test_store_refuses_to_replace_a_non_table(spark, tmp_dir):
     with pytest.raises(ValueError):
         TableStore(spark, tmp_dir).save(spark.range(1), "notes")
     assert os.path.exists(os.path.join(folder, "readme.txt"))
+
+
+def test_stream_hourly_counts_with_late_limit(spark, root, con, tmp_dir):
+    # Streamed in arrival order over several batches; updates in these tables arrive at
+    # most three days after their event time, so a four-day limit must drop nothing.
+    src = os.path.join(tmp_dir, "src")
+    out = os.path.join(tmp_dir, "out")
+    os.makedirs(src)
+    _split_by_batch(spark, root, "rating_updates", "batchId", src, parts=4)
+    stream = feeds.read_table_stream(
+        spark, src, "rating_updates", spark.read.parquet(os.path.join(root, "rating_updates.parquet")).schema,
+        max_files=1,
+    )
+    feeds.run_to_end(feeds.start_hourly_counts(stream, out, late_limit="4 days"))
+    assert_same_rows(feeds.current_hourly_counts(spark, out), con, feed.HOURLY_UPDATE_COUNTS_SQL)
