@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import _col
 
-# Shapes of valid numbers, after trimming spaces.
-INTEGER_PATTERN = r"^-?[0-9]+$"
-RATING_PATTERN = r"^[0-9]{1,2}(\.[0-9])?$"
+# Shapes of valid numbers, after trimming spaces. ``\z`` is the very end of the
+# text; ``$`` would also match before a final line break.
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+RATING_PATTERN = r"^[0-9]{1,2}(\.[0-9])?\z"
 
 RATING_TYPE = "decimal(3,1)"
 

@@ -54,7 +54,7 @@ def write_tsv(df: DataFrame, path: str) -> None:
 def file_kind(file_name: Column) -> Column:
     """The kind of a landed file: its last path part without ``.tsv``."""
     last = F.element_at(F.split(file_name, "/", -1), -1)
-    return F.regexp_replace(last, r"\.tsv$", "")
+    return F.regexp_replace(last, r"\.tsv\z", "")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def strip_line_end(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def scan_title_lines(lines: DataFrame, columns: tuple[str, ...] = TITLE_COLUMNS, kind: str = "titles") -> DataFrame:
@@ -91,10 +91,10 @@ def scan_title_lines(lines: DataFrame, columns: tuple[str, ...] = TITLE_COLUMNS,
 
 # Types tried when inferring a column's type from its values, narrowest first.
 _INFERENCE_ORDER = (
-    ("int", r"^-?[0-9]+$"),
-    ("bigint", r"^-?[0-9]+$"),
-    ("double", r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"),
-    ("boolean", r"^(?i)(true|false)$"),
+    ("int", r"^-?[0-9]+\z"),
+    ("bigint", r"^-?[0-9]+\z"),
+    ("double", r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\z"),
+    ("boolean", r"^(?i)(true|false)\z"),
 )
 
 

@@ -132,9 +132,28 @@ def test_lenient_reading(spark):
     from marquee.functions import parse_integer, parse_rating
 
     df = spark.createDataFrame(
-        [(" 1999 ", "7"), ("19x5", "6,4"), ("1999.0", " 8.5 "), ("-12", "n/a"), ("99999999999", "10.0")],
+        [
+            (" 1999 ", "7"),
+            ("19x5", "6,4"),
+            ("1999.0", " 8.5 "),
+            ("-12", "n/a"),
+            ("99999999999", "10.0"),
+            ("1999\n", "7.5\n"),
+            ("\t1999", "\t7.5"),
+        ],
         "y string, r string",
     )
     out = [(r[0], r[1]) for r in df.select(parse_integer("y"), parse_rating("r")).collect()]
-    assert [o[0] for o in out] == [1999, None, None, -12, None]
-    assert [None if o[1] is None else float(o[1]) for o in out] == [7.0, None, 8.5, None, 10.0]
+    assert [o[0] for o in out] == [1999, None, None, -12, None, None, None]
+    assert [None if o[1] is None else float(o[1]) for o in out] == [7.0, None, 8.5, None, 10.0, None, None]
+
+
+def test_one_trailing_carriage_return_dropped(spark):
+    from marquee.sources.tsv import scan_title_lines
+
+    lines = spark.createDataFrame(
+        [("a/titles.tsv", 1, "header"), ("a/titles.tsv", 2, "tt1\tmovie\r\r"), ("a/titles.tsv", 3, "\r")],
+        "fileName string, lineNo bigint, line string",
+    )
+    rows = scan_title_lines(lines).collect()
+    assert [(r.tconst, r.titleType) for r in rows] == [("tt1", "movie\r")]
