@@ -103,3 +103,28 @@ def test_clean_title_rules_hold_for_any_rows(spark, rows):
             assert kept[key].start_year == expected_year
     total = titles.type_decade_counts(clean).agg(F.sum("title_count")).first()[0] or 0
     assert total == len(want)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 40), st.integers(0, 3)),
+        min_size=1,
+        max_size=40,
+        unique_by=lambda r: (r[0], r[1]),
+    ),
+    st.integers(1, 7),
+)
+def test_bucketed_neighbours_match_plain_sort(spark, rows, width):
+    from marquee.operators.sequence import next_in_sequence, previous_in_sequence
+
+    df = spark.createDataFrame(rows, "k string, t int, v int").withColumn("b", (F.col("t") / width).cast("int"))
+    prev = {(r.k, r.t): (r.prev.v if r.prev else None) for r in previous_in_sequence(df, ["k"], ["t"], "b", ["v"]).collect()}
+    nxt = {(r.k, r.t): (r.next.v if r.next else None) for r in next_in_sequence(df, ["k"], ["t"], "b", ["v"]).collect()}
+    by_key = {}
+    for k, t, v in sorted(rows):
+        by_key.setdefault(k, []).append((t, v))
+    for k, seq in by_key.items():
+        for i, (t, _) in enumerate(seq):
+            assert prev[(k, t)] == (seq[i - 1][1] if i > 0 else None)
+            assert nxt[(k, t)] == (seq[i + 1][1] if i + 1 < len(seq) else None)
