@@ -144,9 +144,13 @@ def pagerank(
     from the new title ranks (Gauss-Seidel order), so the error shrinks by
     about d squared per round. Rounds continue until the largest relative
     change is below ``tolerance``; the remaining error is then at most about
-    ``tolerance * d / (1 - d)`` relative. Degrees come from fixed tables, so
-    each round refers to the previous ranks once. The final ranks are scaled
-    to sum to exactly 1, as the fixed point does.
+    ``tolerance * d / (1 - d)`` relative. Title ranks are a fixed positive
+    combination of person ranks, so a relative change below ``tolerance`` in
+    every person bounds the titles' next change too: only person ranks are
+    checkpointed and compared each round, and title ranks are computed once
+    more at the end. Degrees come from fixed tables, so each round refers to
+    the previous ranks once. The final ranks are scaled to sum to exactly 1,
+    as the fixed point does.
     """
     rounds = _Rounds()
     edges = edges.checkpoint()
@@ -164,28 +168,21 @@ def pagerank(
         )
 
     p_rank = persons.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    t_rank = titles.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     for _ in range(max_rounds):
-        (new_t,) = rounds.keep(spread(p_rank, "person_id", "title_id", titles))
-        (new_p,) = rounds.keep_more(spread(new_t, "title_id", "person_id", persons))
-
-        def change(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
-            return new.join(old.select(key, F.col("rank").alias("old")), key).select(
-                (F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("c")
-            )
-
+        t_new = spread(p_rank, "person_id", "title_id", titles)
+        (p_new,) = rounds.keep(spread(t_new, "title_id", "person_id", persons))
         worst = (
-            change(new_t, t_rank, "title_id").unionByName(change(new_p, p_rank, "person_id"))
-            .agg(F.max("c"))
+            p_new.join(p_rank.select("person_id", F.col("rank").alias("old")), "person_id")
+            .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")))
             .first()[0]
             or 0.0
         )
-        p_rank, t_rank = new_p, new_t
+        p_rank = p_new
         if worst < tolerance:
-            p_rank, t_rank = rounds.finish(p_rank, t_rank)
             break
     else:
         raise RuntimeError(f"ranks still changing after {max_rounds} rounds")
+    t_rank = _cut(spread(p_rank, "person_id", "title_id", titles))
     ranks = p_rank.select(
         F.col("person_id").alias("node_id"), F.lit("person").alias("node_kind"), "rank"
     ).unionByName(
