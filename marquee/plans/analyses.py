@@ -20,7 +20,9 @@ from marquee.operators.shares import share_of_total
 from marquee.plans import prepare
 from marquee.plans import sql_text as q
 
+# Titles need at least this many votes to count in the rating rankings.
 MIN_VOTES = 5000
+# Genres need more than this many credit rows to appear in the genre counts.
 MIN_GENRE_CREDITS = 20000
 
 

@@ -15,11 +15,11 @@ from marquee.catalog import Catalog
 from marquee.functions import decade, is_missing, mean_rating, parse_integer, present, split_list
 from marquee.operators.ranking import top_k as _top_k
 from marquee.plans import prepare
+from marquee.plans.analyses import MIN_VOTES
 from marquee.plans import sql_text as q
 from marquee.sources.store import TableStore
 from marquee.session import fresh_folder
 
-MIN_VOTES = 5000
 
 
 def filter_present(spark: SparkSession, root: str) -> DataFrame:

@@ -23,9 +23,9 @@ from marquee.operators.ranking import top_k_per_group
 from marquee.operators.shares import with_total
 from marquee.operators.similarity import similar_rows
 from marquee.plans import prepare
+from marquee.plans.analyses import MIN_VOTES
 from marquee.plans import sql_text as q
 
-MIN_VOTES = 5000
 
 
 def _count() -> Column:
