@@ -21,7 +21,6 @@ from marquee.sources.store import TableStore
 from marquee.session import fresh_folder
 
 
-
 def filter_present(spark: SparkSession, root: str) -> DataFrame:
     """Raw titles whose start year and genres are both present."""
     return Catalog(spark, root).raw.titles.where(~is_missing("startYear") & ~is_missing("genres"))

@@ -27,7 +27,6 @@ from marquee.plans.analyses import MIN_VOTES
 from marquee.plans import sql_text as q
 
 
-
 def _count() -> Column:
     return F.count(F.lit(1))
 
