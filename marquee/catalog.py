@@ -12,16 +12,24 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.operators.skew import DEFAULT_HOT_ROWS
 from marquee.plans import prepare
 from marquee.sources.catalog import CatalogTables
 
 
 class Catalog:
-    """Raw and prepared tables of one catalogue folder."""
+    """Raw and prepared tables of one catalogue folder.
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
+    ``hot_rows`` is the number of links per title above which the credits join
+    splits that title across tasks.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, file_format: str = "parquet", hot_rows: int = DEFAULT_HOT_ROWS
+    ):
         self.spark = spark
         self.root = root
+        self.hot_rows = hot_rows
         self.raw = CatalogTables(spark, root, file_format)
 
     @cached_property
@@ -38,4 +46,4 @@ class Catalog:
 
     @cached_property
     def credits(self) -> DataFrame:
-        return prepare.credits(self.performers, self.typed_ratings, self.clean_titles)
+        return prepare.credits(self.performers, self.typed_ratings, self.clean_titles, hot_rows=self.hot_rows)
