@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions import is_missing, name_key, non_empty_elements, split_list
+from marquee.functions import decade, is_missing, mean_rating, name_key, non_empty_elements, split_list
 from marquee.operators.ranking import top_k_per_group
 from marquee.plans import prepare
 from marquee.plans import sql_text as q
@@ -109,6 +109,16 @@ def performer_career_span(credits_with_years: DataFrame) -> DataFrame:
     )
 
 
+def performer_rating_by_decade(credits_with_years: DataFrame) -> DataFrame:
+    """Per performer and release decade: credit rows and their exact mean rating.
+
+    Takes credits carrying ``start_year``; an unreadable year is a null decade.
+    """
+    return credits_with_years.groupBy("person_id", decade("start_year").alias("decade")).agg(
+        _count().alias("credit_count"), mean_rating("rating").alias("avg_rating")
+    )
+
+
 def performer_top_genre(credits: DataFrame) -> DataFrame:
     """Each performer's most frequent genre over their credits, ties to the lower genre."""
     counts = (
@@ -245,3 +255,13 @@ FROM credits c JOIN clean_titles t ON t.tconst = c.title_id
 GROUP BY c.person_id
 """,
 )
+
+PERFORMER_RATING_BY_DECADE_SQL = q.with_(
+    {**_CREDITS, "clean_titles": prepare.CLEAN_TITLES_SQL},
+    f"""
+SELECT c.person_id, {q.decade('t.start_year')} AS decade, count(*) AS credit_count,
+       {q.mean('c.rating')} AS avg_rating
+FROM credits c JOIN clean_titles t ON t.tconst = c.title_id
+GROUP BY 1, 2
+""",
+)

@@ -99,6 +99,13 @@ def genre_share_by_decade(clean: DataFrame) -> DataFrame:
     )
 
 
+def genre_title_counts_by_type(clean: DataFrame) -> DataFrame:
+    """Clean titles per genre and title type, each title once per distinct genre."""
+    return _title_genre_rows(clean, "title_type").groupBy("genre", "title_type").agg(
+        _count().alias("title_count")
+    )
+
+
 def _sorted_pairs(arr: Column) -> Column:
     """All pairs (a, b) with a before b of a sorted array of distinct values."""
     return F.flatten(
@@ -517,3 +524,8 @@ SELECT CAST(floor(rating) AS INTEGER) AS bucket, count(*) AS title_count,
 FROM r GROUP BY 1
 """,
 )
+
+GENRE_TITLE_COUNTS_BY_TYPE_SQL = q.with_(
+    {**_CLEAN, "g": f"SELECT unnest({_DISTINCT_GENRES}) AS genre, title_type FROM clean_titles"},
+    "SELECT genre, title_type, count(*) AS title_count FROM g GROUP BY genre, title_type",
+)

@@ -182,6 +182,11 @@ def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
     return titles.rating_distribution(cat.typed_ratings, cat.raw.titles)
 
 
+def genre_title_counts_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Clean titles per genre and title type."""
+    return titles.genre_title_counts_by_type(Catalog(spark, root).clean_titles)
+
+
 def title_word_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Word counts over display names of clean titles."""
     return titles.title_word_frequency(Catalog(spark, root).clean_titles)
@@ -232,6 +237,13 @@ def shared_name_performers(spark: SparkSession, root: str) -> DataFrame:
     return people.shared_name_performers(Catalog(spark, root).raw.people)
 
 
+def performer_rating_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Credit rows and mean rating per performer and release decade."""
+    cat = Catalog(spark, root)
+    with_years = prepare.credits(cat.performers, cat.typed_ratings, cat.clean_titles, carry=("start_year",))
+    return people.performer_rating_by_decade(with_years)
+
+
 def approx_distinct_performers_per_genre(spark: SparkSession, root: str) -> DataFrame:
     """Sketched count of distinct performers per genre."""
     return people.approx_distinct_performers_per_genre(Catalog(spark, root).credits)

@@ -34,6 +34,8 @@ CASES = [
     ("orphan_ratings", runs.orphan_ratings, quality.ORPHAN_RATINGS_SQL),
     ("title_coverage_by_type", runs.title_coverage_by_type, quality.TITLE_COVERAGE_BY_TYPE_SQL),
     ("catalog_quality_report", runs.catalog_quality_report, quality.CATALOG_QUALITY_REPORT_SQL),
+    ("genre_title_counts_by_type", runs.genre_title_counts_by_type, titles.GENRE_TITLE_COUNTS_BY_TYPE_SQL),
+    ("performer_rating_by_decade", runs.performer_rating_by_decade, people.PERFORMER_RATING_BY_DECADE_SQL),
 ]
 
 
