@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -190,3 +191,27 @@ def test_stream_hourly_counts_with_late_limit(spark, root, con, tmp_dir):
     )
     feeds.run_to_end(feeds.start_hourly_counts(stream, out, late_limit="4 days"))
     assert_same_rows(feeds.current_hourly_counts(spark, out), con, feed.HOURLY_UPDATE_COUNTS_SQL)
+
+
+def test_landing_stream_restart_and_relanded_file(spark, root, con, tmp_dir):
+    src = os.path.join(tmp_dir, "src")
+    out = os.path.join(tmp_dir, "out")
+    os.makedirs(src)
+    lines = pq.read_table(os.path.join(root, "tsv_lines.parquet"))
+    names = sorted(set(lines.column("fileName").to_pylist()))
+    groups = [names[i::4] for i in range(4)]
+    parts = [lines.filter(pc.is_in(lines.column("fileName"), value_set=pa.array(g))) for g in groups]
+    schema = spark.read.parquet(os.path.join(root, "tsv_lines.parquet")).schema
+    for i in (0, 1):
+        pq.write_table(parts[i], os.path.join(src, f"tsv_lines-{i:03d}.parquet"))
+    stream = feeds.read_table_stream(spark, src, "tsv_lines", schema, max_files=1)
+    feeds.run_to_end(feeds.start_landing_ingest(stream, out))
+    # Stopped; more files land, one of them a second landing of part 0.
+    for i in (2, 3):
+        pq.write_table(parts[i], os.path.join(src, f"tsv_lines-{i:03d}.parquet"))
+    pq.write_table(parts[0], os.path.join(src, "tsv_lines-relanded.parquet"))
+    feeds.run_to_end(feeds.start_landing_ingest(stream, out))
+    assert_same_rows(feeds.landing_summary(spark, out), con, landing.TSV_INGEST_VALIDATED_SQL)
+    loaded = sum(landing.committed(spark, os.path.join(out, "data"), k).count() for k in ("titles", "ratings", "people"))
+    accepted = sum(r.accepted_lines for r in feeds.landing_summary(spark, out).collect())
+    assert loaded == accepted
