@@ -13,15 +13,18 @@ so nothing is lost or applied twice.
   the changes after it. Nothing is deleted, so a stop at any point loses
   nothing.
 * :func:`start_hourly_counts` counts distinct valid updates per event hour and
-  title, however late they arrive (no watermark, so no update is dropped).
+  title, however late they arrive unless a watermark limit is given, and folds
+  its changes into snapshots the same way.
 * :func:`start_landing_ingest` validates and loads landed files batch by batch
   with the same rules and ledger as the batch load.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -84,8 +87,7 @@ def start_latest_ratings(
     def write_changes(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(_epoch_path(out_root, epoch))
         if snapshot_every and epoch % snapshot_every == snapshot_every - 1:
-            folded = _latest_rows(spark, out_root, upto=epoch)
-            folded.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{SNAPSHOTS}/upto={epoch:012d}")
+            _snapshot(spark, out_root, ["tconst"], _rating_value, epoch)
 
     return _start(latest, out_root, write_changes, "update", trigger_once)
 
@@ -97,8 +99,18 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _latest_rows(spark: SparkSession, out_root: str, upto: int | None = None) -> DataFrame:
-    """Per title, the greatest update over the newest snapshot and later changes."""
+def _fold(
+    spark: SparkSession,
+    out_root: str,
+    keys: list[str],
+    value: Callable[[], Column],
+    upto: int | None = None,
+) -> DataFrame:
+    """Per key, the greatest ``value()`` over the newest snapshot and later changes.
+
+    ``value()`` builds a comparable column from a change row (its batch id is
+    the ``epoch`` column); snapshots store it as ``v``.
+    """
     root = out_root.rstrip("/")
     snapshots = _read_or_none(spark, f"{root}/{SNAPSHOTS}")
     if upto is not None and snapshots is not None:
@@ -107,27 +119,41 @@ def _latest_rows(spark: SparkSession, out_root: str, upto: int | None = None) ->
     changes = spark.read.parquet(f"{root}/{CHANGES}")
     if upto is not None:
         changes = changes.where(F.col("epoch") <= upto)
-    parts = changes.select("tconst", "u")
     if newest is not None:
-        parts = changes.where(F.col("epoch") > newest).select("tconst", "u").unionByName(
-            snapshots.where(F.col("upto") == newest).select("tconst", "u")
-        )
-    return parts.groupBy("tconst").agg(F.max("u").alias("u"))
+        changes = changes.where(F.col("epoch") > newest)
+    parts = changes.select(*keys, value().alias("v"))
+    if newest is not None:
+        parts = parts.unionByName(snapshots.where(F.col("upto") == newest).select(*keys, "v"))
+    return parts.groupBy(*keys).agg(F.max("v").alias("v"))
+
+
+def _snapshot(spark: SparkSession, out_root: str, keys: list[str], value: Callable[[], Column], epoch: int) -> None:
+    """Fold everything up to batch ``epoch`` into a new snapshot folder."""
+    folded = _fold(spark, out_root, keys, value, upto=epoch)
+    folded.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{SNAPSHOTS}/upto={epoch:012d}")
+
+
+def _rating_value() -> Column:
+    return F.col("u")
 
 
 def current_ratings(spark: SparkSession, out_root: str) -> DataFrame:
     """The current-ratings table: per title, its newest value."""
-    return _latest_rows(spark, out_root).select(
+    return _fold(spark, out_root, ["tconst"], _rating_value).select(
         "tconst",
-        F.col("u.average_rating").alias("average_rating"),
-        F.col("u.num_votes").alias("num_votes"),
-        F.col("u.updated_at").alias("updated_at"),
-        F.col("u.update_id").alias("update_id"),
+        F.col("v.average_rating").alias("average_rating"),
+        F.col("v.num_votes").alias("num_votes"),
+        F.col("v.updated_at").alias("updated_at"),
+        F.col("v.update_id").alias("update_id"),
     )
 
 
 def start_hourly_counts(
-    updates: DataFrame, out_root: str, trigger_once: bool = True, late_limit: str | None = None
+    updates: DataFrame,
+    out_root: str,
+    trigger_once: bool = True,
+    late_limit: str | None = None,
+    snapshot_every: int = 10,
 ) -> StreamingQuery:
     """Distinct valid updates and the top vote count per UTC event hour and title.
 
@@ -136,8 +162,10 @@ def start_hourly_counts(
     ``late_limit`` every update counts however late it arrives, and the state
     keeps every hour. With a limit such as ``"3 days"``, an event-time
     watermark lets Spark drop the state of hours older than the limit, and
-    updates arriving later than that are not counted.
+    updates arriving later than that are not counted. Every ``snapshot_every``
+    batches the counts are folded into a snapshot.
     """
+    spark = updates.sparkSession
     valid = updates.where(is_valid())
     if late_limit:
         valid = valid.withWatermark("updatedAt", late_limit)
@@ -154,20 +182,28 @@ def start_hourly_counts(
 
     def write_changes(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(_epoch_path(out_root, epoch))
+        if snapshot_every and epoch % snapshot_every == snapshot_every - 1:
+            _snapshot(spark, out_root, HOURLY_KEYS, _count_value, epoch)
 
     return _start(counts, out_root, write_changes, "update", trigger_once)
 
 
+HOURLY_KEYS = ["window_start", "tconst"]
+
+
+def _count_value() -> Column:
+    """The counts of a change row, ordered by the batch that wrote them."""
+    return F.struct("epoch", "update_count", "max_votes")
+
+
 def current_hourly_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """Per (hour, title), the counts from the latest batch that changed them.
 
     The batch id comes from each change's ``epoch=`` partition folder.
     """
-    changes = spark.read.parquet(f"{out_root.rstrip('/')}/{CHANGES}")
-    best = changes.groupBy("window_start", "tconst").agg(
-        F.max(F.struct("epoch", "update_count", "max_votes")).alias("c")
+    return _fold(spark, out_root, HOURLY_KEYS, _count_value).select(
+        *HOURLY_KEYS, F.col("v.update_count").alias("update_count"), F.col("v.max_votes").alias("max_votes")
     )
-    return best.select("window_start", "tconst", "c.update_count", "c.max_votes")
 
 
 def start_landing_ingest(lines: DataFrame, out_root: str, trigger_once: bool = True) -> StreamingQuery:

@@ -156,7 +156,8 @@ def test_stream_hourly_counts(spark, root, con, tmp_dir):
         spark, src, "rating_updates", spark.read.parquet(os.path.join(root, "rating_updates.parquet")).schema,
         max_files=1,
     )
-    feeds.run_to_end(feeds.start_hourly_counts(stream, out))
+    feeds.run_to_end(feeds.start_hourly_counts(stream, out, snapshot_every=2))
+    assert os.path.isdir(os.path.join(out, "snapshots"))
     assert_same_rows(feeds.current_hourly_counts(spark, out), con, feed.HOURLY_UPDATE_COUNTS_SQL)
 
 
