@@ -89,3 +89,20 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-6
     for v, r in rank.items():
         assert abs(got[v] - r) <= 1e-3 * r
+
+
+def test_salted_rounds_give_the_same_answers(spark):
+    # A row budget of 3 makes every title with more than three performers hot.
+    credits = Catalog(spark, scale_dir("sf0.01")).credits
+    edges = graph.person_title_edges(credits)
+    plain = {tuple(r) for r in graph.connected_components(edges).collect()}
+    salted = {tuple(r) for r in graph.connected_components(edges, hot_rows=3).collect()}
+    assert plain == salted
+    seed = edges.select("person_id").orderBy("person_id").first()[0]
+    assert {tuple(r) for r in graph.bfs_degrees(edges, seed).collect()} == {
+        tuple(r) for r in graph.bfs_degrees(edges, seed, hot_rows=3).collect()
+    }
+    a = {(r.node_kind, r.node_id): r.rank for r in graph.pagerank(edges).collect()}
+    b = {(r.node_kind, r.node_id): r.rank for r in graph.pagerank(edges, hot_rows=3).collect()}
+    assert set(a) == set(b)
+    assert all(abs(a[k] - b[k]) <= 1e-9 * a[k] for k in a)
