@@ -356,7 +356,7 @@ GROUP BY 1
 """
 
 HOURLY_UPDATE_COUNTS_SQL = f"""
-SELECT time_bucket(INTERVAL 1 HOUR, updatedAt) AS window_start, tconst,
+SELECT time_bucket(INTERVAL 1 HOUR, updatedAt, 'UTC') AS window_start, tconst,
        count(DISTINCT updateId) AS update_count, max(numVotes) AS max_votes
 FROM rating_updates WHERE {_VALID} GROUP BY 1, 2
 """
