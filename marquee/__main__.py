@@ -28,7 +28,7 @@ def job_names() -> list[str]:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="marquee", description="Run one catalogue job.")
-    parser.add_argument("job", choices=job_names())
+    parser.add_argument("job", metavar="job", choices=job_names(), help="one of: " + ", ".join(job_names()))
     parser.add_argument("folder", help="folder holding the raw tables")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--store", help="folder for the tables a stored job keeps")
