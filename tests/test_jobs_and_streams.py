@@ -216,3 +216,23 @@ def test_landing_stream_restart_and_relanded_file(spark, root, con, tmp_dir):
     loaded = sum(landing.committed(spark, os.path.join(out, "data"), k).count() for k in ("titles", "ratings", "people"))
     accepted = sum(r.accepted_lines for r in feeds.landing_summary(spark, out).collect())
     assert loaded == accepted
+
+
+def test_stream_hourly_counts_restart_and_redelivery(spark, root, con, tmp_dir):
+    src = os.path.join(tmp_dir, "src")
+    out = os.path.join(tmp_dir, "out")
+    os.makedirs(src)
+    staged = os.path.join(tmp_dir, "staged")
+    os.makedirs(staged)
+    _split_by_batch(spark, root, "rating_updates", "batchId", staged, parts=3)
+    files = sorted(os.listdir(staged))
+    schema = spark.read.parquet(os.path.join(root, "rating_updates.parquet")).schema
+    os.link(os.path.join(staged, files[0]), os.path.join(src, files[0]))
+    stream = feeds.read_table_stream(spark, src, "rating_updates", schema, max_files=1)
+    feeds.run_to_end(feeds.start_hourly_counts(stream, out, snapshot_every=2))
+    # Stopped; the rest arrives, and the first file is delivered again under a new name.
+    for name in files[1:]:
+        os.link(os.path.join(staged, name), os.path.join(src, name))
+    os.link(os.path.join(staged, files[0]), os.path.join(src, "rating_updates-again.parquet"))
+    feeds.run_to_end(feeds.start_hourly_counts(stream, out, snapshot_every=2))
+    assert_same_rows(feeds.current_hourly_counts(spark, out), con, feed.HOURLY_UPDATE_COUNTS_SQL)
