@@ -155,7 +155,8 @@ def catalog_refresh(spark: SparkSession, raw_root: str, out_root: str) -> DataFr
     """The whole batch from raw tables to the report, resumable after a stop.
 
     Finished steps are skipped; an unfinished one is redone from its inputs,
-    replacing whatever it had partly written.
+    replacing whatever it had partly written. A finished step is trusted as
+    it is, so a run over new input needs a new output folder.
     """
     store = TableStore(spark, out_root)
     steps = (
