@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marquee.plans import analyses, prepare
 from marquee.plans import sql_text as q
@@ -22,19 +21,6 @@ STAGE_TABLES = ("clean_titles", "ratings", "performers")
 CREDIT_TABLES = ("credits", "title_types")
 REPORT_TABLE = "report"
 
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("section_no", T.IntegerType()),
-        T.StructField("section", T.StringType()),
-        T.StructField("title_type", T.StringType()),
-        T.StructField("position", T.IntegerType()),
-        T.StructField("label", T.StringType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("pct", T.DoubleType()),
-    ]
-)
-
-
 def stored_counts(store: TableStore, names: tuple[str, ...]) -> DataFrame:
     """One row per stored table: ``table_name`` and the ``row_count`` stored."""
     parts = [
