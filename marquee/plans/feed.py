@@ -203,6 +203,29 @@ def trending_titles_daily(updates: DataFrame, top_n: int = 10) -> DataFrame:
     return ranked.select("day", F.col("rank").cast("int"), "tconst", "vote_gain")
 
 
+def title_rating_trajectory(updates: DataFrame) -> DataFrame:
+    """Per title and UTC day of the feed: the closing rating and votes, and the updates that day.
+
+    The closing values are those of the day's latest valid update (greatest
+    updatedAt, then updateId); repeated deliveries count once.
+    """
+    return (
+        valid_updates(updates)
+        .groupBy("tconst", utc_date("updatedAt").alias("day"))
+        .agg(
+            F.max(F.struct("updatedAt", "updateId", "averageRating", "numVotes")).alias("close"),
+            F.count_distinct("updateId").alias("update_count"),
+        )
+        .select(
+            "tconst",
+            "day",
+            F.col("close.averageRating").alias("closing_rating"),
+            F.col("close.numVotes").alias("closing_votes"),
+            "update_count",
+        )
+    )
+
+
 def rating_moves(updates: DataFrame, min_move: float = 0.5) -> DataFrame:
     """Titles whose rating moved by at least ``min_move`` between their first and last update.
 
@@ -416,3 +439,11 @@ SELECT tconst, average_rating, num_votes, updatedAt AS valid_from,
        lead(updatedAt) OVER (PARTITION BY tconst ORDER BY updatedAt) IS NULL AS is_current
 FROM starts
 """
+
+TITLE_RATING_TRAJECTORY_SQL = f"""
+SELECT tconst, CAST(updatedAt AT TIME ZONE 'UTC' AS DATE) AS day,
+       arg_max(averageRating, (updatedAt, updateId)) AS closing_rating,
+       arg_max(numVotes, (updatedAt, updateId)) AS closing_votes,
+       count(DISTINCT updateId) AS update_count
+FROM rating_updates WHERE {_VALID} GROUP BY 1, 2
+"""

@@ -310,6 +310,11 @@ def trending_titles_daily(spark: SparkSession, root: str) -> DataFrame:
     return feed.trending_titles_daily(Catalog(spark, root).raw.rating_updates)
 
 
+def title_rating_trajectory(spark: SparkSession, root: str) -> DataFrame:
+    """Each title's closing rating and votes per day of the feed."""
+    return feed.title_rating_trajectory(Catalog(spark, root).raw.rating_updates)
+
+
 def rating_moves(spark: SparkSession, root: str) -> DataFrame:
     """Titles whose rating moved by half a point or more over the feed."""
     return feed.rating_moves(Catalog(spark, root).raw.rating_updates)
