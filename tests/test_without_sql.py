@@ -62,8 +62,11 @@ def test_shared_names(spark, folder):
     assert want
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.6, 0.5])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_similar_names_brute_force(spark, folder):
+def test_similar_names_brute_force(spark, folder, threshold):
+    # The given tables hold no distinct word sets at 0.8 or above, so lower
+    # thresholds are checked too, where the data does have pairs.
     root = scale_dir(folder)
     clean = _clean_pdf(spark, root)
     sets = [(t, frozenset(_words(n))) for t, n in zip(clean.tconst, clean.primary_title) if n is not None]
@@ -73,12 +76,18 @@ def test_similar_names_brute_force(spark, folder):
         if sa == sb or ta == tb:
             continue
         j = len(sa & sb) / len(sa | sb)
-        if j >= 0.8:
+        if j >= threshold:
             want[(min(ta, tb), max(ta, tb))] = j
-    got = {(r.tconst_a, r.tconst_b): r.similarity for r in runs.similar_title_names(spark, root).collect()}
+    clean_titles = Catalog(spark, root).clean_titles
+    got = {
+        (r.tconst_a, r.tconst_b): r.similarity
+        for r in titles.similar_title_names(clean_titles, threshold).collect()
+    }
     assert set(got) == set(want)
     for k, v in want.items():
         assert abs(got[k] - v) < 1e-12
+    if threshold <= 0.5:
+        assert want
 
 
 def test_similar_names_small_rows(spark):
