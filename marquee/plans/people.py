@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import decade, is_missing, mean_rating, name_key, non_empty_elements, split_list
 from marquee.operators.ranking import top_k_per_group
+from marquee.operators.skew import DEFAULT_HOT_ROWS, salted_join
 from marquee.plans import prepare
 from marquee.plans import sql_text as q
 
@@ -45,16 +46,16 @@ def _pairs_of(arr: Column, a: str, b: str) -> Column:
     )
 
 
-def costar_pairs(credits: DataFrame, min_shared: int = 2) -> DataFrame:
-    """Pairs of performers sharing at least ``min_shared`` known-for titles.
+def _costar_shared(credits: DataFrame, min_shared: int) -> DataFrame:
+    """Pairs of performers with the sorted list of the known-for titles they share.
 
     For ``min_shared >= 2`` no pair is formed inside a single title's cast:
     every person lists each pair of their own titles, and people are paired
     only within a pair of titles they both list. Each candidate is therefore a
     true result, so the work follows the size of the answer, not the square of
-    a popular title's cast. The exact shared count then comes from the two
-    people's title lists. Those lists feed four joins, so they are computed
-    once and checkpointed.
+    a popular title's cast. The shared titles then come from the two people's
+    title lists. Those lists feed four joins, so they are computed once and
+    checkpointed.
     """
     person_titles = (
         credits.select("person_id", "title_id")
@@ -82,12 +83,32 @@ def costar_pairs(credits: DataFrame, min_shared: int = 2) -> DataFrame:
     return (
         candidates.join(ta, "person_a")
         .join(tb, "person_b")
-        .select(
-            "person_a",
-            "person_b",
-            F.size(F.array_intersect("ta", "tb")).cast("bigint").alias("shared_titles"),
-        )
-        .where(F.col("shared_titles") >= min_shared)
+        .select("person_a", "person_b", F.array_intersect("ta", "tb").alias("shared"))
+        .where(F.size("shared") >= min_shared)
+    )
+
+
+def costar_pairs(credits: DataFrame, min_shared: int = 2) -> DataFrame:
+    """Pairs of performers sharing at least ``min_shared`` known-for titles."""
+    return _costar_shared(credits, min_shared).select(
+        "person_a", "person_b", F.size("shared").cast("bigint").alias("shared_titles")
+    )
+
+
+def costar_pair_ratings(credits: DataFrame, min_shared: int = 2, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Co-star pairs with how many titles they share and those titles' exact mean rating.
+
+    Each shared title counts once per pair. A popular title is shared by many
+    pairs, so the join to title ratings is salted for titles in more than
+    ``hot_rows`` pairs.
+    """
+    shared = _costar_shared(credits, min_shared).select(
+        "person_a", "person_b", F.explode("shared").alias("title_id")
+    )
+    title_ratings = credits.select("title_id", "rating").distinct()
+    rated = salted_join(shared, title_ratings, ["title_id"], "inner", hot_rows)
+    return rated.groupBy("person_a", "person_b").agg(
+        _count().alias("shared_titles"), mean_rating("rating").alias("avg_rating")
     )
 
 
@@ -265,3 +286,20 @@ FROM credits c JOIN clean_titles t ON t.tconst = c.title_id
 GROUP BY 1, 2
 """,
 )
+
+COSTAR_PAIR_RATINGS_SQL = q.with_(
+    {
+        **_CREDITS,
+        "pt": "SELECT DISTINCT person_id, title_id FROM credits",
+        "tr": "SELECT DISTINCT title_id, rating FROM credits",
+        "pairs": "SELECT a.person_id AS person_a, b.person_id AS person_b, a.title_id FROM pt a "
+        "JOIN pt b ON a.title_id = b.title_id AND a.person_id < b.person_id",
+        "kept": "SELECT person_a, person_b FROM pairs GROUP BY 1, 2 HAVING count(*) >= 2",
+    },
+    f"""
+SELECT p.person_a, p.person_b, count(*) AS shared_titles, {q.mean('tr.rating')} AS avg_rating
+FROM pairs p JOIN kept k ON k.person_a = p.person_a AND k.person_b = p.person_b
+JOIN tr ON tr.title_id = p.title_id
+GROUP BY 1, 2
+""",
+)

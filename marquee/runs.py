@@ -210,6 +210,11 @@ def costar_pairs(spark: SparkSession, root: str) -> DataFrame:
     return people.costar_pairs(Catalog(spark, root).credits)
 
 
+def costar_pair_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Co-star pairs with the mean rating of the titles they share."""
+    return people.costar_pair_ratings(Catalog(spark, root).credits)
+
+
 def performer_career_span(spark: SparkSession, root: str) -> DataFrame:
     """First and last release year and title count per performer."""
     cat = Catalog(spark, root)

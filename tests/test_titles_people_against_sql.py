@@ -36,6 +36,7 @@ CASES = [
     ("catalog_quality_report", runs.catalog_quality_report, quality.CATALOG_QUALITY_REPORT_SQL),
     ("genre_title_counts_by_type", runs.genre_title_counts_by_type, titles.GENRE_TITLE_COUNTS_BY_TYPE_SQL),
     ("performer_rating_by_decade", runs.performer_rating_by_decade, people.PERFORMER_RATING_BY_DECADE_SQL),
+    ("costar_pair_ratings", runs.costar_pair_ratings, people.COSTAR_PAIR_RATINGS_SQL),
 ]
 
 
