@@ -236,3 +236,18 @@ def test_stream_hourly_counts_restart_and_redelivery(spark, root, con, tmp_dir):
     os.link(os.path.join(staged, files[0]), os.path.join(src, "rating_updates-again.parquet"))
     feeds.run_to_end(feeds.start_hourly_counts(stream, out, snapshot_every=2))
     assert_same_rows(feeds.current_hourly_counts(spark, out), con, feed.HOURLY_UPDATE_COUNTS_SQL)
+
+
+def test_report_genre_section_with_lower_limit(spark, root, con, tmp_dir):
+    from marquee.plans import analyses
+
+    jobs.ingest_catalog(spark, root, tmp_dir)
+    jobs.build_credits(spark, tmp_dir)
+    report = jobs.catalog_report(spark, tmp_dir, min_genre_count=100)
+    section = [
+        (r.position, r.label, r.value, r.pct)
+        for r in report.where(F.col("section_no") == 4).orderBy("position").collect()
+    ]
+    want = con.sql(analyses.genre_counts_sql(100)).fetchall()
+    assert section == [(i + 1, g, float(n), p) for i, (g, n, p, _) in enumerate(want)]
+    assert len(section) > 3 and abs(sum(p for *_, p in section) - 100.0) < 1e-9
