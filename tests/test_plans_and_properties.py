@@ -128,3 +128,29 @@ def test_bucketed_neighbours_match_plain_sort(spark, rows, width):
         for i, (t, _) in enumerate(seq):
             assert prev[(k, t)] == (seq[i - 1][1] if i > 0 else None)
             assert nxt[(k, t)] == (seq[i + 1][1] if i + 1 < len(seq) else None)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.integers(0, 10**6), st.integers(1, 10**6)), min_size=1, max_size=30),
+    st.lists(st.lists(st.integers(10, 100), min_size=1, max_size=12), min_size=1, max_size=10),
+)
+def test_half_up_formulas_match_decimal_rounding(spark, ratios, groups):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from marquee.functions import percent_text, rounded_mean_rating
+
+    rows = [(p % (w + 1), w) for p, w in ratios]
+    df = spark.createDataFrame(rows, "part bigint, whole bigint")
+    got = [r[0] for r in df.select(percent_text(F.col("part"), F.col("whole"))).collect()]
+    for (part, whole), text in zip(rows, got):
+        exact = Decimal(100 * part) / Decimal(whole)
+        want = "" if 100 * part <= 3 * whole else f"{exact.quantize(Decimal('0.1'), ROUND_HALF_UP)}%"
+        assert text == want
+
+    data = [(g, Decimal(t) / 10) for g, tenths in enumerate(groups) for t in tenths]
+    ratings = spark.createDataFrame(data, "g int, rating decimal(3,1)")
+    means = {r.g: r.m for r in ratings.groupBy("g").agg(rounded_mean_rating("rating").alias("m")).collect()}
+    for g, tenths in enumerate(groups):
+        exact = Decimal(sum(tenths)) / Decimal(10 * len(tenths))
+        assert means[g] == float(exact.quantize(Decimal("0.01"), ROUND_HALF_UP))
