@@ -1,0 +1,18 @@
+"""Keeping a step's rows in the cluster's shared folder, so later steps don't repeat it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from marquee.session import fresh_folder
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows once under ``spark.checkpoint.dir`` and read them from there.
+
+    The written table cuts the lineage: an executor lost later costs a reread, not the
+    work before it.
+    """
+    folder = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
