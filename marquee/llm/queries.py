@@ -4,13 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.llm import bpe, compression_quality, packing, prefix_counts, quality_rules, token_files
+from marquee.llm import (
+    bpe,
+    compression_quality,
+    ngram_join,
+    packing,
+    prefix_counts,
+    quality_rules,
+    token_files,
+    vector_duplicates,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates."""
+    return ngram_join.near_duplicates(table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's group of near duplicates."""
+    return vector_duplicates.near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality measures, failed rules and verdict."""
     return quality_rules.judged_documents(table(spark, folder, "documents"))

@@ -27,8 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.pieces import library_ids
-from marquee.llm.tables import stored
-from marquee.session import fresh_folder
+from marquee.session import fresh_folder, stored
 
 SKIPPED = 0x184D2A5E
 TABLE_END = b"docs"
