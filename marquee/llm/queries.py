@@ -11,6 +11,7 @@ from marquee.llm import (
     packing,
     prefix_counts,
     quality_rules,
+    substring_dedup,
     token_files,
     vector_duplicates,
 )
@@ -35,6 +36,11 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judged_documents(table(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that stand earlier."""
+    return substring_dedup.removal_digests(table(spark, folder, "documents"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in training sequences of 2,048 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"))
