@@ -7,6 +7,7 @@ makes a fresh subfolder there, so runs never share or clobber each other.
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,3 +43,14 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     folder = fresh_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    Spark deletes them once nothing refers to their plans, which it only notices when
+    Python and the JVM collect garbage; a large step between two such moments would fill
+    the disks.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
