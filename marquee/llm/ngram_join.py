@@ -7,19 +7,20 @@ first ones of any common order (a prefix). The join works on prefixes in two ste
 1. Shingles are ordered by hash. A prefix is extended so that linked documents share at
    least ``sure_overlap`` shingles in it. Counting the prefix shingles shows which any other
    document has; a document with fewer shared ones has no partner and leaves.
-2. The shared ones are ordered by how many documents have them, rarest first, and a prefix of
-   these is indexed. Rare shingles are index keys alone. Of frequent ones, combinations of two
+2. Of the others, all shingles are counted and ordered by how many documents have them, rarest
+   first, and a prefix of the shared ones is indexed. Rare shingles are index keys alone. Of frequent ones, combinations of two
    are keys. The prefix is longer by the number of classes that combinations come from, so
    that two linked documents without a common rare shingle share two of one class.
 
 Candidates are verified on their whole texts. Within an index key all documents are first
-compared with one of them; only documents still apart after that are compared in pairs. So
+compared with a few of them; only documents still apart after that are compared in pairs. So
 a group of thousands of near copies costs comparisons in proportion to its size.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,12 +31,14 @@ from pyspark.sql.types import BooleanType
 
 from marquee.llm.shingles import shingle_set
 from marquee.operators.components import smallest_reachable
-from marquee.session import stored
+from marquee.session import free_shuffle_files, stored
 
 #: Similarity in hundredths.
 SIMILAR = 75
 #: Documents that a frequent shingle has at least.
 FREQUENT = 32
+#: Rounds in which the documents of a key meet a few of them, and how many a round.
+ROUNDS, MET_IN_ROUND = 2, 4
 #: Shingles with at least this share of all are known before the count, so that none is a task of its own.
 HOT_SHARE = 1e-5
 PAIR_MIX = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -48,7 +51,7 @@ def smallest_partner(n: int) -> int:
 
 def sure_overlap(n: int) -> int:
     """Shingles that a set of size n shares with any similar one in the extended prefix."""
-    return 1 + n // 10
+    return 1 + n // 5
 
 
 def hash_prefix(shingles: np.ndarray) -> np.ndarray:
@@ -56,18 +59,28 @@ def hash_prefix(shingles: np.ndarray) -> np.ndarray:
     return shingles[: n - smallest_partner(n) + sure_overlap(n)]
 
 
+def size_class(n: int) -> int:
+    """Sizes in one class differ by less than a tenth."""
+    return int(12 * math.log(n))
+
+
 def index_keys(shared: np.ndarray, found_in: np.ndarray, n: int) -> np.ndarray:
-    """Index keys of a set of size n from its shared prefix shingles, rarest first."""
-    sure = sure_overlap(smallest_partner(n))
-    if len(shared) < sure:
-        return np.empty(0, np.uint64)
-    keys = []
-    # partners agree on the classes by the size of the smaller set, up to a power of two
-    for level in {smallest_partner(n).bit_length(), n.bit_length()}:
-        classes = (1 << level) // 32
-        prefix = min(len(shared), len(shared) - sure + 1 + classes)
+    """Index keys of a set of size n from its shared shingles, rarest first.
+
+    Each class of partner sizes has its own keys, as larger partners must share more.
+    """
+    keys = [np.empty(0, np.uint64)]
+    own, least = size_class(n), smallest_partner(n)
+    for other in range(size_class(least), size_class(100 * n // SIMILAR) + 1):
+        partner = max(least, int(math.exp(other / 12)))
+        overlap = -(-SIMILAR * (n + partner) // (100 + SIMILAR))
+        if len(shared) < overlap:
+            break
+        both = np.uint64(min(own, other) << 10 | max(own, other))
+        classes = int(math.exp(min(own, other) / 12)) // 24
+        prefix = min(len(shared), len(shared) - overlap + 1 + classes)
         rare = found_in[:prefix] < FREQUENT if classes else np.ones(prefix, bool)
-        keys.append(shared[:prefix][rare])
+        keys.append((shared[:prefix][rare] ^ both) * PAIR_MIX)
         often = shared[:prefix][~rare]
         if len(often) > 1:
             group = often % np.uint64(classes)
@@ -75,7 +88,7 @@ def index_keys(shared: np.ndarray, found_in: np.ndarray, n: int) -> np.ndarray:
             for step in range(1, int(np.bincount(group.astype(np.int64)).max())):
                 same = group[step:] == group[:-step]
                 low, high = np.minimum(often[step:], often[:-step])[same], np.maximum(often[step:], often[:-step])[same]
-                keys.append((low * PAIR_MIX ^ high) * PAIR_MIX + np.uint64(level))
+                keys.append((low * PAIR_MIX ^ high) * PAIR_MIX + both)
     return np.unique(np.concatenate(keys))
 
 
@@ -99,31 +112,48 @@ def _sets_and_hot(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": None, "n_shingles": None, "digest": None, "hot": hot})
 
 
-def _shared_shingles(docs: DataFrame, hot: np.ndarray) -> DataFrame:
-    """doc_id, shared, found_in: prefix shingles that other documents have too, rarest first."""
+def _shared_shingles(docs: DataFrame, hot: np.ndarray, whole: bool) -> DataFrame:
+    """doc_id, shared, found_in: shingles that other documents have too, rarest first.
+
+    Takes the whole sets or their prefixes by hash.
+    """
+
+    def rows_of(ids: list[int], parts: list[np.ndarray]) -> pd.DataFrame:
+        shingle = np.concatenate(parts).view(np.int64)
+        doc = np.repeat(np.array(ids, np.int64), [len(p) for p in parts])
+        place = np.searchsorted(hot, shingle).clip(max=max(0, len(hot) - 1))
+        is_hot = hot[place] == shingle if len(hot) else np.zeros(len(shingle), bool)
+        return pd.DataFrame({"shingle": shingle, "doc_id": doc, "part": np.where(is_hot, 1 + doc % 1024, 0)})
 
-    def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen, ids, parts = set(), [], []
+            seen, ids, parts, size = set(), [], [], 0
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                shingles = shingle_set(text)
-                if len(shingles) and (key := digest(shingles)) not in seen:  # copies are linked already
+                found = shingle_set(text)
+                if len(found) and (key := digest(found)) not in seen:  # copies are linked already
                     seen.add(key)
                     ids.append(doc)
-                    parts.append(hash_prefix(shingles))
+                    parts.append(found if whole else hash_prefix(found))
+                    size += len(parts[-1])
+                    if size > 400_000:
+                        yield rows_of(ids, parts)
+                        ids, parts, size = [], [], 0
             if parts:
-                shingle = np.concatenate(parts).view(np.int64)
-                doc = np.repeat(np.array(ids, np.int64), [len(p) for p in parts])
-                place = np.searchsorted(hot, shingle).clip(max=max(0, len(hot) - 1))
-                is_hot = hot[place] == shingle if len(hot) else np.zeros(len(shingle), bool)
-                yield pd.DataFrame({"shingle": shingle, "doc_id": doc, "part": np.where(is_hot, 1 + doc % 1024, 0)})
+                yield rows_of(ids, parts)
 
-    rows = docs.mapInPandas(prefixes, "shingle long, doc_id long, part long")
+    rows = docs.select("doc_id", "text").mapInPandas(shingles, "shingle long, doc_id long, part long")
     found = F.count(F.lit(1)).over(Window.partitionBy("shingle", "part"))
     rows = rows.withColumn("found_in", F.when(F.col("part") > 0, F.lit(1 << 40)).otherwise(found))
-    ordered = F.sort_array(F.collect_list(F.struct("found_in", "shingle")))
-    shared = rows.where("found_in > 1").groupBy("doc_id").agg(ordered.alias("s"))
-    return shared.select("doc_id", F.col("s.shingle").alias("shared"), F.col("s.found_in").alias("found_in"))
+    return rows.where("found_in > 1")
+
+
+def _with_possible_partner(docs: DataFrame, sizes: DataFrame, hot: np.ndarray) -> DataFrame:
+    """doc_id, n_shingles, text of documents that share enough prefix shingles with others."""
+    shared = _shared_shingles(docs, hot, whole=False).groupBy("doc_id").count().join(sizes, "doc_id")
+    least = 1 + F.floor(F.ceil(F.col("n_shingles") * SIMILAR / 100) / 5)  # sure_overlap of the smallest partner
+    possible = stored(shared.where(F.col("count") >= least).select("doc_id", "n_shingles"), "possible-partners")
+    free_shuffle_files(docs.sparkSession)
+    return stored(docs.join(possible, "doc_id").select("doc_id", "n_shingles", "text"), "candidate-texts")
 
 
 def _index(shared: DataFrame) -> DataFrame:
@@ -158,19 +188,36 @@ def texts_similar(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=bool)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, sizes: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole texts are similar."""
+    sizes = texts.select("doc_id", "n_shingles")
     for side in ("a", "b"):
-        pairs = pairs.join(sizes.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}")), side)
+        pairs = pairs.join(sizes.withColumnsRenamed({"doc_id": side, "n_shingles": f"n_{side}"}), side)
     fits = 100 * F.least("n_a", "n_b") >= SIMILAR * F.greatest("n_a", "n_b")
-    pairs = stored(pairs.where(fits).select("a", "b"), "candidates")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = stored(docs.join(wanted, "doc_id", "left_semi"), "candidate-texts")
+    pairs = stored(pairs.where(fits).select("a", "b").distinct(), "candidates")
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
     return stored(pairs.where(texts_similar("text_a", "text_b")).select("a", "b"), "similar-pairs")
 
 
+def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """key, doc_id, component where a key's documents are not all in one component."""
+    placed = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = stored(placed.select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed-keys")
+    mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    return stored(placed.join(mixed.select("key"), "key", "left_semi"), "mixed-keys")
+
+
+def _index_of(texts: DataFrame, hot: np.ndarray) -> DataFrame:
+    """key, doc_id for the keys that several documents have."""
+    ordered = F.sort_array(F.collect_list(F.struct("found_in", "shingle")))
+    shared = _shared_shingles(texts, hot, whole=True).groupBy("doc_id").agg(ordered.alias("s"))
+    shared = shared.select("doc_id", F.col("s.shingle").alias("shared"), F.col("s.found_in").alias("found_in"))
+    index = stored(_index(shared.join(texts.select("doc_id", "n_shingles"), "doc_id")), "shingle-index")
+    keys = index.groupBy("key").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x < y")
+    return stored(index.join(keys.select("key"), "key", "left_semi"), "shared-keys")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id: the smallest doc_id reachable over links.
 
@@ -190,21 +237,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = stored(sets.join(first, "digest").select(F.col("doc_id").alias("a"), "b").where("a <> b"), "copies")
 
     sizes = sizes.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-    index = stored(_index(_shared_shingles(docs, hot).join(sizes, "doc_id")), "shingle-index")
-    keys = index.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
-    members = stored(index.join(keys.select("key", "b"), "key"), "shared-keys")
-    tried = members.select(F.col("doc_id").alias("a"), "b").where("a <> b").distinct()
-    links = copies.unionByName(_verified(tried, docs, sizes))
-    components = stored(smallest_reachable(links), "components")
+    texts = _with_possible_partner(docs, sizes, hot)
+    free_shuffle_files(docs.sparkSession)
+    members = _index_of(texts, hot)
+    free_shuffle_files(docs.sparkSession)
 
-    placed = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = stored(placed.select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed-keys")
-    mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    apart = stored(placed.join(mixed.select("key"), "key", "left_semi"), "mixed-keys")
-    left = apart.select("key", F.col("doc_id").alias("a"), F.col("component").alias("in_a"))
-    right = apart.select("key", F.col("doc_id").alias("b"), F.col("component").alias("in_b"))
-    pairs = left.join(right, "key").where("in_a > in_b").select("a", "b").distinct()
-    more = _verified(pairs.join(tried, ["a", "b"], "left_anti"), docs, sizes)
+    links = copies
+    components = stored(smallest_reachable(links), "components")
+    for turn in range(ROUNDS):
+        apart = _apart(members, components)
+        drawn = F.struct(F.xxhash64("doc_id", F.pmod("key", F.lit(MET_IN_ROUND)), F.lit(turn)), "doc_id", "component")
+        met = apart.groupBy("key").agg(F.min(drawn).alias("m")).select("key", "m.doc_id", "m.component")
+        met = met.withColumnsRenamed({"doc_id": "b", "component": "in_b"})
+        pairs = apart.join(met, "key").where("component <> in_b").select(F.col("doc_id").alias("a"), "b").distinct()
+        links = links.unionByName(_verified(pairs, texts))
+        components = stored(smallest_reachable(links), "components")
+    apart = _apart(members, components)
+    left, right = (apart.withColumnsRenamed({"doc_id": side, "component": f"in_{side}"}) for side in ("a", "b"))
+    more = _verified(left.join(right, "key").where("in_a > in_b").select("a", "b").distinct(), texts)
     if not more.isEmpty():
         components = stored(smallest_reachable(links.unionByName(more)), "components")
     rows = found.where("hot is null").select("doc_id", "n_shingles")

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.suffix_sort import repeats, suffix_words
+from marquee.session import free_shuffle_files, stored
 
 LENGTH = 100
 ANCHOR = 32
@@ -169,12 +170,16 @@ def _sort_passages(passages: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
     return _ranges(passages["doc_id"].to_numpy()[whose], begin + inside[starts], begin + inside[ends]), sources
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """doc_id, ranges: the byte ranges [from_byte, to_byte) of repeated strings, ascending."""
+def _shared_anchors(docs: DataFrame) -> DataFrame:
+    """doc_id, shared (anchors that occur elsewhere or again), copy (all of the text does)."""
     rows = docs.mapInPandas(_anchor_rows, "anchor long, doc_id long, sure int")
     found_in = F.count(F.lit(1)).over(Window.partitionBy("anchor"))
     shared = rows.withColumn("found_in", found_in).where("found_in > 1 or sure <> 0").groupBy("doc_id")
     shared = shared.agg(F.collect_list("anchor").alias("shared"), (F.min("sure") == COPY).alias("copy"))
+    return stored(shared, "shared-anchors")
+
+
+def _sorted_passages(docs: DataFrame, shared: DataFrame) -> DataFrame:
     passages = docs.join(shared, "doc_id").mapInPandas(
         _passages, "anchor long, doc_id long, first long, last long, passage binary"
     )
@@ -183,7 +188,17 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         .sortWithinPartitions("anchor", "doc_id", "first")
         .mapInPandas(_repeated_ranges, "doc_id long, from_byte long, to_byte long")
     )
-    return ranges.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("from_byte", "to_byte"))).alias("ranges"))
+    ranges = ranges.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("from_byte", "to_byte"))).alias("ranges"))
+    return stored(ranges, "repeated-ranges")
+
+
+def repeated_ranges(docs: DataFrame) -> DataFrame:
+    """doc_id, ranges: the byte ranges [from_byte, to_byte) of repeated strings, ascending."""
+    shared = _shared_anchors(docs)
+    free_shuffle_files(docs.sparkSession)
+    ranges = _sorted_passages(docs, shared)
+    free_shuffle_files(docs.sparkSession)
+    return ranges
 
 
 def cut(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:
