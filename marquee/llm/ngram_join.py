@@ -261,3 +261,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
+
+
+def keep_first(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: each group keeps its smallest doc_id."""
+    groups = near_duplicates(docs)
+    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)

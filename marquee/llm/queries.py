@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.llm import (
     bpe,
     compression_quality,
+    katz,
     ngram_join,
     packing,
     prefix_counts,
@@ -36,6 +37,11 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judged_documents(table(spark, folder, "documents"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a language model of the others."""
+    return katz.score_documents(table(spark, folder, "documents"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that stand earlier."""
     return substring_dedup.removal_digests(table(spark, folder, "documents"))

@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from marquee.llm.suffix_sort import repeats, suffix_words
 from marquee.session import free_shuffle_files, stored
@@ -240,3 +241,24 @@ def removal_digests(docs: DataFrame) -> DataFrame:
     return _with_ranges(docs.select("doc_id", "text")).mapInPandas(
         digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with repeated passages cut from their texts.
+
+    Characters that a cut splits go too. A text without a repeat, null ones included, stays as
+    it is.
+    """
+
+    @F.pandas_udf(StringType())
+    def rest(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        rows = zip(texts, starts, ends)
+        return pd.Series([t if a is None else cut(t.encode(), a, b)[0].decode("utf-8", "ignore") for t, a, b in rows])
+
+    ranges = repeated_ranges(docs.select("doc_id", "text")).select(F.col("doc_id").alias("cut_doc"), "ranges")
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row"))
+    joined = rows.join(ranges, F.col("doc_id") == F.col("cut_doc"), "left")
+    text = rest("row.text", "ranges.from_byte", "ranges.to_byte")
+    return joined.select("row", text.alias("kept")).select(
+        *[F.col("kept").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
+    )
