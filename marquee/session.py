@@ -52,5 +52,6 @@ def free_shuffle_files(spark: SparkSession) -> None:
     Python and the JVM collect garbage; a large step between two such moments would fill
     the disks.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # the first round lets go of the JVM objects that Python held
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
