@@ -3,9 +3,9 @@
 Sorting all suffixes of a large corpus would move every byte a hundred times. Here only
 suffixes that can have an equal are sorted:
 
-1. Each 100-byte string has an anchor, its 32-byte substring with the lowest hash. Equal
+1. Each 100-byte string has an anchor, its 24-byte substring with the lowest hash. Equal
    strings have equal anchors. Neighbouring strings mostly share theirs, so a text has about
-   one anchor for 35 bytes. Counting them shows which occur more than once.
+   one anchor for 39 bytes. Counting them shows which occur more than once.
 2. The passages around shared anchors go, by anchor, to tasks that sort their suffixes
    (see ``suffix_sort``). Of equal strings, all but the first are repeats.
 3. The repeats' byte ranges return to their documents.
@@ -29,7 +29,7 @@ from marquee.llm.suffix_sort import repeats, suffix_words
 from marquee.session import free_shuffle_files, stored
 
 LENGTH = 100
-ANCHOR = 32
+ANCHOR = 24
 #: Anchor places per string.
 PLACES = LENGTH - ANCHOR + 1
 #: String starts handled at once; their places fit the low bits of a sort key.
@@ -122,8 +122,13 @@ def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for anchor, a, b in zip(*(x[chosen].tolist() for x in (hashes.view(np.int64), first, last))):
                 passage = data[a : b + LENGTH]
                 key = hashlib.blake2b(passage, digest_size=12).digest()
-                rows.append((anchor, doc, a, b, None if key in seen else passage))
-                seen.add(key)
+                if key not in seen:
+                    seen.add(key)
+                    rows.append((anchor, doc, a, b, passage))
+                elif rows and rows[-1][1] == doc and rows[-1][3] == a - 1 and rows[-1][4] is None:
+                    rows[-1] = (doc, doc, rows[-1][2], b, None)
+                else:  # settled, so it needs no other passage of its anchor and goes by document
+                    rows.append((doc, doc, a, b, None))
             if len(rows) > 50_000:
                 yield pd.DataFrame(rows, columns=["anchor", "doc_id", "first", "last", "passage"])
                 rows = []
