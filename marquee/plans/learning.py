@@ -46,7 +46,7 @@ def title_features(clean: DataFrame) -> DataFrame:
         F.coalesce(decade("start_year").cast("string"), F.lit("(missing)")).alias("decade_key"),
         F.coalesce(distinct_non_empty("genres"), F.array().cast("array<string>")).alias("genre_list"),
         F.when(runtime.isNull() | (runtime <= 0), 0.0)
-        .otherwise(F.log1p(F.least(runtime, F.lit(1000)).cast("double")))
+        .otherwise(F.log1p(runtime.cast("double")))
         .alias("log_runtime"),
         F.when(runtime.isNull() | (runtime <= 0), 1.0).otherwise(0.0).alias("runtime_missing"),
         F.when(F.col("is_adult"), 1.0).otherwise(0.0).alias("adult"),
@@ -61,7 +61,7 @@ def _feature_stages() -> list:
         OneHotEncoder(
             inputCols=["type_idx", "decade_idx"], outputCols=["type_vec", "decade_vec"], handleInvalid="keep"
         ),
-        CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True),
+        CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True, vocabSize=2**31 - 1),
         VectorAssembler(
             inputCols=["type_vec", "decade_vec", "genre_vec", "log_runtime", "runtime_missing", "adult", "adult_missing"],
             outputCol="features",

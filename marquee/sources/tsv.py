@@ -17,16 +17,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.skew import DEFAULT_HOT_ROWS, salted_join
-from marquee.sources.catalog import CATALOG_COLUMNS, TITLE_COLUMNS, text_schema
+from marquee.sources.catalog import CATALOG_COLUMNS, TITLE_COLUMNS
 
 BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_tsv(spark: SparkSession, path: str, columns: tuple[str, ...] | list[str]) -> DataFrame:
-    """Read tab-separated files with a header line into all-string columns."""
-    return (
-        spark.read.schema(text_schema(columns))
-        .option("sep", "\t")
+    """Read tab-separated files with a header line into all-string columns.
+
+    Columns are found by their names in the header, in any order; a missing one is an error.
+    """
+    rows = (
+        spark.read.option("sep", "\t")
         .option("header", True)
         .option("quote", "")
         .option("escape", "")
@@ -35,6 +37,10 @@ def read_tsv(spark: SparkSession, path: str, columns: tuple[str, ...] | list[str
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    names = {name.lstrip(BYTE_ORDER_MARK): name for name in rows.columns}
+    if missing := [c for c in columns if c not in names]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return rows.select(*[F.col(f"`{names[c]}`").alias(c) for c in columns])
 
 
 def write_tsv(df: DataFrame, path: str) -> None:

@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,11 +37,32 @@ CHECKPOINT = "_checkpoint"
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` (``<name>.parquet`` or ``<name>/*``) in ``folder``."""
+    """Stream table ``<name>.parquet`` in ``folder``: one file, or a folder of part files."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    files, path = _file_system(spark, table)
+    if files.getFileStatus(path).isDirectory():
+        return reader.parquet(table)
+    # a stream reads folders, so a single file is picked out of its own by its exact name
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as its own type."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _newest_snapshot(spark: SparkSession, out_root: str, before: int | None = None) -> int | None:
+    """The last batch folded into a finished snapshot, among those older than ``before``.
+
+    A write that stopped halfway has no success marker and doesn't count.
+    """
+    files, pattern = _file_system(spark, f"{out_root.rstrip('/')}/{SNAPSHOTS}/upto=*/_SUCCESS")
+    done = [int(f.getPath().getParent().getName().removeprefix("upto=")) for f in files.globStatus(pattern) or []]
+    return max((upto for upto in done if before is None or upto < before), default=None)
 
 
 def _epoch_path(out_root: str, epoch: int) -> str:
@@ -92,13 +112,6 @@ def start_latest_ratings(
     return _start(latest, out_root, write_changes, "update", trigger_once)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _fold(
     spark: SparkSession,
     out_root: str,
@@ -106,16 +119,16 @@ def _fold(
     value: Callable[[], Column],
     upto: int | None = None,
 ) -> DataFrame:
-    """Per key, the greatest ``value()`` over the newest snapshot and later changes.
+    """Per key, the greatest ``value()`` over the newest finished snapshot and later changes.
+
+    A new snapshot (``upto`` given) builds on older ones only, never on what an earlier try
+    at the same batch left.
 
     ``value()`` builds a comparable column from a change row (its batch id is
     the ``epoch`` column); snapshots store it as ``v``.
     """
     root = out_root.rstrip("/")
-    snapshots = _read_or_none(spark, f"{root}/{SNAPSHOTS}")
-    if upto is not None and snapshots is not None:
-        snapshots = snapshots.where(F.col("upto") <= upto)
-    newest = snapshots.agg(F.max("upto")).first()[0] if snapshots is not None else None
+    newest = _newest_snapshot(spark, out_root, before=upto)
     changes = spark.read.parquet(f"{root}/{CHANGES}")
     if upto is not None:
         changes = changes.where(F.col("epoch") <= upto)
@@ -123,7 +136,7 @@ def _fold(
         changes = changes.where(F.col("epoch") > newest)
     parts = changes.select(*keys, value().alias("v"))
     if newest is not None:
-        parts = parts.unionByName(snapshots.where(F.col("upto") == newest).select(*keys, "v"))
+        parts = parts.unionByName(spark.read.parquet(f"{root}/{SNAPSHOTS}/upto={newest:012d}").select(*keys, "v"))
     return parts.groupBy(*keys).agg(F.max("v").alias("v"))
 
 

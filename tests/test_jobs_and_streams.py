@@ -128,12 +128,12 @@ def _split_by_batch(spark, root, table, column, out, parts=4):
 
 
 def test_stream_latest_survives_restart(spark, root, con, tmp_dir):
-    src = os.path.join(tmp_dir, "src")
+    src = os.path.join(tmp_dir, "src", "rating_updates.parquet")
     out = os.path.join(tmp_dir, "out")
     os.makedirs(src)
     _split_by_batch(spark, root, "rating_updates", "batchId", src)
     stream = feeds.read_table_stream(
-        spark, src, "rating_updates", spark.read.parquet(os.path.join(root, "rating_updates.parquet")).schema,
+        spark, os.path.dirname(src), "rating_updates", spark.read.parquet(os.path.join(root, "rating_updates.parquet")).schema,
         max_files=1,
     )
     # First run takes one file per batch; a restart with the same folder resumes.
@@ -148,12 +148,12 @@ def test_stream_latest_survives_restart(spark, root, con, tmp_dir):
 
 
 def test_stream_hourly_counts(spark, root, con, tmp_dir):
-    src = os.path.join(tmp_dir, "src")
+    src = os.path.join(tmp_dir, "src", "rating_updates.parquet")
     out = os.path.join(tmp_dir, "out")
     os.makedirs(src)
     _split_by_batch(spark, root, "rating_updates", "batchId", src, parts=3)
     stream = feeds.read_table_stream(
-        spark, src, "rating_updates", spark.read.parquet(os.path.join(root, "rating_updates.parquet")).schema,
+        spark, os.path.dirname(src), "rating_updates", spark.read.parquet(os.path.join(root, "rating_updates.parquet")).schema,
         max_files=1,
     )
     feeds.run_to_end(feeds.start_hourly_counts(stream, out, snapshot_every=2))
@@ -182,12 +182,12 @@ def test_store_refuses_to_replace_a_non_table(spark, tmp_dir):
 def test_stream_hourly_counts_with_late_limit(spark, root, con, tmp_dir):
     # Streamed in arrival order over several batches; updates in these tables arrive at
     # most three days after their event time, so a four-day limit must drop nothing.
-    src = os.path.join(tmp_dir, "src")
+    src = os.path.join(tmp_dir, "src", "rating_updates.parquet")
     out = os.path.join(tmp_dir, "out")
     os.makedirs(src)
     _split_by_batch(spark, root, "rating_updates", "batchId", src, parts=4)
     stream = feeds.read_table_stream(
-        spark, src, "rating_updates", spark.read.parquet(os.path.join(root, "rating_updates.parquet")).schema,
+        spark, os.path.dirname(src), "rating_updates", spark.read.parquet(os.path.join(root, "rating_updates.parquet")).schema,
         max_files=1,
     )
     feeds.run_to_end(feeds.start_hourly_counts(stream, out, late_limit="4 days"))
@@ -195,7 +195,7 @@ def test_stream_hourly_counts_with_late_limit(spark, root, con, tmp_dir):
 
 
 def test_landing_stream_restart_and_relanded_file(spark, root, con, tmp_dir):
-    src = os.path.join(tmp_dir, "src")
+    src = os.path.join(tmp_dir, "src", "tsv_lines.parquet")
     out = os.path.join(tmp_dir, "out")
     os.makedirs(src)
     lines = pq.read_table(os.path.join(root, "tsv_lines.parquet"))
@@ -205,7 +205,7 @@ def test_landing_stream_restart_and_relanded_file(spark, root, con, tmp_dir):
     schema = spark.read.parquet(os.path.join(root, "tsv_lines.parquet")).schema
     for i in (0, 1):
         pq.write_table(parts[i], os.path.join(src, f"tsv_lines-{i:03d}.parquet"))
-    stream = feeds.read_table_stream(spark, src, "tsv_lines", schema, max_files=1)
+    stream = feeds.read_table_stream(spark, os.path.dirname(src), "tsv_lines", schema, max_files=1)
     feeds.run_to_end(feeds.start_landing_ingest(stream, out))
     # Stopped; more files land, one of them a second landing of part 0.
     for i in (2, 3):
@@ -219,7 +219,7 @@ def test_landing_stream_restart_and_relanded_file(spark, root, con, tmp_dir):
 
 
 def test_stream_hourly_counts_restart_and_redelivery(spark, root, con, tmp_dir):
-    src = os.path.join(tmp_dir, "src")
+    src = os.path.join(tmp_dir, "src", "rating_updates.parquet")
     out = os.path.join(tmp_dir, "out")
     os.makedirs(src)
     staged = os.path.join(tmp_dir, "staged")
@@ -228,7 +228,7 @@ def test_stream_hourly_counts_restart_and_redelivery(spark, root, con, tmp_dir):
     files = sorted(os.listdir(staged))
     schema = spark.read.parquet(os.path.join(root, "rating_updates.parquet")).schema
     os.link(os.path.join(staged, files[0]), os.path.join(src, files[0]))
-    stream = feeds.read_table_stream(spark, src, "rating_updates", schema, max_files=1)
+    stream = feeds.read_table_stream(spark, os.path.dirname(src), "rating_updates", schema, max_files=1)
     feeds.run_to_end(feeds.start_hourly_counts(stream, out, snapshot_every=2))
     # Stopped; the rest arrives, and the first file is delivered again under a new name.
     for name in files[1:]:
@@ -251,3 +251,28 @@ def test_report_genre_section_with_lower_limit(spark, root, con, tmp_dir):
     want = con.sql(analyses.genre_counts_sql(100)).fetchall()
     assert section == [(i + 1, g, float(n), p) for i, (g, n, p, _) in enumerate(want)]
     assert len(section) > 3 and abs(sum(p for *_, p in section) - 100.0) < 1e-9
+
+
+def test_stream_ignores_neighbours_and_half_written_snapshots(spark, root, con, tmp_dir):
+    src = os.path.join(tmp_dir, "src", "rating_updates.parquet")
+    out = os.path.join(tmp_dir, "out")
+    os.makedirs(src)
+    _split_by_batch(spark, root, "rating_updates", "batchId", src)
+    # made up: another table whose name only starts the same
+    other = spark.createDataFrame([(1, "tt-other", 5.0, 1)], "updateId long, tconst string, averageRating double, numVotes long")
+    other.write.parquet(os.path.join(tmp_dir, "src", "rating_updates_old.parquet"))
+    schema = spark.read.parquet(os.path.join(root, "rating_updates.parquet")).schema
+    stream = feeds.read_table_stream(spark, os.path.dirname(src), "rating_updates", schema, max_files=1)
+    feeds.run_to_end(feeds.start_latest_ratings(stream, out, snapshot_every=2))
+    # what a stop in the middle of batch 3 leaves: no commit, and a part of its snapshot
+    snapshot = os.path.join(out, "snapshots", "upto=000000000003")
+    os.remove(os.path.join(snapshot, "_SUCCESS"))
+    os.remove(os.path.join(snapshot, sorted(f for f in os.listdir(snapshot) if f.startswith("part-"))[0]))
+    assert_same_rows(feeds.current_ratings(spark, out), con, feed.LATEST_UPDATES_SQL)
+    commits = os.path.join(out, "_checkpoint", "commits")
+    os.remove(os.path.join(commits, "3"))
+    if os.path.exists(os.path.join(commits, ".3.crc")):
+        os.remove(os.path.join(commits, ".3.crc"))
+    feeds.run_to_end(feeds.start_latest_ratings(stream, out, snapshot_every=2))
+    assert os.path.exists(os.path.join(snapshot, "_SUCCESS"))
+    assert_same_rows(feeds.current_ratings(spark, out), con, feed.LATEST_UPDATES_SQL)

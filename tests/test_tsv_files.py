@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from marquee.sources.catalog import PEOPLE_COLUMNS, TITLE_COLUMNS
 from marquee.sources.tsv import read_tsv, write_tsv
 
@@ -24,7 +26,7 @@ def test_ragged_rows_quotes_and_markers(spark, tmp_dir):
             "\t".join(PEOPLE_COLUMNS),
             "nm1\tAri Vale\t1970\t\\N\tactor\ttt1,tt2",
             # Nine fields for six columns: the surplus is dropped, actor does not count.
-            "nm2\tBo\t1980\t\\N\tdirector\ttt3\t1987\tactor,producer\ttt4",
+            "nm2\tBo\t1980\t\\N\tdirector\ttt3\tspare\tactor\t#",
             # Four fields: the missing columns are null.
             "nm3\t\"Open quote\t1990\t",
             "nm4\t Padded \t\t\\N\tactress\ttt5",
@@ -85,3 +87,12 @@ def test_command_line_writes_result(spark, tmp_dir):
     target = os.path.join(tmp_dir, "result")
     main(["titles_per_type", tmp_dir, "--output", target])
     assert [tuple(r)[:2] for r in spark.read.parquet(target).collect()] == [("movie", 1)]
+
+
+def test_columns_are_found_by_header_name(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "ratings.tsv")
+    _write(path, ["numVotes\textra\ttconst\taverageRating", "9\t?\ttt77\t7.5"])
+    columns = ["tconst", "averageRating", "numVotes"]
+    assert [tuple(r) for r in read_tsv(spark, path, columns).collect()] == [("tt77", "7.5", "9")]
+    with pytest.raises(ValueError, match="titleType"):
+        read_tsv(spark, path, ["tconst", "titleType"])
