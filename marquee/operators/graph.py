@@ -17,8 +17,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.components import smallest_reachable
 from marquee.operators.skew import DEFAULT_HOT_ROWS, hot_keys, salted_join
 
+
 def _cut(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and checkpoint it, cutting its plan.
 
@@ -61,38 +63,16 @@ def person_title_edges(credits: DataFrame) -> DataFrame:
     return credits.select("person_id", "title_id").distinct()
 
 
-def connected_components(
-    edges: DataFrame, max_rounds: int = 10_000, hot_rows: int = DEFAULT_HOT_ROWS
-) -> DataFrame:
+def connected_components(edges: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Per person, the smallest person id reachable through shared titles.
 
-    Min-label propagation: each title takes the smallest label of its cast, then
-    each person the smallest label of its titles (its own label included, since
-    it is in the cast of each of its titles), until no label changes. Each
-    round refers to the previous labels once. ``max_rounds`` only guards against a non-terminating
-    input and raises instead of returning partial labels.
+    Linking a title's cast to one of its members connects it as linking all pairs would.
     """
-    rounds = _Rounds()
-    edges = edges.checkpoint()
-    hot = _cut(hot_keys(edges, ["title_id"], hot_rows))
-    labels = edges.select("person_id").distinct().withColumn("label", F.col("person_id")).checkpoint()
-    for _ in range(max_rounds):
-        title_labels = (
-            edges.join(labels, "person_id").groupBy("title_id").agg(F.min("label").alias("title_label"))
-        )
-        (updated,) = rounds.keep(
-            salted_join(edges, title_labels, ["title_id"], hot=hot)
-            .groupBy("person_id")
-            .agg(F.min("title_label").alias("label"))
-        )
-        moved = updated.join(labels.withColumnRenamed("label", "before"), "person_id").where(
-            F.col("label") != F.col("before")
-        )
-        labels = updated
-        if moved.limit(1).count() == 0:
-            (labels,) = rounds.finish(labels)
-            return labels.select("person_id", F.col("label").alias("component_id"))
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    firsts = edges.groupBy("title_id").agg(F.min("person_id").alias("b"))
+    links = salted_join(edges, firsts, ["title_id"], hot_rows=hot_rows).select(F.col("person_id").alias("a"), "b")
+    found = smallest_reachable(links).withColumnRenamed("node", "person_id")
+    persons = edges.select("person_id").distinct().join(found, "person_id", "left")
+    return persons.select("person_id", F.coalesce("component", "person_id").alias("component_id"))
 
 
 def bfs_degrees(edges: DataFrame, seed: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
