@@ -33,12 +33,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--store", help="folder for the tables a stored job keeps")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+    parser.add_argument("--format", choices=("parquet", "tsv"), help="format of the raw tables, for stored batch jobs")
     args = parser.parse_args(argv)
+    takes = inspect.signature(getattr(runs, args.job)).parameters
+    options = {"out": args.store, "file_format": args.format}
+    options = {name: value for name, value in options.items() if value}
+    if unused := [name for name in options if name not in takes]:
+        parser.error(f"{args.job} does not take {' or '.join('--store' if n == 'out' else '--format' for n in unused)}")
 
     spark = SparkSession.builder.appName(f"marquee-{args.job}").getOrCreate()
-    fn = getattr(runs, args.job)
-    kwargs = {"out": args.store} if args.store and "out" in inspect.signature(fn).parameters else {}
-    result = fn(spark, args.folder, **kwargs)
+    result = getattr(runs, args.job)(spark, args.folder, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

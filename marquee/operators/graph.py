@@ -13,6 +13,8 @@ lost executor costs at most the current round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from marquee.operators.skew import DEFAULT_HOT_ROWS, hot_keys, salted_join
 
 
 def _cut(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and checkpoint it, cutting its plan.
+    """Compute ``frame`` once and checkpoint it, cutting its plan, which would else grow with every round.
 
     The frame is cached while the checkpoint is written, so the checkpoint
     job reads the computed rows instead of running the plan a second time.
@@ -33,31 +35,6 @@ def _cut(frame: DataFrame) -> DataFrame:
     return cut
 
 
-class _Rounds:
-    """Checkpoints each round's tables.
-
-    Every round is cut from the one before: the plans of iterative rounds
-    otherwise grow with every round, and caching alone does not stop the
-    optimizer from working on the whole chain.
-    """
-
-    def __init__(self) -> None:
-        self.round = 0
-
-    def keep(self, *frames: DataFrame) -> list[DataFrame]:
-        """Materialize the tables of a new round."""
-        self.round += 1
-        return self.keep_more(*frames)
-
-    def keep_more(self, *frames: DataFrame) -> list[DataFrame]:
-        """Materialize further tables of the current round."""
-        return [_cut(f) for f in frames]
-
-    def finish(self, *frames: DataFrame) -> list[DataFrame]:
-        """The final tables, already materialized."""
-        return list(frames)
-
-
 def person_title_edges(credits: DataFrame) -> DataFrame:
     """Distinct (person_id, title_id) pairs: one edge per person and title."""
     return credits.select("person_id", "title_id").distinct()
@@ -78,35 +55,24 @@ def connected_components(edges: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) ->
 def bfs_degrees(edges: DataFrame, seed: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Fewest performer-to-performer links from ``seed`` to every reachable performer.
 
-    Breadth-first search by levels: the frontier's titles not yet seen, then
-    their performers not yet reached, each level one link further. Levels are
-    few (the graph is small-world).
+    Breadth-first search by levels: the last level's new titles, then their new
+    performers, each level one link further. Neighbours of a level lie in it or in
+    the ones beside it, so only the last levels are compared, and each is written once.
     """
-    spark = edges.sparkSession
-    rounds = _Rounds()
     edges = edges.checkpoint()
     hot = _cut(hot_keys(edges, ["title_id"], hot_rows))
-    reached = spark.createDataFrame([(seed, 0)], "person_id string, degree int")
-    reached = reached.join(edges.select("person_id").distinct(), "person_id", "left_semi").checkpoint()
-    seen_titles = spark.createDataFrame([], "title_id string")
-    frontier = reached.select("person_id")
-    degree = 0
-    while frontier.limit(1).count() > 0:
-        degree += 1
-        titles = (
-            frontier.join(edges, "person_id").select("title_id").distinct()
-            .join(seen_titles, "title_id", "left_anti")
-        )
-        nxt = (
-            salted_join(edges, titles, ["title_id"], "left_semi", hot=hot).select("person_id").distinct()
-            .join(reached.select("person_id"), "person_id", "left_anti")
-        )
-        seen_titles, reached = rounds.keep(
-            seen_titles.unionByName(titles),
-            reached.unionByName(nxt.withColumn("degree", F.lit(degree))),
-        )
-        frontier = reached.where(F.col("degree") == degree).select("person_id")
-    return reached
+    level = _cut(edges.where(F.col("person_id") == seed).select("person_id").distinct())
+    before, titles = level.limit(0), edges.select("title_id").limit(0)
+    levels = []
+    while not level.isEmpty():
+        levels.append(level.withColumn("degree", F.lit(len(levels))))
+        reached = edges.join(level, "person_id").select("title_id").distinct()
+        titles = _cut(reached.join(titles, "title_id", "left_anti"))
+        people = salted_join(edges, titles, ["title_id"], "left_semi", hot=hot).select("person_id").distinct()
+        before, level = level, _cut(people.join(level.unionByName(before), "person_id", "left_anti"))
+    if not levels:
+        return level.withColumn("degree", F.lit(0))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def pagerank(
@@ -132,7 +98,6 @@ def pagerank(
     the previous ranks once. The final ranks are scaled to sum to exactly 1,
     as the fixed point does.
     """
-    rounds = _Rounds()
     edges = edges.checkpoint()
     hot = _cut(hot_keys(edges, ["title_id"], hot_rows))
     persons = edges.groupBy("person_id").agg(F.count(F.lit(1)).alias("deg")).checkpoint()
@@ -150,7 +115,7 @@ def pagerank(
     p_rank = persons.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     for _ in range(max_rounds):
         t_new = spread(p_rank, "person_id", "title_id", titles)
-        (p_new,) = rounds.keep(spread(t_new, "title_id", "person_id", persons))
+        p_new = _cut(spread(t_new, "title_id", "person_id", persons))
         worst = (
             p_new.join(p_rank.select("person_id", F.col("rank").alias("old")), "person_id")
             .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")))

@@ -78,8 +78,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    # Both sides are tagged from the same small table; caching it means the
-    # count over ``big`` runs once rather than once per side.
-    hot = hot if hot is not None else hot_keys(big, keys, hot_rows).cache()
+    # Both sides are tagged from the same broadcast table, which Spark computes once.
+    hot = hot if hot is not None else hot_keys(big, keys, hot_rows)
     joined = salt_large(big, hot, keys).join(salt_small(small, hot, keys), [*keys, SALT], how)
     return joined.drop(SALT)

@@ -447,3 +447,30 @@ SELECT tconst, CAST(updatedAt AT TIME ZONE 'UTC' AS DATE) AS day,
        count(DISTINCT updateId) AS update_count
 FROM rating_updates WHERE {_VALID} GROUP BY 1, 2
 """
+
+
+def feed_freshness(ratings: DataFrame, rating_times: DataFrame, updates: DataFrame) -> DataFrame:
+    """How far each title's newest valid update is ahead of its catalogue rating.
+
+    Only titles with a catalogue rating of known time and a valid update give a row. The delay
+    is in whole seconds, rounded down: negative where the catalogue rating is newer.
+    """
+    newest = updates.where(is_valid()).groupBy("tconst").agg(F.max("updatedAt").alias("feed_time"))
+    times = rating_times.where("ratedAt is not null").select("tconst", F.col("ratedAt").alias("catalog_time"))
+    delay = _micros("feed_time") - _micros("catalog_time")
+    whole_seconds = (delay - F.pmod(delay, F.lit(MICROS_PER_SECOND))) / MICROS_PER_SECOND
+    return (
+        times.join(ratings.select("tconst"), "tconst", "left_semi")
+        .join(newest, "tconst")
+        .select("tconst", "catalog_time", "feed_time", whole_seconds.cast("bigint").alias("delay_seconds"))
+    )
+
+
+FEED_FRESHNESS_SQL = """
+SELECT t.tconst, t.ratedAt AS catalog_time, u.feed_time,
+       CAST(floor((epoch_us(u.feed_time) - epoch_us(t.ratedAt)) / 1e6) AS BIGINT) AS delay_seconds
+FROM rating_times t
+JOIN (SELECT tconst, max(updatedAt) AS feed_time FROM rating_updates
+      WHERE averageRating BETWEEN 1 AND 10 AND numVotes >= 0 GROUP BY tconst) u ON u.tconst = t.tconst
+WHERE t.ratedAt IS NOT NULL AND t.tconst IN (SELECT tconst FROM ratings)
+"""

@@ -1,8 +1,7 @@
 """Stored jobs over the rating feed: accepted updates, merged ratings, history, credits.
 
 Each job writes through the table store and can be rerun: appends skip what is
-already stored, and replacements are computed into a checkpoint first, so a
-table can be rebuilt from its own earlier version.
+already stored, and a replacement is written beside the version that it is built from.
 """
 
 from __future__ import annotations
@@ -24,8 +23,7 @@ def _append_new(store: TableStore, rows: DataFrame, name: str, key: str) -> None
     """Append rows whose ``key`` the stored table does not hold yet."""
     if store.exists(name):
         rows = rows.join(store.load(name).select(key), key, "left_anti")
-    rows = rows.checkpoint()
-    rows.write.mode("append").parquet(store.path(name))
+    store.append(rows.checkpoint(), name)
 
 
 def store_updates(spark: SparkSession, updates: DataFrame, root: str) -> DataFrame:
@@ -46,20 +44,19 @@ def store_updates(spark: SparkSession, updates: DataFrame, root: str) -> DataFra
 
 
 def init_merged_ratings(spark: SparkSession, typed_ratings: DataFrame, root: str) -> None:
-    """Start the merged-ratings table from the catalogue's typed ratings."""
-    TableStore(spark, root).save(feed.base_ratings(typed_ratings), MERGED)
+    """Start the merged-ratings table from the catalogue's typed ratings, unless it exists."""
+    store = TableStore(spark, root)
+    if not store.exists(MERGED):
+        store.save(feed.base_ratings(typed_ratings), MERGED)
 
 
 def merge_feed(spark: SparkSession, updates: DataFrame, root: str) -> DataFrame:
     """Merge the feed into the stored merged-ratings table, replacing it.
 
-    The merge reads the table it replaces, so the result is checkpointed
-    before the table is overwritten. Merging the same updates again changes
-    nothing.
+    Deliveries add up, and merging the same updates again changes nothing.
     """
     store = TableStore(spark, root)
-    merged = feed.merge_ratings(store.load(MERGED), feed.latest_updates(updates)).checkpoint()
-    store.save(merged, MERGED)
+    store.save(feed.merge_ratings(store.load(MERGED), feed.latest_updates(updates)), MERGED)
     return store.load(MERGED)
 
 
@@ -70,22 +67,28 @@ def store_history(spark: SparkSession, updates: DataFrame, root: str) -> DataFra
     return store.load(HISTORY)
 
 
+def outdated_ratings(merged: DataFrame, credits: DataFrame) -> DataFrame:
+    """Merged ratings that the credits don't carry: changed titles and titles without credits."""
+    typed = feed.merged_typed_ratings(merged)
+    carried = credits.select(F.col("title_id").alias("tconst"), "rating", "votes").distinct()
+    same = [typed[c].eqNullSafe(carried[c]) for c in ("tconst", "rating", "votes")]
+    return typed.join(carried, same, "left_anti")
+
+
 def refresh_credits(spark: SparkSession, root: str) -> DataFrame:
     """Bring the stored credits up to date with the stored merged ratings.
 
-    Only titles the feed touched are rebuilt: their old credit rows are
-    dropped and recomputed from the performers, the clean titles and the
-    merged ratings; all other rows are kept as stored. The result equals a
-    full rebuild of credits over the merged ratings, with the same grain.
+    Only titles whose rating or votes differ from what their credits carry are
+    rebuilt, from the performers, the clean titles and the merged ratings; all
+    other rows are kept as stored. The result equals a full rebuild of credits
+    over the merged ratings, with the same grain.
     """
     store = TableStore(spark, root)
-    merged = store.load(MERGED)
-    touched = merged.where(F.col("source") == "feed").select(F.col("tconst").alias("title_id"))
-    kept = store.load("credits").join(touched, "title_id", "left_anti").select(*prepare.CREDIT_COLUMNS)
-    touched_ratings = feed.merged_typed_ratings(merged.where(F.col("source") == "feed"))
-    redone = prepare.credits(store.load("performers"), touched_ratings, store.load("clean_titles"))
-    refreshed = kept.unionByName(redone).checkpoint()
-    store.save(refreshed, "credits")
+    credits = store.load("credits")
+    outdated = outdated_ratings(store.load(MERGED), credits).checkpoint()
+    kept = credits.join(outdated.select(F.col("tconst").alias("title_id")), "title_id", "left_anti")
+    redone = prepare.credits(store.load("performers"), outdated, store.load("clean_titles"))
+    store.save(kept.select(*prepare.CREDIT_COLUMNS).unionByName(redone), "credits")
     return store.load("credits")
 
 

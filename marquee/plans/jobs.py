@@ -3,7 +3,7 @@
 Each step reads only what the step before stored, so steps can run as separate
 processes. ``catalog_refresh`` runs all three and records each finished step
 with a marker table written after the step's tables; started again after a
-stop, it skips finished steps and redoes an interrupted one from its inputs.
+stop, it skips steps finished for the same input and redoes the others.
 Every write replaces its table, so repeating a step changes nothing.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.plans import analyses, prepare
 from marquee.plans import sql_text as q
-from marquee.sources.catalog import CatalogTables
+from marquee.sources.catalog import CATALOG_COLUMNS, CatalogTables
 from marquee.sources.store import TableStore
 
 STAGE_TABLES = ("clean_titles", "ratings", "performers")
@@ -35,13 +35,17 @@ def stored_counts(store: TableStore, names: tuple[str, ...]) -> DataFrame:
     return out
 
 
-def ingest_catalog(spark: SparkSession, raw_root: str, stage_root: str) -> DataFrame:
-    """Clean and type the raw tables and store clean titles, ratings and performers."""
-    raw = CatalogTables(spark, raw_root)
+def ingest_catalog(spark: SparkSession, raw_root: str, stage_root: str, file_format: str = "parquet") -> DataFrame:
+    """Clean and type the raw tables and store clean titles, ratings and performers.
+
+    All three inputs are opened first, so a missing file or column replaces nothing.
+    """
+    raw = CatalogTables(spark, raw_root, file_format)
+    titles, ratings, people = raw.titles, raw.ratings, raw.people
     store = TableStore(spark, stage_root)
-    store.save(prepare.clean_titles(raw.titles), "clean_titles")
-    store.save(prepare.typed_ratings(raw.ratings), "ratings")
-    store.save(prepare.performers(raw.people), "performers")
+    store.save(prepare.clean_titles(titles), "clean_titles")
+    store.save(prepare.typed_ratings(ratings), "ratings")
+    store.save(prepare.performers(people), "performers")
     return stored_counts(store, STAGE_TABLES)
 
 
@@ -137,27 +141,59 @@ def _marker(step: str) -> str:
     return f"_done_{step}"
 
 
-def catalog_refresh(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
+def input_fingerprint(raw: CatalogTables) -> str:
+    """Changes when a file of the three catalogue tables is added, removed or rewritten.
+
+    Reads file names, sizes and times, no columns.
+    """
+    about = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    parts = []
+    for name in CATALOG_COLUMNS:
+        files = raw.files(name).select(F.xxhash64(*about).alias("file")).distinct()
+        parts.append(str(files.agg(F.coalesce(F.bit_xor("file"), F.lit(0))).first()[0]))
+    return " ".join(parts)
+
+
+def _finished(store: TableStore, step: str, source: str) -> bool:
+    """Whether a step has finished for this very input."""
+    return store.exists(_marker(step)) and not store.load(_marker(step)).where(F.col("source") == source).isEmpty()
+
+
+def catalog_refresh(spark: SparkSession, raw_root: str, out_root: str, file_format: str = "parquet") -> DataFrame:
     """The whole batch from raw tables to the report, resumable after a stop.
 
-    Finished steps are skipped; an unfinished one is redone from its inputs,
-    replacing whatever it had partly written. A finished step is trusted as
-    it is, so a run over new input needs a new output folder.
+    A step that finished for the same input is skipped; any other is done, replacing
+    what an earlier run stored. So new input brings a new report.
     """
     store = TableStore(spark, out_root)
+    source = input_fingerprint(CatalogTables(spark, raw_root, file_format))
     steps = (
-        ("ingest", lambda: ingest_catalog(spark, raw_root, out_root)),
+        ("ingest", lambda: ingest_catalog(spark, raw_root, out_root, file_format)),
         ("credits", lambda: build_credits(spark, out_root)),
         ("report", lambda: catalog_report(spark, out_root)),
     )
     for step, run in steps:
-        if store.exists(_marker(step)):
-            continue
-        run()
-        store.save(spark.range(1).select(F.lit(step).alias("step")), _marker(step))
+        if not _finished(store, step, source):
+            run()
+            marker = spark.range(1).select(F.lit(step).alias("step"), F.lit(source).alias("source"))
+            store.save(marker, _marker(step))
     return store.load(REPORT_TABLE)
 
 
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Lines of two reports side by side, with each one's position and value.
+
+    A line is known by its section, title type and label; it has nulls for a report it isn't in.
+    """
+    line = ["section_no", "title_type", "label"]
+    old = before.select(*line, F.col("position").alias("old_position"), F.col("value").alias("old_value"))
+    new = after.select(*line, F.col("position").alias("new_position"), F.col("value").alias("new_value"))
+    both = old.join(new, [old[c].eqNullSafe(new[c]) for c in line], "full_outer")
+    return both.select(
+        *[F.coalesce(old[c], new[c]).alias(c) for c in line], "old_position", "new_position", "old_value", "new_value"
+    )
+
+
 def stage_table_roundtrip(spark: SparkSession, raw_root: str, store_root: str) -> DataFrame:
     """Store the raw tables by name under one folder and read them back.
 

@@ -7,20 +7,19 @@ Landed files arrive as raw lines ``(fileName, lineNo, line)``. A load:
 3. writes accepted lines, typed per kind, rejected lines with a reason, and the
    ledger entries of its files, each under a partition ``load_id=<id>``.
 
-Each partition is written with overwrite, and the ledger last, so a load that
-stops half way is simply redone under the same id; readers see only loads whose
-ledger entries exist. A file landed twice (the same name) is loaded once.
+Each partition is written with overwrite, and the ledger last. Loads are numbered by
+the finished ones before them, so a load that stopped half way is redone under the same
+id and replaces what it left; readers see only loads whose ledger entries are complete.
+A file landed twice (the same name) is loaded once.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.sources.catalog import CATALOG_COLUMNS
+from marquee.sources.files import finished_folders
 from marquee.sources.tsv import file_summary, typed_fields, validate_landed_lines
 
 LEDGER = "loaded_files"
@@ -31,25 +30,21 @@ def _partition_path(root: str, table: str, load_id: str) -> str:
     return f"{root.rstrip('/')}/{table}/load_id={load_id}"
 
 
-def _read_partitioned(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root.rstrip('/')}/{table}")
-    except AnalysisException:
-        return None
+def finished_loads(spark: SparkSession, root: str) -> list[str]:
+    """Partition folders of the loads whose ledger entries are complete."""
+    return finished_folders(spark, f"{root.rstrip('/')}/{LEDGER}/load_id=*")
 
 
-def loaded_files(spark: SparkSession, root: str) -> DataFrame | None:
-    """The ledger: one row per file loaded so far, with its summary and load id."""
-    return _read_partitioned(spark, root, LEDGER)
+def committed(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """Rows of ``table`` from finished loads; None before the first."""
+    folder = f"{root.rstrip('/')}/{table}"
+    loads = [f"{folder}/{load}" for load in finished_loads(spark, root)]
+    return spark.read.option("basePath", folder).parquet(*loads) if loads else None
 
 
-def committed(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """Rows of ``table`` from loads whose ledger entries exist."""
-    data = _read_partitioned(spark, root, table)
-    ledger = loaded_files(spark, root)
-    if data is None or ledger is None:
-        return None
-    return data.join(ledger.select("load_id").distinct(), "load_id", "left_semi")
+def loaded_files(spark: SparkSession, root: str) -> DataFrame | None:
+    """The ledger: one row per file loaded so far, with its summary and load id."""
+    return committed(spark, root, LEDGER)
 
 
 def load_landed_lines(spark: SparkSession, lines: DataFrame, out_root: str, load_id: str | None = None) -> DataFrame:
@@ -58,7 +53,7 @@ def load_landed_lines(spark: SparkSession, lines: DataFrame, out_root: str, load
     Returns the summary rows of the files taken by this load: ``file_name,
     kind, status, accepted_lines, rejected_lines``.
     """
-    load_id = load_id or uuid.uuid4().hex
+    load_id = load_id or f"load-{len(finished_loads(spark, out_root)):012d}"
     classified, files = validate_landed_lines(lines)
     ledger = loaded_files(spark, out_root)
     if ledger is not None:

@@ -7,7 +7,7 @@ never gathers its rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import decade, is_missing, mean_rating, name_key, non_empty_elements, split_list
@@ -303,3 +303,51 @@ JOIN tr ON tr.title_id = p.title_id
 GROUP BY 1, 2
 """,
 )
+
+
+def related_titles(credits: DataFrame, top_n: int = 10) -> DataFrame:
+    """Per title, the ``top_n`` titles whose performers overlap most with its own.
+
+    Similarity is the share of performers in both among those in either. Pairs are formed
+    within each person's few titles, never within a title's cast, and counted before they
+    are shuffled.
+    """
+    links = credits.select("person_id", "title_id").distinct().checkpoint()
+    sizes = links.groupBy("title_id").agg(F.count(F.lit(1)).alias("n"))
+    lists = links.groupBy("person_id").agg(F.collect_list("title_id").alias("titles"))
+    pairs = (
+        lists.select(F.explode("titles").alias("title_id"), "titles")
+        .select("title_id", F.explode("titles").alias("related_id"))
+        .where("title_id <> related_id")
+        .groupBy("title_id", "related_id")
+        .agg(F.count(F.lit(1)).alias("shared_performers"))
+    )
+    either = F.col("n") + F.col("related_n") - F.col("shared_performers")
+    scored = (
+        pairs.join(sizes, "title_id")
+        .join(sizes.withColumnsRenamed({"title_id": "related_id", "n": "related_n"}), "related_id")
+        .withColumn("similarity", F.col("shared_performers") / either)
+    )
+    best_first = Window.partitionBy("title_id").orderBy(F.desc("similarity"), "related_id")
+    ranked = scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top_n)
+    return ranked.select("title_id", "rank", "related_id", "shared_performers", "similarity")
+
+
+RELATED_TITLES_SQL = q.with_(
+    {
+        "credits": prepare.CREDITS_SQL,
+        "links": "SELECT DISTINCT person_id, title_id FROM credits",
+        "sizes": "SELECT title_id, count(*) AS n FROM links GROUP BY title_id",
+        "pairs": """
+SELECT a.title_id, b.title_id AS related_id, count(*) AS shared_performers
+FROM links a JOIN links b ON a.person_id = b.person_id AND a.title_id <> b.title_id
+GROUP BY a.title_id, b.title_id""",
+        "scored": """
+SELECT p.*, p.shared_performers / (s.n + r.n - p.shared_performers) AS similarity
+FROM pairs p JOIN sizes s ON s.title_id = p.title_id JOIN sizes r ON r.title_id = p.related_id""",
+        "ranked": """
+SELECT *, CAST(row_number() OVER (PARTITION BY title_id ORDER BY similarity DESC, related_id) AS INTEGER) AS rank
+FROM scored""",
+    },
+    "SELECT title_id, rank, related_id, shared_performers, similarity FROM ranked WHERE rank <= 10",
+)

@@ -17,6 +17,7 @@ from marquee.operators import graph
 from marquee.plans import analyses, feed, feed_jobs, jobs, landing, learning, people, prepare, quality, titles
 from marquee.session import fresh_folder
 from marquee.sources import tsv
+from marquee.sources.store import TableStore
 from marquee.streaming import feeds
 
 # Preparation
@@ -345,29 +346,38 @@ def ratings_history_scd2(spark: SparkSession, root: str) -> DataFrame:
 # cluster's shared checkpoint folder.
 
 
-def ingest_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def ingest_catalog(spark: SparkSession, root: str, out: str | None = None, file_format: str = "parquet") -> DataFrame:
     """Store clean titles, typed ratings and performers; rows stored per table."""
-    return jobs.ingest_catalog(spark, root, out or fresh_folder(spark, "stage"))
+    return jobs.ingest_catalog(spark, root, out or fresh_folder(spark, "stage"), file_format)
 
 
-def build_credits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def build_credits(spark: SparkSession, root: str, out: str | None = None, file_format: str = "parquet") -> DataFrame:
     """Store credits and title types from stored stage tables; rows stored per table."""
     out = out or fresh_folder(spark, "stage")
-    jobs.ingest_catalog(spark, root, out)
+    jobs.ingest_catalog(spark, root, out, file_format)
     return jobs.build_credits(spark, out)
 
 
-def catalog_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def catalog_report(spark: SparkSession, root: str, out: str | None = None, file_format: str = "parquet") -> DataFrame:
     """The seven analyses over stored stage tables, stored as one report table."""
     out = out or fresh_folder(spark, "stage")
-    jobs.ingest_catalog(spark, root, out)
-    jobs.build_credits(spark, out)
+    build_credits(spark, root, out, file_format)
     return jobs.catalog_report(spark, out)
 
 
-def catalog_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def catalog_refresh(spark: SparkSession, root: str, out: str | None = None, file_format: str = "parquet") -> DataFrame:
     """The whole batch from raw tables to the stored report, resumable."""
-    return jobs.catalog_refresh(spark, root, out or fresh_folder(spark, "refresh"))
+    return jobs.catalog_refresh(spark, root, out or fresh_folder(spark, "refresh"), file_format)
+
+
+def report_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What the rating feed changes in the report, line by line."""
+    cat = Catalog(spark, root)
+    merged = feed.merged_typed_ratings(feed.ratings_upsert(cat.typed_ratings, cat.raw.rating_updates))
+    credits_after = prepare.credits(cat.performers, merged, cat.clean_titles)
+    return jobs.report_changes(
+        jobs.report_rows(cat.clean_titles, cat.credits), jobs.report_rows(cat.clean_titles, credits_after)
+    )
 
 
 def stage_table_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -396,16 +406,25 @@ def stored_ratings_history(spark: SparkSession, root: str, out: str | None = Non
 
 
 def credits_incremental_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Build and store credits, merge the feed, then refresh only the touched titles."""
+    """Merge the feed and rebuild the stored credits of titles that it changed.
+
+    The first run over an output folder builds the credits; later ones start from them.
+    """
     cat = Catalog(spark, root)
     out = out or fresh_folder(spark, "stage")
-    jobs.ingest_catalog(spark, root, out)
-    jobs.build_credits(spark, out)
+    if not TableStore(spark, out).exists("credits"):
+        build_credits(spark, root, out)
     feed_jobs.init_merged_ratings(spark, cat.typed_ratings, out)
     feed_jobs.merge_feed(spark, cat.raw.rating_updates, out)
     return feed_jobs.refresh_credits(spark, out)
 
 
+def feed_freshness_by_title(spark: SparkSession, root: str) -> DataFrame:
+    """How far the feed is ahead of each title's catalogue rating."""
+    raw = Catalog(spark, root).raw
+    return feed.feed_freshness(raw.ratings, raw.read("rating_times"), raw.rating_updates)
+
+
 # Landed files
 
 
@@ -447,16 +466,9 @@ def landing_stream_ingest(spark: SparkSession, root: str, out: str | None = None
 # The performer-title network
 
 
-def _most_credited_person(credits: DataFrame) -> str | None:
-    """The person with the most credit rows, ties to the lowest id."""
-    row = (
-        credits.groupBy("person_id")
-        .count()
-        .orderBy(F.col("count").desc(), F.col("person_id").asc())
-        .select("person_id")
-        .first()
-    )
-    return row[0] if row else None
+def related_titles(spark: SparkSession, root: str, top_n: int = 10) -> DataFrame:
+    """Titles most related to each title by shared performers."""
+    return people.related_titles(Catalog(spark, root).credits, top_n)
 
 
 def performer_components(spark: SparkSession, root: str) -> DataFrame:
@@ -466,12 +478,12 @@ def performer_components(spark: SparkSession, root: str) -> DataFrame:
 
 def separation_degrees(spark: SparkSession, root: str, seed: str | None = None) -> DataFrame:
     """Degrees of separation from ``seed`` (default: the most-credited person)."""
-    credits_df = Catalog(spark, root).credits
-    seed = seed or _most_credited_person(credits_df)
-    edges = graph.person_title_edges(credits_df)
+    links = Catalog(spark, root).credits.groupBy("person_id", "title_id").count().checkpoint()
     if seed is None:
-        return spark.createDataFrame([], "person_id string, degree int")
-    return graph.bfs_degrees(edges, seed)
+        persons = links.groupBy("person_id").agg(F.sum("count").alias("credits"))
+        first = persons.orderBy(F.desc("credits"), "person_id").first()
+        seed = first["person_id"] if first else None
+    return graph.bfs_degrees(links.select("person_id", "title_id"), seed)
 
 
 def performer_title_pagerank(spark: SparkSession, root: str) -> DataFrame:

@@ -89,13 +89,23 @@ class CatalogTables:
         self.root = root
         self.file_format = file_format
 
+    def _is_tsv(self, name: str) -> bool:
+        return self.file_format == "tsv" and name in CATALOG_COLUMNS
+
+    def _tsv_path(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}.tsv"
+
     def read(self, name: str) -> DataFrame:
-        if self.file_format == "tsv" and name in CATALOG_COLUMNS:
+        if self._is_tsv(name):
             from marquee.sources.tsv import read_tsv
 
-            return read_tsv(self.spark, f"{self.root.rstrip('/')}/{name}.tsv", CATALOG_COLUMNS[name])
+            return read_tsv(self.spark, self._tsv_path(name), CATALOG_COLUMNS[name])
         return read_table(self.spark, self.root, name)
 
+    def files(self, name: str) -> DataFrame:
+        """The table's files as Spark finds them, for their ``_metadata``."""
+        return self.spark.read.text(self._tsv_path(name)) if self._is_tsv(name) else self.read(name)
+
     @property
     def titles(self) -> DataFrame:
         return self.read("titles")

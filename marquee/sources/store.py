@@ -1,16 +1,20 @@
 """Named tables under a root folder: store by name, replacing, and read back.
 
 Every stage of the catalogue batch hands its results to the next through this
-store, so the steps can run as separate processes and be restarted. Tables are
-unpartitioned Parquet at ``<root>/<name>.parquet``.
+store, so the steps can run as separate processes and be restarted. The table
+``<name>`` is the newest finished version in the folder ``<root>/<name>.parquet``.
+A replacement is written beside the version it replaces, so a stop loses nothing
+and a table can be rebuilt from itself. Old versions stay until someone removes them.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.sources.catalog import table_path
+from marquee.sources.files import finished_folders, matching_names
+
+VERSION = "version-"
 
 
 class TableNotFoundError(FileNotFoundError):
@@ -25,56 +29,40 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
+        """The folder of all versions of a table."""
         return table_path(self.root, name)
 
-    def save(self, df: DataFrame, name: str) -> str:
-        """Write ``df`` as the table ``name``, replacing any earlier one.
+    def current(self, name: str) -> str | None:
+        """The folder of the newest finished version, if there is one."""
+        done = finished_folders(self.spark, f"{self.path(name)}/{VERSION}*")
+        return f"{self.path(name)}/{done[-1]}" if done else None
 
-        The write commits through Spark's output committer, so a stopped write
-        leaves no ``_SUCCESS`` marker and the next save replaces it whole.
-        """
-        path = self.path(name)
-        self._check_replaceable(name)
-        df.write.mode("overwrite").parquet(path)
+    def save(self, df: DataFrame, name: str) -> str:
+        """Write ``df`` as the table ``name``; readers see it once it is complete."""
+        there = matching_names(self.spark, f"{self.path(name)}/*")
+        if foreign := [n for n in there if not n.startswith(VERSION)]:
+            raise ValueError(f"{self.path(name)} holds {foreign[0]} and is not a stored table")
+        number = 1 + int(there[-1].removeprefix(VERSION)) if there else 1
+        path = f"{self.path(name)}/{VERSION}{number:08d}"
+        df.write.parquet(path)
         return path
 
-    def _check_replaceable(self, name: str) -> None:
-        """Refuse to replace a folder that is not a Parquet table.
+    def append(self, df: DataFrame, name: str) -> None:
+        """Add rows to the table ``name``, starting it if there is none.
 
-        Replacing a table deletes its folder first, so a name that points at
-        some other folder under the root is an error instead of being wiped.
+        A stop can leave some of the rows, so callers leave out what the table already holds.
         """
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-        except AnalysisException as exc:
-            if _is_missing_path(exc):
-                return
-            raise ValueError(f"{self.path(name)} exists but is not a stored table") from exc
-        except Exception as exc:
-            # Files that are not Parquet fail when their footers are read.
-            raise ValueError(f"{self.path(name)} exists but is not a stored table") from exc
+        if current := self.current(name):
+            df.write.mode("append").parquet(current)
+        else:
+            self.save(df, name)
 
     def load(self, name: str) -> DataFrame:
         """Read the table ``name``; :class:`TableNotFoundError` if it was never stored."""
-        path = self.path(name)
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException as exc:
-            if _is_missing_path(exc):
-                raise TableNotFoundError(f"no table named {name!r} under {self.root}") from exc
-            raise
+        current = self.current(name)
+        if current is None:
+            raise TableNotFoundError(f"no table named {name!r} under {self.root}")
+        return self.spark.read.parquet(current)
 
     def exists(self, name: str) -> bool:
-        try:
-            self.load(name)
-        except TableNotFoundError:
-            return False
-        return True
-
-
-def _is_missing_path(exc: AnalysisException) -> bool:
-    condition = exc.getCondition() if hasattr(exc, "getCondition") else None
-    if condition in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-        return True
-    text = str(exc)
-    return "PATH_NOT_FOUND" in text or "Path does not exist" in text
+        return self.current(name) is not None

@@ -13,6 +13,10 @@ dropped, empty fields as null and ``\\N`` kept as text.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +30,9 @@ def read_tsv(spark: SparkSession, path: str, columns: tuple[str, ...] | list[str
     """Read tab-separated files with a header line into all-string columns.
 
     Columns are found by their names in the header, in any order; a missing one is an error.
+    Each file of a folder has its own header. Files with equal headers are read together.
     """
-    rows = (
+    reader = (
         spark.read.option("sep", "\t")
         .option("header", True)
         .option("quote", "")
@@ -35,22 +40,28 @@ def read_tsv(spark: SparkSession, path: str, columns: tuple[str, ...] | list[str
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
     )
-    names = {name.lstrip(BYTE_ORDER_MARK): name for name in rows.columns}
-    if missing := [c for c in columns if c not in names]:
-        raise ValueError(f"{path} has no column {', '.join(missing)}")
-    return rows.select(*[F.col(f"`{names[c]}`").alias(c) for c in columns])
-
-
-def write_tsv(df: DataFrame, path: str) -> None:
-    """Write a table as tab-separated files with a header, nulls as ``\\N``."""
+    files_with = defaultdict(list)
+    for file in sorted(unquote(f) for f in spark.read.text(path).inputFiles()):
+        files_with[tuple(reader.csv(file).columns)].append(file)
+    parts = []
+    for header, files in files_with.items():
+        names = {name.lstrip(BYTE_ORDER_MARK): name for name in header}
+        if missing := [c for c in columns if c not in names]:
+            raise ValueError(f"{files[0]} has no column {', '.join(missing)}")
+        parts.append(reader.csv(files).select(*[F.col(f"`{names[c]}`").alias(c) for c in columns]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def write_tsv(df: DataFrame, path: str, null: str = "\\N") -> None:
+    """Write a table as tab-separated files with a header, nulls as ``\\N`` or another mark."""
     (
         df.write.mode("overwrite")
         .option("sep", "\t")
         .option("header", True)
         .option("quote", "")
-        .option("nullValue", "\\N")
+        .option("nullValue", null)
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.plans.feed import is_valid
 from marquee.plans.landing import ledger_summary, load_landed_lines
 from marquee.sources.catalog import RATING_UPDATE_SCHEMA, TSV_LINE_SCHEMA
+from marquee.sources.files import file_system, finished_folders
 
 CHANGES = "changes"
 SNAPSHOTS = "snapshots"
@@ -42,26 +43,20 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, schema, max_f
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     table = f"{folder.rstrip('/')}/{name}.parquet"
-    files, path = _file_system(spark, table)
+    files, path = file_system(spark, table)
     if files.getFileStatus(path).isDirectory():
         return reader.parquet(table)
     # a stream reads folders, so a single file is picked out of its own by its exact name
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def _file_system(spark: SparkSession, path: str):
-    """Hadoop's file system for a path, and the path as its own type."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
-
-
 def _newest_snapshot(spark: SparkSession, out_root: str, before: int | None = None) -> int | None:
     """The last batch folded into a finished snapshot, among those older than ``before``.
 
     A write that stopped halfway has no success marker and doesn't count.
     """
-    files, pattern = _file_system(spark, f"{out_root.rstrip('/')}/{SNAPSHOTS}/upto=*/_SUCCESS")
-    done = [int(f.getPath().getParent().getName().removeprefix("upto=")) for f in files.globStatus(pattern) or []]
+    folders = finished_folders(spark, f"{out_root.rstrip('/')}/{SNAPSHOTS}/upto=*")
+    done = [int(name.removeprefix("upto=")) for name in folders]
     return max((upto for upto in done if before is None or upto < before), default=None)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 
 from marquee import runs
 from marquee.plans import feed, feed_jobs, jobs, landing
+from marquee.sources.catalog import CATALOG_COLUMNS, CatalogTables
 from marquee.sources.store import TableNotFoundError, TableStore
+from marquee.sources.tsv import write_tsv
 from marquee.streaming import feeds
 
 
@@ -50,13 +53,19 @@ def test_refresh_resumes_after_stop(spark, root, con, tmp_dir):
     # Stop after the first step: only the stage tables exist.
     jobs.ingest_catalog(spark, root, tmp_dir)
     store = TableStore(spark, tmp_dir)
-    store.save(spark.range(1).select(F.lit("ingest").alias("step")), "_done_ingest")
+    source = jobs.input_fingerprint(CatalogTables(spark, root))
+    store.save(spark.range(1).select(F.lit("ingest").alias("step"), F.lit(source).alias("source")), "_done_ingest")
     # A half-written credits table from an interrupted second step.
     store.save(spark.range(3).select(F.col("id").cast("string").alias("person_id")), "credits")
     resumed = jobs.catalog_refresh(spark, root, tmp_dir)
     assert_same_rows(resumed, con, jobs.CATALOG_REPORT_SQL)
     # Running again skips every step and returns the same report.
+    credits = store.current("credits")
     assert_same_rows(jobs.catalog_refresh(spark, root, tmp_dir), con, jobs.CATALOG_REPORT_SQL)
+    assert store.current("credits") == credits
+    # New input brings a new report.
+    other = scale_dir("sf0.001")
+    assert_same_rows(jobs.catalog_refresh(spark, other, tmp_dir), duck(other), jobs.CATALOG_REPORT_SQL)
 
 
 def test_stage_table_roundtrip_and_missing_name(spark, root, con, tmp_dir):
@@ -276,3 +285,78 @@ def test_stream_ignores_neighbours_and_half_written_snapshots(spark, root, con,
     feeds.run_to_end(feeds.start_latest_ratings(stream, out, snapshot_every=2))
     assert os.path.exists(os.path.join(snapshot, "_SUCCESS"))
     assert_same_rows(feeds.current_ratings(spark, out), con, feed.LATEST_UPDATES_SQL)
+
+
+def test_a_stopped_replacement_keeps_the_old_table(spark, tmp_dir):
+    store = TableStore(spark, tmp_dir)
+    store.save(spark.range(5), "numbers")
+    # what a stop in the middle of a write leaves: part files without a success marker
+    half = store.save(spark.range(3), "numbers")
+    os.remove(os.path.join(half, "_SUCCESS"))
+    assert store.load("numbers").count() == 5
+    store.save(store.load("numbers").where("id > 0"), "numbers")  # built from the table itself
+    assert store.load("numbers").count() == 4
+
+
+def test_feed_deliveries_add_up(spark, root, con, tmp_dir):
+    half = [os.path.join(tmp_dir, name) for name in ("first", "second")]
+    updates = pq.read_table(os.path.join(root, "rating_updates.parquet"))
+    odd = pc.equal(pc.bit_wise_and(updates.column("updateId"), 1), 1)
+    for folder, rows in zip(half, (updates.filter(odd), updates.filter(pc.invert(odd)))):
+        os.makedirs(folder)
+        for name in ("titles", "ratings", "people"):
+            shutil.copy(os.path.join(root, f"{name}.parquet"), folder)
+        pq.write_table(rows, os.path.join(folder, "rating_updates.parquet"))
+    out = os.path.join(tmp_dir, "out")
+    runs.stored_ratings_upsert(spark, half[0], out)
+    assert_same_rows(runs.stored_ratings_upsert(spark, half[1], out), con, feed.RATINGS_UPSERT_SQL)
+    # credits built before either delivery catch up in two steps
+    runs.credits_incremental_refresh(spark, half[0], os.path.join(tmp_dir, "credits"))
+    both = runs.credits_incremental_refresh(spark, half[1], os.path.join(tmp_dir, "credits"))
+    assert_same_rows(both, con, feed_jobs.CREDITS_INCREMENTAL_REFRESH_SQL)
+
+
+def test_refresh_rebuilds_only_changed_titles(spark):
+    # made-up ratings: tt1 is unchanged, tt2 has new votes, tt3 has no credits yet
+    merged = spark.createDataFrame(
+        [("tt1", 7.5, 10), ("tt2", 6.0, 21), ("tt3", 5.0, 1)], "tconst string, average_rating double, num_votes long"
+    )
+    credits = spark.createDataFrame([("tt1", 7.5, 10), ("tt1", 7.5, 10), ("tt2", 6.0, 20)], "title_id string, r double, votes long")
+    credits = credits.select("title_id", F.col("r").cast("decimal(3,1)").alias("rating"), "votes")
+    assert {r.tconst for r in feed_jobs.outdated_ratings(merged, credits).collect()} == {"tt2", "tt3"}
+
+
+def test_redone_landing_load_leaves_one_copy(spark, tmp_dir):
+    # made-up landed file
+    lines = [("in/ratings.tsv", 1, "tconst\taverageRating\tnumVotes"), ("in/ratings.tsv", 2, "tt1\t7.0\t12")]
+    lines = spark.createDataFrame(lines, "fileName string, lineNo long, line string")
+    landing.load_landed_lines(spark, lines, tmp_dir)
+    (load,) = landing.finished_loads(spark, tmp_dir)
+    os.remove(os.path.join(tmp_dir, landing.LEDGER, load, "_SUCCESS"))  # as if stopped before the end
+    assert landing.committed(spark, tmp_dir, "ratings") is None
+    landing.load_landed_lines(spark, lines, tmp_dir)
+    assert spark.read.parquet(os.path.join(tmp_dir, "ratings")).count() == 1
+    assert landing.committed(spark, tmp_dir, "ratings").count() == 1
+
+
+def test_batch_from_tab_separated_files(spark, odd, tmp_dir):
+    raw, files, out = CatalogTables(spark, odd), os.path.join(tmp_dir, "files"), os.path.join(tmp_dir, "out")
+    for name, columns in CATALOG_COLUMNS.items():
+        rows = raw.read(name).where(~F.concat_ws("", *columns).rlike("[\t\n\r]")).select(*columns)
+        rows.write.parquet(os.path.join(tmp_dir, "same", f"{name}.parquet"))
+        # two files a table, the second with its columns in reverse and one to spare
+        first = F.crc32(columns[0]) % 2 == 0
+        write_tsv(rows.where(first).coalesce(1), os.path.join(files, f"{name}.tsv"), null="")
+        turned = rows.where(~first).select(F.lit("x").alias("spare"), *reversed(columns))
+        write_tsv(turned.coalesce(1), os.path.join(tmp_dir, "turned", name), null="")
+        (part,) = [f for f in os.listdir(os.path.join(tmp_dir, "turned", name)) if f.startswith("part-")]
+        os.link(os.path.join(tmp_dir, "turned", name, part), os.path.join(files, f"{name}.tsv", "part-turned.csv"))
+    want = spark_rows(runs.catalog_report(spark, os.path.join(tmp_dir, "same"), os.path.join(tmp_dir, "plain")))
+    got = runs.catalog_refresh(spark, files, out, file_format="tsv")
+    assert sorted(spark_rows(got), key=repr) == sorted(want, key=repr)
+    # a missing column is named, and replaces nothing
+    with open(os.path.join(files, "people.tsv", "part-bad.csv"), "w") as f:
+        f.write("nconst\tprimaryName\nnm1\tSomeone\n")
+    with pytest.raises(ValueError, match="birthYear"):
+        runs.catalog_refresh(spark, files, out, file_format="tsv")
+    assert sorted(spark_rows(TableStore(spark, out).load("report")), key=repr) == sorted(want, key=repr)
