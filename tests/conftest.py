@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-CATALOG_TABLES = ("titles", "ratings", "people", "rating_updates", "tsv_lines")
+CATALOG_TABLES = ("titles", "ratings", "people", "rating_times", "rating_updates", "tsv_lines")
 
 
 def data_root() -> str:

@@ -21,6 +21,7 @@ CASES = [
     ("heavy_hitter_titles", runs.heavy_hitter_titles, feed.HEAVY_HITTER_TITLES_SQL),
     ("ratings_history_scd2", runs.ratings_history_scd2, feed.RATINGS_HISTORY_SCD2_SQL),
     ("title_rating_trajectory", runs.title_rating_trajectory, feed.TITLE_RATING_TRAJECTORY_SQL),
+    ("feed_freshness_by_title", runs.feed_freshness_by_title, feed.FEED_FRESHNESS_SQL),
 ]
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from marquee.operators.skew import salted_join
 from marquee.plans import prepare
 from marquee.sources.catalog import PEOPLE_COLUMNS, RATING_COLUMNS, TITLE_COLUMNS
 
@@ -80,9 +81,17 @@ def test_hot_title_join_is_split(spark):
                 spark.conf.set(k, v)
 
 
-def test_salted_left_and_anti_joins_match_plain(spark):
-    from marquee.operators.skew import salted_join
+def test_hot_keys_are_counted_once_and_not_cached(spark, tmp_dir):
+    spark.range(5000).select((F.col("id") % 7).alias("k"), "id").write.parquet(f"{tmp_dir}/big")
+    big = spark.read.parquet(f"{tmp_dir}/big")
+    joined = salted_join(big, spark.range(7).select(F.col("id").alias("k")), ["k"], hot_rows=100)
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert len(joined.collect()) == 5000
+    assert "ReusedExchange" in joined._jdf.queryExecution().executedPlan().toString()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+
 
+def test_salted_left_and_anti_joins_match_plain(spark):
     big = spark.range(5000).select((F.col("id") % 7 == 0).cast("int").alias("k"), F.col("id").alias("v"))
     small = spark.createDataFrame([(1, "one"), (2, "two")], "k int, name string")
     for how in ("inner", "left", "left_semi", "left_anti"):

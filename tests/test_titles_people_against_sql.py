@@ -37,6 +37,7 @@ CASES = [
     ("genre_title_counts_by_type", runs.genre_title_counts_by_type, titles.GENRE_TITLE_COUNTS_BY_TYPE_SQL),
     ("performer_rating_by_decade", runs.performer_rating_by_decade, people.PERFORMER_RATING_BY_DECADE_SQL),
     ("costar_pair_ratings", runs.costar_pair_ratings, people.COSTAR_PAIR_RATINGS_SQL),
+    ("related_titles", runs.related_titles, people.RELATED_TITLES_SQL),
 ]
 
 
