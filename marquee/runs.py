@@ -507,8 +507,9 @@ def high_rating_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def title_clusters(spark: SparkSession, root: str) -> DataFrame:
-    """Clusters of similar clean titles."""
-    return learning.title_clusters(Catalog(spark, root).clean_titles)
+    """Clusters of similar clean titles, with each title's rating to compare clusters by."""
+    cat = Catalog(spark, root)
+    return learning.title_clusters(cat.clean_titles).join(cat.typed_ratings.select("tconst", "rating"), "tconst", "left")
 
 
 def similar_title_names(spark: SparkSession, root: str) -> DataFrame:

@@ -165,11 +165,11 @@ def start_hourly_counts(
 ) -> StreamingQuery:
     """Distinct valid updates and the top vote count per UTC event hour and title.
 
-    State per (hour, title) keeps the set of update ids seen, so redeliveries
-    count once; its size is bounded by one hour of one title's updates. With no
+    Redeliveries are dropped first, by ids spread over all tasks, so the state of
+    an hour and title is two numbers even for a title with much of the feed. With no
     ``late_limit`` every update counts however late it arrives, and the state
-    keeps every hour. With a limit such as ``"3 days"``, an event-time
-    watermark lets Spark drop the state of hours older than the limit, and
+    keeps every id and hour. With a limit such as ``"3 days"``, an event-time
+    watermark lets Spark drop the state of ids and hours older than the limit, and
     updates arriving later than that are not counted. Every ``snapshot_every``
     batches the counts are folded into a snapshot.
     """
@@ -178,14 +178,10 @@ def start_hourly_counts(
     if late_limit:
         valid = valid.withWatermark("updatedAt", late_limit)
     counts = (
-        valid.groupBy(F.window("updatedAt", "1 hour").alias("w"), "tconst")
-        .agg(F.collect_set("updateId").alias("ids"), F.max("numVotes").alias("max_votes"))
-        .select(
-            F.col("w.start").alias("window_start"),
-            "tconst",
-            F.size("ids").cast("bigint").alias("update_count"),
-            "max_votes",
-        )
+        valid.dropDuplicates(["updateId", "updatedAt"])
+        .groupBy(F.window("updatedAt", "1 hour").alias("w"), "tconst")
+        .agg(F.count(F.lit(1)).alias("update_count"), F.max("numVotes").alias("max_votes"))
+        .select(F.col("w.start").alias("window_start"), "tconst", "update_count", "max_votes")
     )
 
     def write_changes(batch: DataFrame, epoch: int) -> None:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from marquee import runs
 from marquee.catalog import Catalog
 from marquee.plans import learning, titles
+from marquee.sources.catalog import TITLE_COLUMNS
+from marquee.sources.tsv import scan_title_lines_inferred
 
 
 # Characters with the Unicode White_Space property.
@@ -166,6 +168,11 @@ def test_inferred_scan_types(spark):
     types = dict(df.dtypes)
     assert types["tconst"] == "string"
     assert df.count() == runs.tsv_scan(spark, scale_dir("sf0.01")).count()
+    # made-up clean lines: years and flags are numbers, but a column with a missing marker stays text
+    texts = ["\t".join(TITLE_COLUMNS), "tt1\tmovie\tKite\tKite\t0\t1999\t\\N\t90\tDrama", "tt2\tshort\tEel\tEel\t1\t2004\t2005\t\tComedy"]
+    rows = [("in/titles.tsv", i + 1, text) for i, text in enumerate(texts)]
+    types = dict(scan_title_lines_inferred(spark.createDataFrame(rows, "fileName string, lineNo long, line string")).dtypes)
+    assert [types[c] for c in ("isAdult", "startYear", "endYear", "runtimeMinutes")] == ["int", "int", "string", "int"]
 
 
 def _auc(labels, scores):
