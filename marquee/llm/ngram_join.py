@@ -12,20 +12,22 @@ first ones of any common order (a prefix). The join works on prefixes in two ste
    are keys. The prefix is longer by the number of classes that combinations come from, so
    that two linked documents without a common rare shingle share two of one class.
 
-Candidates are verified on their whole texts. Within an index key all documents are first
-compared with a few of them; only documents still apart after that are compared in pairs. So
-a group of thousands of near copies costs comparisons in proportion to its size.
+Within an index key all documents first meet a few of them; only documents still apart after
+that meet each other. Before two whole texts are compared, the parities of their sets are:
+each shingle flips one of 1,024 bits, so sets that differ in d shingles differ in at most d bits,
+and similar ones differ in at most a seventh of their shingles. This leaves out no similar pair.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -37,8 +39,10 @@ from marquee.session import free_shuffle_files, stored
 SIMILAR = 75
 #: Documents that a frequent shingle has at least.
 FREQUENT = 32
-#: Rounds in which the documents of a key meet a few of them, and how many a round.
-ROUNDS, MET_IN_ROUND = 2, 4
+#: Documents of a key that all others of the key meet first.
+MET_FIRST = 4
+#: Words of 64 bits in a set's parities.
+PARITY_WORDS = 16
 #: Shingles with at least this share of all are known before the count, so that none is a task of its own.
 HOT_SHARE = 1e-5
 PAIR_MIX = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -92,24 +96,42 @@ def index_keys(shared: np.ndarray, found_in: np.ndarray, n: int) -> np.ndarray:
     return np.unique(np.concatenate(keys))
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of the bits that shingles fall on, whether an odd number does."""
+    bits = np.bincount((shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
+def can_be_similar(a: str, b: str) -> Column:
+    """False only for sets whose sizes or parities show that they aren't similar.
+
+    The columns n_<a>, parity_<a>, n_<b> and parity_<b> describe them; a null parity says nothing.
+    """
+    n_a, n_b = F.col(f"n_{a}"), F.col(f"n_{b}")
+    words = [F.bit_count(F.col(f"parity_{a}")[i].bitwiseXOR(F.col(f"parity_{b}")[i])) for i in range(PARITY_WORDS)]
+    differ = functools.reduce(Column.__add__, words)
+    sizes_fit = 100 * F.least(n_a, n_b) >= SIMILAR * F.greatest(n_a, n_b)
+    return sizes_fit & F.coalesce((100 + SIMILAR) * differ <= (100 - SIMILAR) * (n_a + n_b), F.lit(True))
+
+
 def digest(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
 def _sets_and_hot(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A row per document with the size and digest of its set; rows for shingles common in a batch."""
+    """A row per document with the size, digest and parities of its set; rows for shingles common in a batch."""
     for batch in batches:
         sets = {}
         rows = []
         for doc, text in zip(batch["doc_id"], batch["text"]):
             shingles = shingle_set(text)
             key = digest(shingles)
-            rows.append((doc, len(shingles), key))
+            rows.append((doc, len(shingles), key, parities(shingles)))
             sets[key] = hash_prefix(shingles)
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest"]).assign(hot=None)
+        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "parity"]).assign(hot=None)
         shingles, counts = np.unique(np.concatenate(list(sets.values())), return_counts=True)
         hot = shingles[counts >= max(8, HOT_SHARE * counts.sum())].view(np.int64)
-        yield pd.DataFrame({"doc_id": None, "n_shingles": None, "digest": None, "hot": hot})
+        yield pd.DataFrame({"doc_id": None, "n_shingles": None, "digest": None, "parity": None, "hot": hot})
 
 
 def _shared_shingles(docs: DataFrame, hot: np.ndarray, whole: bool) -> DataFrame:
@@ -148,12 +170,12 @@ def _shared_shingles(docs: DataFrame, hot: np.ndarray, whole: bool) -> DataFrame
 
 
 def _with_possible_partner(docs: DataFrame, sizes: DataFrame, hot: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, text of documents that share enough prefix shingles with others."""
+    """The rows of ``sizes`` that share enough prefix shingles with others, with their texts."""
     shared = _shared_shingles(docs, hot, whole=False).groupBy("doc_id").count().join(sizes, "doc_id")
     least = 1 + F.floor(F.ceil(F.col("n_shingles") * SIMILAR / 100) / 5)  # sure_overlap of the smallest partner
-    possible = stored(shared.where(F.col("count") >= least).select("doc_id", "n_shingles"), "possible-partners")
+    possible = stored(shared.where(F.col("count") >= least).drop("count"), "possible-partners")
     free_shuffle_files(docs.sparkSession)
-    return stored(docs.join(possible, "doc_id").select("doc_id", "n_shingles", "text"), "candidate-texts")
+    return stored(docs.join(possible, "doc_id"), "candidate-texts")
 
 
 def _index(shared: DataFrame) -> DataFrame:
@@ -190,22 +212,46 @@ def texts_similar(left: pd.Series, right: pd.Series) -> pd.Series:
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole texts are similar."""
-    sizes = texts.select("doc_id", "n_shingles")
-    for side in ("a", "b"):
-        pairs = pairs.join(sizes.withColumnsRenamed({"doc_id": side, "n_shingles": f"n_{side}"}), side)
-    fits = 100 * F.least("n_a", "n_b") >= SIMILAR * F.greatest("n_a", "n_b")
-    pairs = stored(pairs.where(fits).select("a", "b").distinct(), "candidates")
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
     return stored(pairs.where(texts_similar("text_a", "text_b")).select("a", "b"), "similar-pairs")
 
 
-def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
-    """key, doc_id, component where a key's documents are not all in one component."""
-    placed = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = stored(placed.select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed-keys")
-    mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    return stored(placed.join(mixed.select("key"), "key", "left_semi"), "mixed-keys")
+def _sides(rows: DataFrame) -> list[DataFrame]:
+    """The same rows with their columns named for the first and the second of a pair."""
+    names = {"component": "in", "n_shingles": "n", "parity": "parity"}
+    return [
+        rows.withColumnsRenamed({"doc_id": side} | {old: f"{new}_{side}" for old, new in names.items()})
+        for side in ("a", "b")
+    ]
+
+
+def _first_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of each document with a few others of its keys."""
+    drawn = F.struct(F.xxhash64("doc_id", F.pmod("key", F.lit(MET_FIRST))).alias("order"), F.col("doc_id").alias("b"))
+    met = members.groupBy("key").agg(F.min(drawn)["b"].alias("b"))
+    pairs = members.withColumnRenamed("doc_id", "a").join(met, "key").where("a <> b").select("a", "b").distinct()
+    first, second = _sides(sets)
+    return stored(pairs.join(first, "a").join(second, "b").where(can_be_similar("a", "b")).select("a", "b"), "candidates")
+
+
+def _pairs_apart(members: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+    """All pairs that share a key, can be similar and are in different components.
+
+    Most documents of a common key are in its largest component. They aren't compared with
+    each other: the first of a pair is always in a smaller one.
+    """
+    sizes = components.groupBy("component").count()
+    size = F.struct(F.coalesce("count", F.lit(1)).alias("size"), F.coalesce("component", "doc_id").alias("component"))
+    places = components.join(sizes, "component").withColumnRenamed("node", "doc_id")
+    placed = members.join(places, "doc_id", "left").select("key", "doc_id", size.alias("component"))
+    placed = stored(placed, "placed-keys")
+    largest = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("largest"))
+    placed = placed.join(largest.where("least < largest").drop("least"), "key").join(sets, "doc_id")
+    first, second = _sides(placed)
+    fits = (F.col("in_a") < F.col("in_b")) & can_be_similar("a", "b")
+    pairs = first.where("in_a < largest").join(second, (first["key"] == second["key"]) & fits)
+    return stored(pairs.select("a", "b").distinct(), "candidates")
 
 
 def _index_of(texts: DataFrame, hot: np.ndarray) -> DataFrame:
@@ -225,38 +271,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     doc_id count as one document and give one row each. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    schema = "doc_id long, n_shingles long, digest binary, hot long"
+    schema = "doc_id long, n_shingles long, digest binary, parity array<long>, hot long"
     found = stored(docs.mapInPandas(_sets_and_hot, schema), "shingle-sets")
-    sizes = found.where("hot is null").select("doc_id", "n_shingles", "digest")
     # a batch names at most 1 / HOT_SHARE shingles; those that few batches name are no danger
     hot = found.where("hot is not null").groupBy("hot").count().orderBy(F.desc("count"), "hot").limit(int(1 / HOT_SHARE))
     hot = np.sort(np.array([r["hot"] for r in hot.select("hot").collect()], np.int64))
 
-    sets = sizes.where("n_shingles > 0")
+    # copies are linked to the first document with their set, which stands for them from here on
+    sets = found.where("n_shingles > 0").select("doc_id", "n_shingles", "digest", "parity")
     first = sets.groupBy("digest").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
-    copies = stored(sets.join(first, "digest").select(F.col("doc_id").alias("a"), "b").where("a <> b"), "copies")
+    placed = sets.join(first.select("digest", "b"), "digest", "left")
+    links = stored(placed.select(F.col("doc_id").alias("a"), "b").where("a <> b"), "copies")
+    one_text = F.min("digest") == F.max("digest")
+    sets = placed.groupBy("doc_id").agg(
+        F.max("n_shingles").alias("n_shingles"),
+        F.when(one_text, F.first("parity")).alias("parity"),
+        F.max(F.coalesce("b", "doc_id")).alias("stands_for"),
+    )
+    sets = sets.where("stands_for = doc_id").drop("stands_for")
 
-    sizes = sizes.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-    texts = _with_possible_partner(docs, sizes, hot)
+    texts = _with_possible_partner(docs, sets, hot)
     free_shuffle_files(docs.sparkSession)
     members = _index_of(texts, hot)
     free_shuffle_files(docs.sparkSession)
+    sets = texts.select("doc_id", "n_shingles", "parity").dropDuplicates(["doc_id"])
 
-    links = copies
-    components = stored(smallest_reachable(links), "components")
-    for turn in range(ROUNDS):
-        apart = _apart(members, components)
-        drawn = F.struct(F.xxhash64("doc_id", F.pmod("key", F.lit(MET_IN_ROUND)), F.lit(turn)), "doc_id", "component")
-        met = apart.groupBy("key").agg(F.min(drawn).alias("m")).select("key", "m.doc_id", "m.component")
-        met = met.withColumnsRenamed({"doc_id": "b", "component": "in_b"})
-        pairs = apart.join(met, "key").where("component <> in_b").select(F.col("doc_id").alias("a"), "b").distinct()
-        links = links.unionByName(_verified(pairs, texts))
-        components = stored(smallest_reachable(links), "components")
-    apart = _apart(members, components)
-    left, right = (apart.withColumnsRenamed({"doc_id": side, "component": f"in_{side}"}) for side in ("a", "b"))
-    more = _verified(left.join(right, "key").where("in_a > in_b").select("a", "b").distinct(), texts)
-    if not more.isEmpty():
-        components = stored(smallest_reachable(links.unionByName(more)), "components")
+    near = _verified(_first_pairs(members, sets), texts)
+    more = _verified(_pairs_apart(members, sets, smallest_reachable(near)), texts)
+    components = smallest_reachable(links.unionByName(near).unionByName(more))
     rows = found.where("hot is null").select("doc_id", "n_shingles")
     return rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
