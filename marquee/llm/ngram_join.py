@@ -40,7 +40,7 @@ SIMILAR = 75
 #: Documents that a frequent shingle has at least.
 FREQUENT = 32
 #: Documents of a key that all others of the key meet first.
-MET_FIRST = 4
+MET_FIRST = 24
 #: Words of 64 bits in a set's parities.
 PARITY_WORDS = 16
 #: Shingles with at least this share of all are known before the count, so that none is a task of its own.
