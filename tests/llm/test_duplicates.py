@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import numpy as np
 
 from marquee.llm import ngram_join, substring_dedup, vector_duplicates
+from marquee.llm.shingles import shingle_set
 
 
 def _components(ids, linked):
@@ -41,6 +43,34 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert {r.doc_id for r in kept.collect()} == {i for i in texts if want[i] == i}
 
 
+def test_large_group_around_the_threshold_equals_brute_force(spark):
+    """Made-up copies of one text, so many changed that some are linked to few others or none."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    texts = {}
+    for i in range(300):
+        words = list(base)
+        for at in rng.sample(range(150), rng.randrange(1, 9)):
+            words[at] = f"new{i}x{at}"
+        texts[i] = " ".join(words)
+    sets = {i: shingle_set(t) for i, t in texts.items()}
+    links = {(a, b) for a in sets for b in range(a) if ngram_join.similar(sets[a], sets[b])}
+    want = _components(list(texts), lambda a, b: (max(a, b), min(a, b)) in links)
+    assert len(set(want.values())) > 5
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    assert {r.doc_id: r.component_id for r in ngram_join.near_duplicates(frame).collect()} == want
+
+
+def test_parities_rule_out_no_similar_pair():
+    rng = np.random.default_rng(4)
+    for size in (1, 7, 40, 400, 4000):
+        base = rng.integers(0, 2**63, size, dtype=np.uint64)
+        other = np.unique(np.r_[base[size // 7 :], rng.integers(0, 2**63, size // 8, dtype=np.uint64)])
+        differing = len(np.setxor1d(base, other))
+        flipped = ngram_join.parities(base) ^ ngram_join.parities(other)
+        assert sum(int(w).bit_count() for w in flipped.view(np.uint64)) <= differing
+
+
 def test_removed_passages_equal_brute_force(docs, texts):
     seen, want = set(), {}
     for i, text in sorted(texts.items()):
