@@ -152,7 +152,7 @@ def _shared_shingles(docs: DataFrame, hot: np.ndarray, whole: bool) -> DataFrame
             seen, ids, parts, size = set(), [], [], 0
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 found = shingle_set(text)
-                if len(found) and (key := digest(found)) not in seen:  # copies are linked already
+                if len(found) and (key := (doc, digest(found))) not in seen:  # a repeated row adds nothing
                     seen.add(key)
                     ids.append(doc)
                     parts.append(found if whole else hash_prefix(found))
@@ -170,7 +170,10 @@ def _shared_shingles(docs: DataFrame, hot: np.ndarray, whole: bool) -> DataFrame
 
 
 def _with_possible_partner(docs: DataFrame, sizes: DataFrame, hot: np.ndarray) -> DataFrame:
-    """The rows of ``sizes`` that share enough prefix shingles with others, with their texts."""
+    """The rows of ``sizes`` that share enough prefix shingles with others, with their texts.
+
+    ``docs`` holds the texts of exactly these documents, and maybe others without shingles.
+    """
     shared = _shared_shingles(docs, hot, whole=False).groupBy("doc_id").count().join(sizes, "doc_id")
     least = 1 + F.floor(F.ceil(F.col("n_shingles") * SIMILAR / 100) / 5)  # sure_overlap of the smallest partner
     possible = stored(shared.where(F.col("count") >= least).drop("count"), "possible-partners")
@@ -288,7 +291,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.when(one_text, F.first("parity")).alias("parity"),
         F.max(F.coalesce("b", "doc_id")).alias("stands_for"),
     )
+    # stored, as the few ids then travel to the texts and not the texts to them
+    stood_for = stored(sets.where("stands_for <> doc_id").select("doc_id"), "stood-for")
     sets = sets.where("stands_for = doc_id").drop("stands_for")
+    docs = docs.join(stood_for, "doc_id", "left_anti")
 
     texts = _with_possible_partner(docs, sets, hot)
     free_shuffle_files(docs.sparkSession)

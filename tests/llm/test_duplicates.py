@@ -61,6 +61,23 @@ def test_large_group_around_the_threshold_equals_brute_force(spark):
     assert {r.doc_id: r.component_id for r in ngram_join.near_duplicates(frame).collect()} == want
 
 
+def test_copies_in_any_row_order_keep_their_near_copies(spark):
+    """Made-up texts, each with copies and near copies, in one file with the smallest ids last."""
+    rng = random.Random(6)
+    texts = {}
+    for group in range(20):
+        words = [f"g{group}w{i}" for i in range(100)]
+        for copy in range(4):
+            if copy == 3:
+                words[rng.randrange(100)] = "changed"
+            texts[100 * copy + group] = " ".join(words)
+    rows = sorted(texts.items(), reverse=True)
+    frame = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(frame).collect()}
+    assert got == {i: i % 100 for i in texts}
+    assert {r.doc_id for r in ngram_join.keep_first(frame).collect()} == set(range(20))
+
+
 def test_parities_rule_out_no_similar_pair():
     rng = np.random.default_rng(4)
     for size in (1, 7, 40, 400, 4000):
