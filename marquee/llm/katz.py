@@ -1,13 +1,15 @@
 """A Katz backoff language model, counted over all training texts.
 
-Word counts cover every word. Word pairs are counted between classes: the ``CLASSES`` - 1
-most frequent words are a class each, all others share one. So the table of pairs has a fixed
-greatest size and travels to every task, however large the corpus is.
-
-Frequent pairs keep their share of what follows their first word; rare ones are discounted
-by Good-Turing. What the discounts free goes to the pairs never seen, in proportion to the
-next word's own probability, with a weight that makes each history sum to one exactly. Within
-the shared class the same discounts leave room for unknown words.
+Every pair of adjacent words is counted. Frequent pairs keep their share of what follows their
+first word; rare ones are discounted by Good-Turing. What the discounts free goes to the words
+never seen there, in proportion to their own probability, with a weight for each history that
+makes it sum to one. Single words are discounted alike, which leaves room for unknown words.
+
+The counts are tables that grow with the corpus, and texts are joined to them. A pair's entry is
+what it adds to backing off. Each word of a text (its end counts as the word before the first)
+is a history once and a next word once, so backing off adds up over single words, and pairs
+never seen need no entry. Tasks hold the entries of the most frequent words and pairs, so that
+no common one gathers in one task; all others are joined.
 """
 
 from __future__ import annotations
@@ -23,10 +25,8 @@ from pyspark.sql import functions as F
 from marquee.llm.shingles import word_hashes
 from marquee.session import free_shuffle_files, stored
 
-#: Histories and next words told apart in pairs; class 0 is all other words.
-CLASSES = 1024
-#: Most frequent words whose counts every task holds; the others' are joined.
-HELD_WORDS = 1 << 18
+#: Most frequent words, and pairs, whose entries every task holds; the others' are joined.
+HELD = 1 << 18
 #: Counts above this are not discounted.
 TRUSTED = 5
 #: Stands for the end of a text; a line feed is in no word.
@@ -53,104 +53,104 @@ def discounts(times_seen: dict[int, int]) -> np.ndarray:
     return out
 
 
-def pair_probabilities(pairs: np.ndarray, single: np.ndarray) -> np.ndarray:
-    """Probability of each class after each class: discounted pairs, else backed off.
+def pair_keys(words: np.ndarray) -> np.ndarray:
+    """A hash for each word of a text with the one before it, as ``_pair_key`` gives it."""
+    after = words.view(np.uint64)
+    return np.r_[words[-1:], words[:-1]] ^ (after << np.uint64(1) | after >> np.uint64(63)).view(np.int64)
 
-    Every row sums to one.
-    """
-    seen, times = np.unique(pairs[pairs > 0], return_counts=True)
-    factor = discounts(dict(zip(seen.astype(int).tolist(), times.tolist())))
-    total = pairs.sum(axis=1, keepdims=True)
-    kept = factor[np.minimum(pairs, TRUSTED + 1).astype(int)] * pairs / np.maximum(total, 1)
-    unseen = np.where(pairs > 0, 0.0, single)
-    left = unseen.sum(axis=1, keepdims=True)
-    free = 1 - kept.sum(axis=1, keepdims=True)
-    out = kept + np.where(left > 0, free / np.where(left > 0, left, 1), 0) * unseen
-    return out / out.sum(axis=1, keepdims=True)
+
+def _pair_key() -> Column:
+    turned = F.shiftleft("after", 1).bitwiseOR(F.shiftrightunsigned("after", 63))
+    return F.col("before").bitwiseXOR(turned)
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """Counts of training tokens, the words held by every task, and the pair probabilities."""
+    """Number of training tokens and of distinct ones, and the entries of words and pairs.
+
+    ``entries`` has key, n (0 for pairs) and gain: what a word adds to the log probability of
+    an unknown one, or a pair to that of backing off. ``held`` are the most frequent, by key.
+    """
 
-    counts: DataFrame
     n: int
     distinct: int
-    held: np.ndarray
-    held_counts: np.ndarray
-    held_classes: np.ndarray
-    log_pairs: np.ndarray
-    shared_total: int
-    factor: np.ndarray
+    entries: DataFrame
+    held: pd.DataFrame
     log_unknown: float
 
 
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = [tokens(t) for t in batch["text"]]
         if found:
-            words, times = np.unique(np.concatenate(found), return_counts=True)
-            yield pd.DataFrame({"word": words, "n": times})
+            after = np.concatenate(found)
+            before = np.concatenate([np.r_[END, words[:-1]] for words in found])
+            _, at, times = np.unique(np.concatenate([pair_keys(w) for w in found]), return_index=True, return_counts=True)
+            yield pd.DataFrame({"before": before[at], "after": after[at], "n": times})
+
+
+def _times_seen(counts: DataFrame) -> dict[int, int]:
+    """How many rows have each count."""
+    return {r["n"]: r["times"] for r in counts.groupBy("n").agg(F.count("n").alias("times")).collect()}
+
+
+def least_held(times_seen: dict[int, int], most: int) -> int:
+    """The smallest count that, with all greater ones, at most ``most`` events have."""
+    least = max(times_seen, default=0) + 1
+    for count in sorted(times_seen, reverse=True):
+        most -= times_seen[count]
+        if most < 0:
+            break
+        least = count
+    return least
 
 
-def classes_of(words: np.ndarray, held: np.ndarray, held_classes: np.ndarray) -> np.ndarray:
-    place = np.searchsorted(held, words).clip(max=len(held) - 1)
-    return np.where(held[place] == words, held_classes[place], 0)
+def _with_word(pairs: DataFrame, side: str, words: DataFrame, least: int) -> DataFrame:
+    """The pairs with the columns of the word on one side; frequent words travel to the pairs."""
+    words = words.withColumnRenamed("word", side)
+    often, others = (words.where(c).drop("n_word") for c in (F.col("n_word") >= least, F.col("n_word") < least))
+    rest = pairs.join(F.broadcast(often.select(side)), side, "left_anti").join(others, side)
+    return pairs.join(F.broadcast(often), side).unionByName(rest)
 
 
 def train(docs: DataFrame) -> KatzModel:
-    """Count all words and class pairs of the texts."""
-    counts = stored(docs.mapInPandas(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    n, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toPandas()
-    top["class"] = np.where(top.index < CLASSES - 1, top.index + 1, 0)
-    end = top["word"] == END
-    if len(top) and not top.loc[end, "class"].any():  # the end of a text always is a class of its own
-        top.loc[top["class"] == CLASSES - 1, "class"] = 0
-        top = pd.concat([top[~end], pd.DataFrame({"word": [END], "n": top.loc[end, "n"].sum(), "class": CLASSES - 1})])
-    if not len(top):
-        top = pd.DataFrame({"word": [END], "n": [0], "class": [1]})
-    top = top.sort_values("word")
-    held, held_counts, held_classes = (top[c].to_numpy(np.int64) for c in ("word", "n", "class"))
-    end_class = int(held_classes[held == END][0])
-
-    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = np.zeros(CLASSES * CLASSES, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                after = classes_of(tokens(text), held, held_classes)
-                before = np.r_[end_class, after[:-1]]
-                at, times = np.unique(before * CLASSES + after, return_counts=True)
-                pairs[at] += times
-        at = np.flatnonzero(pairs)
-        yield pd.DataFrame({"pair": at, "n": pairs[at]})
-
-    pairs = docs.mapInPandas(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    found = stored(pairs, "word-pairs").toPandas()  # at most CLASSES squared rows
-    table = np.zeros(CLASSES * CLASSES)
-    table[found["pair"].to_numpy(np.int64)] = found["n"]
-
-    single = np.bincount(held_classes, held_counts, CLASSES)
-    single[0] = shared_total = int(n - single[1:].sum())
-    single[0] += 1  # room for unknown words
-    log_pairs = np.log10(np.maximum(pair_probabilities(table.reshape(CLASSES, CLASSES), single / single.sum()), 1e-300))
-
-    others = counts.join(F.broadcast(_class_words(counts, held[held_classes > 0])), "word", "left_anti")
-    seen = {r["n"]: r["times"] for r in others.where(F.col("n") <= TRUSTED + 1).groupBy("n").agg(F.count("n").alias("times")).collect()}
-    factor = discounts(seen)
+    """Count all words and word pairs of the texts."""
+    pairs = docs.mapInPandas(_count_pairs, "before long, after long, n long")
+    pairs = stored(pairs.groupBy("before", "after").agg(F.sum("n").alias("n")), "word-pairs")
+    free_shuffle_files(docs.sparkSession)
+    words = stored(pairs.groupBy(F.col("after").alias("word")).agg(F.sum("n").alias("n_word")), "words")
+
+    seen, pairs_seen = _times_seen(words.withColumnRenamed("n_word", "n")), _times_seen(pairs)
+    n, distinct = sum(r * times for r, times in seen.items()), sum(seen.values())
+    least, least_pair = least_held(seen, HELD), least_held(pairs_seen, HELD)
+    factor, pair_factor = discounts(seen), discounts(pairs_seen)
     freed = sum((1 - factor[r]) * r * seen.get(r, 0) for r in range(1, TRUSTED + 1))
     # without rare words nothing is freed; unknown words then take one occurrence's worth
-    unknown = freed / shared_total if freed else 1 / (shared_total + 1)
+    unknown = freed / n if freed else 1 / (n + 1)
     if not freed:
         factor = factor * (1 - unknown)
-    return KatzModel(
-        counts, int(n), int(distinct), held, held_counts, held_classes, log_pairs, shared_total, factor, float(np.log10(unknown))
-    )
 
+    words = words.withColumn("p", _factor(F.col("n_word"), factor) * F.col("n_word") / float(max(1, n)))
+    pairs = _with_word(pairs, "after", words, least).withColumn("kept", _factor(F.col("n"), pair_factor) * F.col("n"))
+    histories = pairs.groupBy(F.col("before").alias("word")).agg(
+        F.sum(F.col("n") - F.col("kept")).alias("freed"), F.greatest(1 - F.sum("p"), F.lit(unknown)).alias("left")
+    )
+    # where only frequent pairs follow a word, the others take half an occurrence's worth
+    free = F.when(F.col("freed") > 0, F.col("freed")).otherwise(0.5)
+    total = F.col("n_word") + F.when(F.col("freed") > 0, 0.0).otherwise(0.5)
+    backoff = F.log10(free / F.col("left"))
+    words = words.join(histories, "word").select(
+        "word", "n_word", backoff.alias("backoff"), (F.log10(F.col("p") / unknown / total) + backoff).alias("gain")
+    )
+    words = stored(words, "word-entries")
+    free_shuffle_files(docs.sparkSession)
+    pairs = _with_word(pairs, "before", words.select("word", "n_word", "backoff"), least)
+    pairs = stored(pairs.select(_pair_key().alias("key"), "n", (F.log10(F.col("kept") / F.col("p")) - F.col("backoff")).alias("gain")), "pair-entries")
 
-def _class_words(like: DataFrame, words: np.ndarray) -> DataFrame:
-    """The words that are a class of their own, fewer than CLASSES."""
-    return like.sparkSession.createDataFrame(pd.DataFrame({"word": words.astype(np.int64)}), "word long")
+    entries = words.select(F.col("word").alias("key"), F.col("n_word").alias("n"), "gain", (F.col("n_word") >= least).alias("held"))
+    entries = entries.unionByName(pairs.select("key", F.lit(0).cast("long").alias("n"), "gain", (F.col("n") >= least_pair).alias("held")))
+    held = entries.where("held").drop("held").toPandas().sort_values("key")
+    return KatzModel(n, distinct, entries.where("not held").drop("held"), held, float(np.log10(unknown)))
 
 
 def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -159,41 +159,38 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     ``base_score`` is that of single words with one added to each count. Null texts only have
     their end. Rows that repeat a doc_id are scored together; other columns are ignored.
     """
-    held, held_counts, held_classes = model.held, model.held_counts, model.held_classes
-    log_pairs, factor, shared_total = model.log_pairs, model.factor, max(1, model.shared_total)
+    # a last row that no key finds, so that the arrays are never empty
+    held, held_counts, held_gains = (np.append(model.held[c].to_numpy(t), 0) for c, t in (("key", np.int64), ("n", np.int64), ("gain", float)))
+    n_held, log_unknown = len(held) - 1, model.log_unknown
     all_counts = np.log10(model.n + model.distinct + 1)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A row for each text with what the held words give; rows for its other words."""
-        end_class = int(held_classes[held == END][0])
+        """A row for each text with what the held entries give; rows for its other words and pairs."""
         for batch in batches:
-            rows, rare = [], []
+            texts, others = [], []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 words = tokens(text)
-                place = np.searchsorted(held, words).clip(max=len(held) - 1)
-                known = held[place] == words
-                after = np.where(known, held_classes[place], 0)
-                pairs = log_pairs[np.r_[end_class, after[:-1]], after].sum()
-                count = held_counts[place[known]]
-                inside = count[after[known] == 0]
-                within = np.log10(factor[np.minimum(inside, TRUSTED + 1)] * np.maximum(inside, 1) / shared_total).sum()
-                rows.append((doc, doc, 0, len(words), int((count > 0).sum()), np.log10(count + 1).sum(), pairs + within))
-                other, times = np.unique(words[~known], return_counts=True)
-                rare.append((np.full(len(other), doc), other, times))
-            names = ["doc_id", "word", "times", "n_tokens", "n_known", "base", "score"]
-            yield pd.DataFrame(rows, columns=names)
-            doc, word, times = (np.concatenate(c) for c in zip(*rare))
-            yield pd.DataFrame({"doc_id": doc, "word": word, "times": times} | dict.fromkeys(names[3:], 0))
-
-    kinds = "doc_id long, word long, times int, n_tokens int, n_known int, base double, score double"
-    seen, times = F.coalesce("n", F.lit(0)), F.col("times")
-    within = F.when(seen > 0, F.log10(_factor(seen, factor) * seen / shared_total)).otherwise(model.log_unknown)
-    rows = docs.select("doc_id", "text").mapInPandas(score, kinds).join(model.counts, "word", "left")
-    return rows.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(seen > 0, times).otherwise(0)).alias("n_known"),
-        (F.sum(F.col("base") + times * F.log10(seen + 1.0)) - F.sum("n_tokens") * float(all_counts)).alias("base_score"),
-        F.sum(F.col("score") + F.when(times > 0, times * within).otherwise(0.0)).alias("score"),
+                keys, times = np.unique(np.r_[words, pair_keys(words)], return_counts=True)
+                place = np.searchsorted(held[:n_held], keys)
+                known = (held[place] == keys) & (place < n_held)
+                found, often = place[known], times[known]
+                count = held_counts[found]
+                sums = [len(words), often[count > 0].sum(), often @ np.log10(count + 1), often @ held_gains[found] + len(words) * log_unknown]
+                texts.append((doc, doc, 0, sums))
+                others.append((np.full(len(keys) - len(found), doc), keys[~known], times[~known]))
+            yield pd.DataFrame(texts, columns=["doc_id", "key", "times", "sums"])
+            if others:
+                doc, key, times = (np.concatenate(c) for c in zip(*others))
+                yield pd.DataFrame({"doc_id": doc, "key": key, "times": times, "sums": None})
+
+    rows = docs.select("doc_id", "text").mapInPandas(score, "doc_id long, key long, times int, sums array<double>")
+    n, times, sums = F.coalesce("n", F.lit(0)), F.col("times"), F.col("sums")
+    n_tokens = F.sum(sums[0])
+    return rows.join(model.entries, "key", "left").groupBy("doc_id").agg(
+        n_tokens.cast("long").alias("n_tokens"),
+        (F.sum(sums[1]) + F.sum(F.when(n > 0, times).otherwise(0))).cast("long").alias("n_known"),
+        (F.sum(sums[2]) + F.sum(times * F.log10(n + 1.0)) - n_tokens * float(all_counts)).alias("base_score"),
+        (F.sum(sums[3]) + F.sum(times * F.coalesce("gain", F.lit(0.0)))).alias("score"),
     )
 
 

@@ -8,7 +8,7 @@ import re
 import zlib
 from collections import Counter
 
-import numpy as np
+import pytest
 
 from marquee.llm import compression_quality, katz, quality_rules
 
@@ -30,19 +30,46 @@ def test_rule_measures(spark, docs, texts):
     assert alone["repeated_passages"] == 1
 
 
-def test_language_model_normalised_and_base_exact(docs, texts, no_docs):
-    rng = np.random.default_rng(1)
-    pairs = rng.integers(0, 4, (20, 20)).astype(float)
-    single = np.r_[rng.random(19), 0.1]
-    assert np.allclose(katz.pair_probabilities(pairs, single / single.sum()).sum(axis=1), 1)
+def _katz_by_hand(tokens):
+    """Probability of a word after another, from plain counts of the token lists."""
+    words = Counter(w for t in tokens for w in t)
+    pairs = Counter(p for t in tokens for p in zip([b"\n", *t], t))
+    after = {}
+    for (h, w), n in pairs.items():
+        after.setdefault(h, {})[w] = n
+    factor, pair_factor = (katz.discounts(Counter(c.values())) for c in (words, pairs))
+    single = {w: factor[min(n, 6)] * n / words.total() for w, n in words.items()}
+    unknown = 1 - sum(single.values())
+
+    def probability(h, w):
+        p = single.get(w, unknown)
+        if h not in after:
+            return p
+        kept = {x: pair_factor[min(n, 6)] * n for x, n in after[h].items()}
+        free = words[h] - sum(kept.values())
+        total = words[h] if free > 1e-9 else words[h] + 0.5
+        if w in kept:
+            return kept[w] / total
+        return (free if free > 1e-9 else 0.5) / total * p / (1 - sum(single[x] for x in kept))
+
+    return words, probability
+
+
+@pytest.mark.parametrize("held", [0, 300, katz.HELD])
+def test_language_model_equals_counts_of_all_pairs(docs, texts, no_docs, monkeypatch, held):
+    monkeypatch.setattr(katz, "HELD", held)
     tokens = {i: (t or "").encode().lower().split() + [b"\n"] for i, t in texts.items()}
-    counts = Counter(w for i, t in tokens.items() if zlib.crc32(str(i).encode()) % 7 != 2 for w in t)
+    counts, probability = _katz_by_hand([t for i, t in tokens.items() if zlib.crc32(str(i).encode()) % 7 != 2])
+    assert len(counts) > 1024
+    for history in [b"\n", b"never seen", *list(counts)[:20]]:
+        assert math.isclose(sum(probability(history, w) for w in [*counts, b"never seen"]), 1)
     for row in katz.score_documents(docs).collect():
         words = tokens[row.doc_id]
         base = sum(math.log10((counts[w] + 1) / (counts.total() + len(counts) + 1)) for w in words)
         assert math.isclose(row.base_score, base, rel_tol=1e-9)
         assert (row.n_tokens, row.n_known) == (len(words), sum(w in counts for w in words))
         assert -math.inf < row.score < 0
+        assert math.isclose(row.score, sum(math.log10(probability(h, w)) for h, w in zip([b"\n", *words], words)), rel_tol=1e-6)
     assert katz.score_documents(no_docs).count() == 0
 
 
