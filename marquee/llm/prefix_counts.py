@@ -97,7 +97,25 @@ class PrefixCounter:
     def count(self, text: str) -> int:
         return int(np.frombuffer(self.coder.code(text), np.uint32).sum())
 
+    def sections(self, text: str) -> list[tuple[str, str]]:
+        """Normalised sections of a text, each with the special token after it; the last has none."""
+        out, at = [], 0
+        for found in self.coder.special_pattern.finditer(text):
+            out.append((self.coder.normalise(text[at : found.start()]), found.group()))
+            at = found.end()
+        return [*out, (self.coder.normalise(text[at:]), "")]
+
     def counts(self, text: str) -> np.ndarray:
+        """Token count of each prefix of the text's joined ``sections``, from the empty one on."""
+        out = [np.zeros(1, np.int64)]
+        for plain, special in self.sections(text):
+            counts = self.plain_counts(plain + special)  # a cut special token is ordinary text
+            if special:
+                counts[-1] = counts[len(plain)] + 1
+            out.append(out[-1][-1] + counts[1:])  # only the last section can be empty
+        return np.concatenate(out)
+
+    def plain_counts(self, text: str) -> np.ndarray:
         """Token count of text[:i] for each i from 0 to the text's length.
 
         The text is taken as already normalised and free of special tokens.
@@ -137,8 +155,8 @@ def prefix_token_counts(docs: DataFrame, vocabulary: str = "word_bpe_49k.json")
         counter = prefix_counter(vocabulary)
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                text = counter.coder.normalise(text or "")
-                yield pd.DataFrame({"doc_id": [doc], "text": [text], "counts": [counter.counts(text)]})
+                seen = "".join(plain + special for plain, special in counter.sections(text or ""))
+                yield pd.DataFrame({"doc_id": [doc], "text": [seen], "counts": [counter.counts(text or "")]})
 
     return docs.select("doc_id", "text").mapInPandas(count, "doc_id long, text string, counts array<long>")
 

@@ -32,12 +32,23 @@ def test_token_counts_equal_library(docs, texts):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_every_prefix_count_equals_library(name, texts):
     counter = prefix_counts.prefix_counter(name)
-    for text in ("we're there, don'll  go!!'s \n x 123", texts[10][:150]):
+    special = "<|startoftext|>stop!!<|endoftext|><|endoftext|>'s go <|endof"
+    for text in ("we're there, don'll  go!!'s \n x 123", texts[10][:150], special):
         text = counter.coder.normalise(text)
         prefixes = {i: text[:i] for i in range(len(text) + 1)}
         assert counter.counts(text).tolist() == [len(x) for x in _ids(name, prefixes).values()]
 
 
+def test_last_prefix_count_is_the_token_count(spark, docs, texts):
+    # made up: only the exact string is a special token
+    odd = spark.createDataFrame([(100, "A <|ENDOFTEXT|> b<|endoftext|>C")], "doc_id long, text string")
+    rows = docs.select("doc_id", "text").unionByName(odd)
+    want = {r.doc_id: r.n_tokens for r in prefix_counts.token_counts(rows).collect()}
+    got = prefix_counts.prefix_token_counts(rows).collect()
+    assert {r.doc_id: r.counts[-1] for r in got} == want
+    assert all(len(r.counts) == len(r.text) + 1 for r in got)
+
+
 def test_files_give_single_documents_back(docs, texts, spark, tmp_dir):
     folder = os.path.join(tmp_dir, "ids")
     token_files.write_ids(docs, folder)
