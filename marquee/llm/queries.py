@@ -8,10 +8,13 @@ from marquee.llm import (
     bpe,
     compression_quality,
     katz,
+    lexical_search,
+    nearest_vectors,
     ngram_join,
     packing,
     prefix_counts,
     quality_rules,
+    resampling,
     substring_dedup,
     token_files,
     vector_duplicates,
@@ -70,3 +73,18 @@ def encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score from a classifier trained on the labels."""
     return compression_quality.score_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, word by word."""
+    return lexical_search.search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth embedding."""
+    return nearest_vectors.nearest_vectors(table(spark, folder, "embeddings"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn for their likeness to the benchmark, with every document's weight."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
