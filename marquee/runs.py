@@ -14,7 +14,20 @@ from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
 from marquee.operators import graph
-from marquee.plans import analyses, feed, feed_jobs, jobs, landing, learning, people, prepare, quality, titles
+from marquee.plans import (
+    analyses,
+    feed,
+    feed_jobs,
+    jobs,
+    landing,
+    learning,
+    merging,
+    people,
+    prepare,
+    quality,
+    titles,
+    warehouse,
+)
 from marquee.session import fresh_folder
 from marquee.sources import tsv
 from marquee.sources.store import TableStore
@@ -445,6 +458,20 @@ def tsv_ingest_validated(spark: SparkSession, root: str, out: str | None = None)
     return landing.ledger_summary(spark, out)
 
 
+def landed_catalog_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge landed records into the stored catalogue; what became of each record."""
+    raw = Catalog(spark, root).raw
+    return merging.merge_landed(spark, raw.tsv_lines, raw, out or fresh_folder(spark, "catalogue"))
+
+
+# Publishing
+
+
+def warehouse_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the catalogue and its rating feed into a star schema; the size of each table."""
+    return warehouse.load_warehouse(spark, Catalog(spark, root).raw, out or fresh_folder(spark, "warehouse"))
+
+
 # Streams
 
 
