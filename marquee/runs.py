@@ -31,7 +31,7 @@ from marquee.plans import (
 from marquee.session import fresh_folder
 from marquee.sources import tsv
 from marquee.sources.store import TableStore
-from marquee.streaming import feeds
+from marquee.streaming import alerts, feeds
 
 # Preparation
 
@@ -485,6 +485,11 @@ def hourly_update_counts_stream(spark: SparkSession, root: str, out: str | None
     return feeds.stream_hourly_counts(spark, root, out or fresh_folder(spark, "stream"))
 
 
+def rating_drop_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the feed and raise an alert when a title's rating falls against the day before."""
+    return alerts.stream_drop_alerts(spark, root, out or fresh_folder(spark, "stream"))
+
+
 def landing_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream landed files through validation and loading."""
     return feeds.stream_landing_ingest(spark, root, out or fresh_folder(spark, "stream"))

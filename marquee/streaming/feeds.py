@@ -50,7 +50,7 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, schema, max_f
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def _newest_snapshot(spark: SparkSession, out_root: str, before: int | None = None) -> int | None:
+def newest_snapshot(spark: SparkSession, out_root: str, before: int | None = None) -> int | None:
     """The last batch folded into a finished snapshot, among those older than ``before``.
 
     A write that stopped halfway has no success marker and doesn't count.
@@ -64,7 +64,7 @@ def _epoch_path(out_root: str, epoch: int) -> str:
     return f"{out_root.rstrip('/')}/{CHANGES}/epoch={epoch:012d}"
 
 
-def _start(query_df: DataFrame, out_root: str, handler, mode: str, trigger_once: bool) -> StreamingQuery:
+def start_job(query_df: DataFrame, out_root: str, handler, mode: str, trigger_once: bool) -> StreamingQuery:
     writer = (
         query_df.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{out_root.rstrip('/')}/{CHECKPOINT}")
@@ -99,15 +99,24 @@ def start_latest_ratings(
         )
     )
 
+    writer = change_writer(spark, out_root, ["tconst"], _rating_value, snapshot_every)
+    return start_job(latest, out_root, writer, "update", trigger_once)
+
+
+def change_writer(
+    spark: SparkSession, out_root: str, keys: list[str], value: Callable[[], Column], snapshot_every: int
+) -> Callable[[DataFrame, int], None]:
+    """Writes each micro-batch's changes to its own folder and folds them every few batches."""
+
     def write_changes(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(_epoch_path(out_root, epoch))
         if snapshot_every and epoch % snapshot_every == snapshot_every - 1:
-            _snapshot(spark, out_root, ["tconst"], _rating_value, epoch)
+            fold_into_snapshot(spark, out_root, keys, value, epoch)
 
-    return _start(latest, out_root, write_changes, "update", trigger_once)
+    return write_changes
 
 
-def _fold(
+def folded(
     spark: SparkSession,
     out_root: str,
     keys: list[str],
@@ -123,7 +132,7 @@ def _fold(
     the ``epoch`` column); snapshots store it as ``v``.
     """
     root = out_root.rstrip("/")
-    newest = _newest_snapshot(spark, out_root, before=upto)
+    newest = newest_snapshot(spark, out_root, before=upto)
     changes = spark.read.parquet(f"{root}/{CHANGES}")
     if upto is not None:
         changes = changes.where(F.col("epoch") <= upto)
@@ -135,10 +144,10 @@ def _fold(
     return parts.groupBy(*keys).agg(F.max("v").alias("v"))
 
 
-def _snapshot(spark: SparkSession, out_root: str, keys: list[str], value: Callable[[], Column], epoch: int) -> None:
+def fold_into_snapshot(spark: SparkSession, out_root: str, keys: list[str], value: Callable[[], Column], epoch: int) -> None:
     """Fold everything up to batch ``epoch`` into a new snapshot folder."""
-    folded = _fold(spark, out_root, keys, value, upto=epoch)
-    folded.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{SNAPSHOTS}/upto={epoch:012d}")
+    rows = folded(spark, out_root, keys, value, upto=epoch)
+    rows.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{SNAPSHOTS}/upto={epoch:012d}")
 
 
 def _rating_value() -> Column:
@@ -147,7 +156,7 @@ def _rating_value() -> Column:
 
 def current_ratings(spark: SparkSession, out_root: str) -> DataFrame:
     """The current-ratings table: per title, its newest value."""
-    return _fold(spark, out_root, ["tconst"], _rating_value).select(
+    return folded(spark, out_root, ["tconst"], _rating_value).select(
         "tconst",
         F.col("v.average_rating").alias("average_rating"),
         F.col("v.num_votes").alias("num_votes"),
@@ -184,12 +193,8 @@ def start_hourly_counts(
         .select(F.col("w.start").alias("window_start"), "tconst", "update_count", "max_votes")
     )
 
-    def write_changes(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(_epoch_path(out_root, epoch))
-        if snapshot_every and epoch % snapshot_every == snapshot_every - 1:
-            _snapshot(spark, out_root, HOURLY_KEYS, _count_value, epoch)
-
-    return _start(counts, out_root, write_changes, "update", trigger_once)
+    writer = change_writer(spark, out_root, HOURLY_KEYS, _count_value, snapshot_every)
+    return start_job(counts, out_root, writer, "update", trigger_once)
 
 
 HOURLY_KEYS = ["window_start", "tconst"]
@@ -205,7 +210,7 @@ def current_hourly_counts(spark: SparkSession, out_root: str) -> DataFrame:
 
     The batch id comes from each change's ``epoch=`` partition folder.
     """
-    return _fold(spark, out_root, HOURLY_KEYS, _count_value).select(
+    return folded(spark, out_root, HOURLY_KEYS, _count_value).select(
         *HOURLY_KEYS, F.col("v.update_count").alias("update_count"), F.col("v.max_votes").alias("max_votes")
     )
 
@@ -218,7 +223,7 @@ def start_landing_ingest(lines: DataFrame, out_root: str, trigger_once: bool = T
     def load(batch: DataFrame, epoch: int) -> None:
         load_landed_lines(spark, batch, data_root, load_id=f"epoch-{epoch:012d}")
 
-    return _start(lines, out_root, load, "append", trigger_once)
+    return start_job(lines, out_root, load, "append", trigger_once)
 
 
 def landing_summary(spark: SparkSession, out_root: str) -> DataFrame:
