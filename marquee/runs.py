@@ -18,6 +18,7 @@ from marquee.plans import (
     analyses,
     feed,
     feed_jobs,
+    forecast,
     jobs,
     landing,
     learning,
@@ -532,6 +533,11 @@ def rating_regression(spark: SparkSession, root: str) -> DataFrame:
     return learning.rating_regression(cat.clean_titles, cat.typed_ratings)
 
 
+def vote_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each title's votes at its latest update, forecast from the earlier part of the feed."""
+    return forecast.vote_forecast(Catalog(spark, root).raw.rating_updates)
+
+
 def high_rating_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Scores that held-out titles are rated 7.0 or more."""
     cat = Catalog(spark, root)
