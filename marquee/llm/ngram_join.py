@@ -242,19 +242,31 @@ def _pairs_apart(members: DataFrame, sets: DataFrame, components: DataFrame) ->
     """All pairs that share a key, can be similar and are in different components.
 
     Most documents of a common key are in its largest component. They aren't compared with
-    each other: the first of a pair is always in a smaller one.
+    each other: the first of a pair is always in a smaller one. A document that shares so many
+    keys with a component that it would meet its members over and over meets each of them once.
     """
     sizes = components.groupBy("component").count()
     size = F.struct(F.coalesce("count", F.lit(1)).alias("size"), F.coalesce("component", "doc_id").alias("component"))
     places = components.join(sizes, "component").withColumnRenamed("node", "doc_id")
     placed = members.join(places, "doc_id", "left").select("key", "doc_id", size.alias("component"))
     placed = stored(placed, "placed-keys")
-    largest = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("largest"))
-    placed = placed.join(largest.where("least < largest").drop("least"), "key").join(sets, "doc_id")
-    first, second = _sides(placed)
-    fits = (F.col("in_a") < F.col("in_b")) & can_be_similar("a", "b")
-    pairs = first.where("in_a < largest").join(second, (first["key"] == second["key"]) & fits)
-    return stored(pairs.select("a", "b").distinct(), "candidates")
+    keys = placed.groupBy("key").agg(
+        F.min("component").alias("least"), F.max("component").alias("largest"), F.count(F.lit(1)).alias("size")
+    )
+    placed = placed.join(keys.where("least < largest").drop("least"), "key")
+    met = placed.where("component < largest").groupBy("doc_id", "largest").agg(F.sum("size").alias("met"))
+    whole = stored(met.where("met > largest.size").select("doc_id", "largest", F.lit(True).alias("whole")), "met-components")
+
+    first, second = _sides(placed.join(whole, ["doc_id", "largest"], "left").join(sets, "doc_id"))
+    second = second.select("key", "b", "in_b", "n_b", "parity_b")
+    fits = (F.col("in_a") < F.col("in_b")) & can_be_similar("a", "b") & (F.col("whole").isNull() | (F.col("in_b") < F.col("largest")))
+    by_key = first.where("in_a < largest").join(second, "key").where(fits)
+    first, second = _sides(sets)
+    inside = second.join(places.select(F.col("doc_id").alias("b"), "component"), "b", "left")
+    inside = inside.withColumn("component", F.coalesce("component", "b"))
+    by_component = whole.select(F.col("doc_id").alias("a"), F.col("largest.component").alias("component")).join(first, "a")
+    by_component = by_component.join(inside, "component").where(can_be_similar("a", "b"))
+    return stored(by_key.select("a", "b").unionByName(by_component.select("a", "b")).distinct(), "candidates")
 
 
 def _index_of(texts: DataFrame, hot: np.ndarray) -> DataFrame:
