@@ -122,8 +122,8 @@ def pack_documents(
         coder, end, step = library_ids(vocabulary), array("I", [end_id]).tobytes(), 4 * window
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = coder.code(text or "") + end
+            for doc, ids in zip(batch["doc_id"], coder.code_all(text or "" for text in batch["text"])):
+                ids += end
                 for at in range(0, len(ids), step):
                     piece = ids[at : at + step]
                     row = (doc, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)

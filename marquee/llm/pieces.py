@@ -14,7 +14,7 @@ import os
 import re
 import unicodedata
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import regex
 from tokenizers import Tokenizer
@@ -28,6 +28,13 @@ WORD_PATTERN = regex.compile(CONTRACTIONS + r"|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: A space that is not directly before a word; texts without one split at their spaces.
 LOOSE_SPACE = re.compile(r" (?=\s|$)")
 
+#: Separators to Python's str.split, but ordinary characters to the vocabularies.
+NO_SPACES = re.compile("[\x1c-\x1f]")
+
+#: Characters of text whose new pieces are worked out together.
+TOGETHER = 1 << 18
+#: Longer pieces are worked out each time.
+KEPT_LENGTH = 64
 #: Pieces whose result one worker keeps; later ones are worked out each time.
 KEPT_PIECES = 1 << 18
 
@@ -65,13 +72,20 @@ class PieceTable(dict):
         value = self.older.get(piece)
         if value is None:
             value = self.work(piece)
-        if len(piece) < 64:
-            if len(self) >= self.limit:
-                self.older = dict(self)
-                self.clear()
-            self[piece] = value
+        if len(piece) < KEPT_LENGTH:
+            self.keep(piece, value)
         return value
 
+    def keep(self, piece: str, value: bytes) -> None:
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+        self[piece] = value
+
+    def unknown(self, pieces: set[str]) -> list[str]:
+        """Those of the pieces that are worth keeping and aren't kept."""
+        return [p for p in pieces if p not in self and p not in self.older and len(p) < KEPT_LENGTH]
+
 
 class PieceCoder:
     """Turns texts into one bytes value per piece, joined, for a vocabulary file.
@@ -80,14 +94,22 @@ class PieceCoder:
     Pieces never span a space before a word, so a text is first cut there and
     whole cuts ("word," or "end.\\nNext") are looked up; only new ones are split by the
     pattern. Strings of special tokens inside a text stand alone, as in the library.
+    ``work_all`` does the work for many pieces at once, where that is cheaper.
     """
 
-    def __init__(self, path: str, work: Callable[[str], bytes], special: Callable[[int], bytes]):
+    def __init__(
+        self,
+        path: str,
+        work: Callable[[str], bytes],
+        special: Callable[[int], bytes],
+        work_all: Callable[[list[str]], Iterable[bytes]] | None = None,
+    ):
         with open(path, encoding="utf-8") as file:
             self.file = json.load(file)
         self.words = self.file["model"]["end_of_word_suffix"] == "</w>"
         self.special = {t["content"]: special(t["id"]) for t in self.file["added_tokens"]}
         self.special_pattern = regex.compile("|".join(regex.escape(s) for s in self.special) or r"(?!)")
+        self.work_all = work_all or (lambda pieces: map(work, pieces))
         self.pieces = PieceTable(work)
         self.cuts = PieceTable(lambda cut: b"".join(map(self.pieces.__getitem__, self.split(cut))))
 
@@ -103,17 +125,53 @@ class PieceCoder:
         """
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower() if self.words else text
 
-    def code_plain(self, text: str) -> bytes:
+    def cuts_of(self, text: str) -> tuple[PieceTable, list[str]]:
+        """A text without special tokens as parts to look up, and the table to look them up in."""
         text = self.normalise(text)
+        if (NO_SPACES if self.words else LOOSE_SPACE).search(text):
+            return self.pieces, self.split(text)
         if self.words:
-            return b"".join(map(self.cuts.__getitem__, text.split()))
-        if LOOSE_SPACE.search(text):
-            return b"".join(map(self.pieces.__getitem__, self.split(text)))
+            return self.cuts, text.split()
         first, *rest = text.split(" ")
-        return self.cuts[first] + b"".join([self.cuts[" " + cut] for cut in rest])
+        return self.cuts, [first, *[" " + cut for cut in rest]]
+
+    def code_plain(self, text: str) -> bytes:
+        table, cuts = self.cuts_of(text)
+        return b"".join(map(table.__getitem__, cuts))
+
+    def has_special(self, text: str) -> bool:
+        return any(s in text for s in self.special)
+
+    def learn(self, cut_texts: list[tuple[PieceTable, list[str]]]) -> None:
+        """Work out the pieces of these texts that are met for the first time."""
+        cuts = set().union(*(parts for table, parts in cut_texts if table is self.cuts))
+        split = {cut: self.split(cut) for cut in self.cuts.unknown(cuts)}
+        pieces = set().union(*split.values(), *(parts for table, parts in cut_texts if table is self.pieces))
+        new = self.pieces.unknown(pieces)
+        for piece, value in zip(new, self.work_all(new)):
+            self.pieces.keep(piece, value)
+        for cut, parts in split.items():
+            self.cuts.keep(cut, b"".join(map(self.pieces.__getitem__, parts)))
+
+    def code_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """``code`` of each text, in order."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text)
+            size += len(text)
+            if size >= TOGETHER:
+                yield from self._code_together(waiting)
+                waiting, size = [], 0
+        yield from self._code_together(waiting)
+
+    def _code_together(self, texts: list[str]) -> Iterator[bytes]:
+        cut_texts = [None if self.has_special(text) else self.cuts_of(text) for text in texts]
+        self.learn([c for c in cut_texts if c])
+        for text, cut in zip(texts, cut_texts):
+            yield b"".join(map(cut[0].__getitem__, cut[1])) if cut else self.code(text)
 
     def code(self, text: str) -> bytes:
-        if not any(s in text for s in self.special):
+        if not self.has_special(text):
             return self.code_plain(text)
         out, at = [], 0
         for found in self.special_pattern.finditer(text):
@@ -126,6 +184,7 @@ class PieceCoder:
 def library_ids(vocabulary: str) -> PieceCoder:
     """Texts to ids (little-endian unsigned 32-bit) by the tokenizers library, once per worker."""
     path = vocabulary_path(vocabulary)
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -133,4 +192,5 @@ def library_ids(vocabulary: str) -> PieceCoder:
         path,
         lambda piece: array("I", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes(),
         lambda special: array("I", [special]).tobytes(),
+        lambda pieces: (array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)),
     )

@@ -44,8 +44,8 @@ def write_ids(docs: DataFrame, folder: str, vocabulary: str = "byte_bpe_50k.json
         end = array("I", [end_id]).tobytes()
         entries, waiting, size = [], [], 0
         for batch in batches:
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = coder.code(text or "") + end
+            for doc, ids in zip(batch["doc_id"], coder.code_all(text or "" for text in batch["text"])):
+                ids += end
                 frame = packer.compress(ids)
                 entries.append((doc, len(frame), len(ids) // 4, zlib.crc32(ids)))
                 waiting.append(frame)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import io
 import os
+import random
 import zlib
 from array import array
 
 import pytest
 from tokenizers import Tokenizer
 
-from marquee.llm import bpe, packing, prefix_counts, token_files
+from marquee.llm import bpe, packing, pieces, prefix_counts, token_files
 
 
 def _ids(name, texts):
@@ -29,6 +30,19 @@ def test_token_counts_equal_library(docs, texts):
     assert got == {i: len(x) for i, x in _ids("word_bpe_49k.json", texts).items()}
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_random_texts_equal_library(name):
+    """Made-up strings of letters, spaces of all kinds, control characters and special tokens."""
+    rng = random.Random(8)
+    parts = [*"ab Z9'.,é\u00a0\u2003\n\t\r", *map(chr, range(0x1A, 0x22)), "\x85", "'s", "the ", " of", "<|endoftext|>"]
+    texts = {i: "".join(rng.choices(parts, k=rng.randrange(30))) for i in range(3000)}
+    coder, want = pieces.library_ids(name), _ids(name, texts)
+    counter = prefix_counts.prefix_counter(name)
+    assert [array("I", ids).tolist() for ids in coder.code_all(texts.values())] == list(want.values())
+    assert [array("I", coder.code(text)).tolist() for text in texts.values()] == list(want.values())
+    assert [counter.count(text) for text in texts.values()] == [len(ids) for ids in want.values()]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_every_prefix_count_equals_library(name, texts):
     counter = prefix_counts.prefix_counter(name)
