@@ -147,7 +147,8 @@ class Index:
         blocks = wanted.groupBy("block", "term").agg(F.collect_list("item_id").alias("items"))
         blocks = blocks.join(self.terms.select("term", "weight"), "term")
         listed = wanted.select("block").distinct().select("block", F.lit(DOCUMENTS).alias("term"))
-        blocks = blocks.unionByName(listed, allowMissingColumns=True)
+        # stored, so that Spark knows its size and takes a small one to the index, not the index to it
+        blocks = stored(blocks.unionByName(listed, allowMissingColumns=True), "search-terms")
         rows = self.postings.unionByName(self.pairs, allowMissingColumns=True).join(blocks, "term")
         order = ["block", "shard", "term", "place"]
         met = rows.repartition("block", "shard").sortWithinPartitions(*order)
