@@ -89,7 +89,7 @@ def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             key = hashlib.blake2b(data, digest_size=16).digest()
             if key in seen:
-                hashes, times = np.array([doc], np.uint64), np.array([COPY])
+                hashes, times = np.array([doc], np.int64).view(np.uint64), np.array([COPY])
             else:
                 hashes, times = np.unique(anchors(data)[0], return_counts=True)
             seen.add(key)

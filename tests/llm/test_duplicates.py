@@ -127,3 +127,10 @@ def test_similar_vectors_equal_brute_force(spark):
 def test_empty_tables(no_docs):
     assert ngram_join.near_duplicates(no_docs).count() == 0
     assert substring_dedup.removal_digests(no_docs).count() == 0
+
+
+def test_copies_with_negative_ids(spark):
+    text = "A passage of more than a hundred bytes that stands in two documents. " * 2
+    rows = spark.createDataFrame([(-1, text), (-2, text), (3, "short")], "doc_id long, text string")
+    removed = {r.doc_id: (r.n_removed, r.n_spans) for r in substring_dedup.removal_digests(rows).collect()}
+    assert removed[-1] == (len(text), 1) and removed[3] == (0, 0) and removed[-2][0] < len(text)
