@@ -2,14 +2,15 @@
 
 A piece is short, so its parts and the merge ranks between neighbours sit in two
 small lists. The lowest rank is found by scanning, the border there is deleted
-and only the two ranks beside it are looked up again. No heap or linked list is
-needed, and the result equals that of the library for the same vocabulary file.
+and only the two ranks beside it are looked up again. Only the rare long piece
+takes a heap. The result equals that of the library for the same vocabulary file.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
+import heapq
 from array import array
 from collections.abc import Iterator
 
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame
 from marquee.llm.pieces import PieceCoder, byte_characters, vocabulary_path
 
 NO_MERGE = 1 << 60
+#: Bytes up to which scanning a piece for its lowest rank is the faster way.
+SHORT = 200
 
 
 @functools.cache
@@ -49,9 +52,9 @@ class RankArrayBPE:
         """Ids of one piece."""
         parts = [self.byte_ids[b] for b in piece]
         rank_of = self.merges.get
-        ranks = [rank_of(pair, NO_MERGE) for pair in zip(parts, parts[1:])]
-        if len(parts) > 200:
+        if len(parts) > SHORT:
             return self.merge_long(parts)
+        ranks = [rank_of(pair, NO_MERGE) for pair in zip(parts, parts[1:])]
         while ranks:
             lowest = min(ranks)
             if lowest == NO_MERGE:
@@ -66,25 +69,27 @@ class RankArrayBPE:
         return parts
 
     def merge_long(self, parts: list[int]) -> list[int]:
-        """The same for a long piece: each sweep makes every merge of the lowest rank.
+        """The same for a long piece, with a heap of ranks and linked neighbours.
 
-        A merge only makes pairs of higher rank, so the sweep changes nothing in
-        the outcome but keeps pieces of many thousand bytes from costing their square.
+        Time grows with the length times its logarithm.
         """
-        while True:
-            pairs = [self.merges.get(pair, NO_MERGE) for pair in zip(parts, parts[1:])]
-            lowest = min(pairs, default=NO_MERGE)
-            if lowest == NO_MERGE:
-                return parts
-            merged, i = [], 0
-            while i < len(parts):
-                if i < len(pairs) and pairs[i] == lowest:
-                    merged.append(lowest & 0xFFFFF)
-                    i += 2
-                else:
-                    merged.append(parts[i])
-                    i += 1
-            parts = merged
+        rank_of, end = self.merges.get, len(parts)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        waiting = [(rank, i) for i, pair in enumerate(zip(parts, parts[1:])) if (rank := rank_of(pair))]
+        heapq.heapify(waiting)
+        while waiting:
+            rank, i = heapq.heappop(waiting)
+            j = after[i]
+            if parts[i] is None or j == end or rank_of((parts[i], parts[j])) != rank:
+                continue  # one of the two parts has been merged since
+            parts[i], parts[j] = rank & 0xFFFFF, None
+            after[i] = j = after[j]
+            if j < end:
+                before[j] = i
+            for left, right in ((before[i], i), (i, j)):
+                if left >= 0 and right < end and (rank := rank_of((parts[left], parts[right]))):
+                    heapq.heappush(waiting, (rank, left))
+        return [part for part in parts if part is not None]
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 
 from marquee.llm import ngram_join, substring_dedup, vector_duplicates
 from marquee.llm.shingles import shingle_set
@@ -124,6 +125,23 @@ def test_similar_vectors_equal_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == {i: (links[i], want[i], want[i] == i) for i in units}
 
 
+def test_similar_vectors_in_a_crowd(spark):
+    """Pairs just above the threshold among many vectors just below it, and many copies of one vector."""
+    rng = np.random.default_rng(4)
+    crowd = np.eye(64)[0] + rng.normal(0, 0.0255, (20_000, 64))  # cosines of about 0.96
+    crowd[1::20] = crowd[::20] + rng.normal(0, 0.0175, (1000, 64))
+    crowd[2:400:20] = crowd[2]
+    units = crowd / np.linalg.norm(crowd, axis=1)[:, None]
+    near = np.concatenate([units[i : i + 1000] @ units.T >= 0.98 for i in range(0, len(units), 1000)])
+    np.fill_diagonal(near, True)
+    want = vector_duplicates.linked_across(near)[0]
+    frame = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(crowd)), "label": "x", "embedding": crowd.tolist()}), "vec_id long, label string, embedding array<double>")
+    got = vector_duplicates.near_duplicate_vectors(frame).toPandas().sort_values("vec_id")
+    assert near.sum() > len(crowd) + 1000
+    assert (got["n_links"].to_numpy() == near.sum(axis=1) - 1).all()
+    assert (got["component_id"].to_numpy() == want).all()
+
+
 def test_empty_tables(no_docs):
     assert ngram_join.near_duplicates(no_docs).count() == 0
     assert substring_dedup.removal_digests(no_docs).count() == 0
