@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import stored
+from marquee.session import drop_stored, stored
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -33,13 +33,18 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         if nodes is None:
             nodes = chosen
         else:
+            before = nodes
             later = chosen.select(F.col("node").alias("merged"), F.col("merged").alias("next"))
             nodes = nodes.join(later, "merged", "left").select("node", F.coalesce("next", "merged").alias("merged"))
             nodes = stored(nodes, "merged-so-far")
+            drop_stored(before)
         to_a = chosen.select(F.col("node").alias("a"), F.col("merged").alias("new_a"))
         to_b = chosen.select(F.col("node").alias("b"), F.col("merged").alias("new_b"))
         moved = pairs.join(to_a, "a").join(to_b, "b").select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
-        pairs = stored(moved.where("a <> b").distinct(), "links")
+        fewer = stored(moved.where("a <> b").distinct(), "links")
+        drop_stored(pairs, *([] if nodes is chosen else [chosen]))
+        pairs = fewer
+    drop_stored(pairs)
     if nodes is None:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component")).where("false")
     smallest = stored(nodes.groupBy("merged").agg(F.min("node").alias("component")), "components")

@@ -9,9 +9,13 @@ from __future__ import annotations
 
 import gc
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders of the tables that ``stored`` wrote and that are still in use.
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as set on the session."""
@@ -42,7 +46,22 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """
     folder = fresh_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _folders[table] = folder
+    return table
+
+
+def drop_stored(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` wrote in this run, once nothing will read them again.
+
+    Only the very DataFrame that ``stored`` returned names its folder; any other is left alone.
+    """
+    for table in tables:
+        folder = _folders.pop(table, None)
+        if folder:
+            spark = table.sparkSession
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def free_shuffle_files(spark: SparkSession) -> None:
