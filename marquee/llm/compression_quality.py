@@ -5,13 +5,14 @@ compressed with each, in chunks short enough for the dictionary to matter. The n
 difference of the two sizes, with the share that is left of the text, is calibrated by a
 logistic curve on labelled texts that the dictionaries have not seen.
 
-Only the fit uses a sample, of at most ``max_labelled`` labelled texts. Every text is scored
-whole.
+Only the fit uses a sample, of at most ``max_labelled`` labelled texts. Every text is learnt
+from and scored whole.
 """
 
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,14 +20,14 @@ import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType
+
+from marquee.session import drop_stored, stored
 
 CHUNK = 1500
 DICTIONARY_BYTES = 64 << 10
 #: Labelled texts that a fit reads at most; half train dictionaries, half the curve.
 MAX_LABELLED = 6000
-#: Chunks taken from one training text at most, evenly spread, so that long texts don't rule.
-CHUNKS_PER_TEXT = 8
 THRESHOLD = 0.3
 
 
@@ -86,17 +87,27 @@ def fit_curve(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-2) -
 
 
 def train_dictionary(texts: pd.Series) -> bytes:
-    """A dictionary from chunks spread over the texts; plain content if there are too few."""
-    samples = []
-    for text in texts:
-        parts = chunks(text)
-        samples += parts[:: -(-len(parts) // CHUNKS_PER_TEXT)] if parts else []
+    """A dictionary from the chunks of the texts; plain content if there are too few."""
+    samples = [part for text in texts for part in chunks(text)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:  # fewer samples than the training needs
         return b"".join(samples)[-DICTIONARY_BYTES:].rjust(8, b" ")
 
 
+def _dictionaries(texts: pd.DataFrame) -> pd.DataFrame:
+    in_order = texts.sort_values(["doc_id", "text"])
+    return pd.DataFrame({"quality": texts["quality"].iloc[:1], "dictionary": [train_dictionary(in_order["text"])]})
+
+
+def _measured(model: QualityModel):
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"quality": batch["quality"], "features": [model.features(t) for t in batch["text"]]})
+
+    return measure
+
+
 def train(docs: DataFrame, labels: DataFrame, folds: int = 5, max_labelled: int = MAX_LABELLED) -> QualityModel:
     """Fit on labelled documents outside fold 0.
 
@@ -107,29 +118,24 @@ def train(docs: DataFrame, labels: DataFrame, folds: int = 5, max_labelled: int
     labelled = labels.where(F.col("quality").isin(0, 1) & (fold(folds) != 0)).groupBy("doc_id")
     chosen = labelled.agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
-    sample = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", _spread("text").alias("text"))
-    sample = sample.toPandas().sort_values(["doc_id", "text"], ignore_index=True)
-    for_curve = sample.index % 2 == 1
-    first = sample[~for_curve]
-    model = QualityModel(*(train_dictionary(first["text"][first["quality"] == q]) for q in (1, 0)))
-    rest = sample[for_curve]
+    half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
+    sample = stored(texts.join(F.broadcast(chosen), "doc_id").withColumn("half", half), "labelled-texts")
+
+    kinds = "quality long, dictionary binary"
+    trained = sample.where("half = 0").groupBy("quality").applyInPandas(_dictionaries, kinds).collect()
+    dictionaries = {row["quality"]: bytes(row["dictionary"]) for row in trained}
+    model = QualityModel(*(dictionaries.get(q, b" " * 8) for q in (1, 0)))
+    rest = sample.where("half = 1").select("quality", "text").mapInPandas(_measured(model), "quality long, features array<double>")
+    rest = rest.toPandas().sort_values("features", key=lambda c: c.map(tuple))
     if rest["quality"].nunique() < 2:
-        share = sample["quality"].mean() if len(sample) else 1.0
+        share = sample.agg(F.avg("quality")).first()[0]
+        share = 1.0 if share is None else share
         odds = np.log((share + 0.01) / (1.01 - share))
-        return QualityModel(model.good, model.bad, (float(odds), 0.0, 0.0, 0.0, 0.0, 0.0))
-    features = np.array([model.features(t) for t in rest["text"]])
-    return QualityModel(model.good, model.bad, tuple(fit_curve(features, rest["quality"].to_numpy()).tolist()))
-
-
-@F.pandas_udf(StringType())
-def _spread(texts: pd.Series) -> pd.Series:
-    """At most CHUNKS_PER_TEXT chunks of each training text, evenly spread."""
-
-    def some(text: str) -> str:
-        parts = chunks(text)
-        return b"".join(parts[:: -(-len(parts) // CHUNKS_PER_TEXT)]).decode("utf-8", "ignore") if parts else ""
-
-    return texts.map(some)
+        weights = (float(odds), 0.0, 0.0, 0.0, 0.0, 0.0)
+    else:
+        weights = tuple(fit_curve(np.array(rest["features"].tolist()), rest["quality"].to_numpy()).tolist())
+    drop_stored(sample)
+    return QualityModel(model.good, model.bad, weights)
 
 
 def scorer(model: QualityModel):

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.shingles import word_hashes
-from marquee.session import free_shuffle_files, stored
+from marquee.session import drop_stored, free_shuffle_files, stored
 
 #: Most frequent words, and pairs, whose entries every task holds; the others' are joined.
 HELD = 1 << 18
@@ -130,6 +130,7 @@ def train(docs: DataFrame) -> KatzModel:
     if not freed:
         factor = factor * (1 - unknown)
 
+    counted = pairs, words
     words = words.withColumn("p", _factor(F.col("n_word"), factor) * F.col("n_word") / float(max(1, n)))
     pairs = _with_word(pairs, "after", words, least).withColumn("kept", _factor(F.col("n"), pair_factor) * F.col("n"))
     histories = pairs.groupBy(F.col("before").alias("word")).agg(
@@ -145,7 +146,10 @@ def train(docs: DataFrame) -> KatzModel:
     words = stored(words, "word-entries")
     free_shuffle_files(docs.sparkSession)
     pairs = _with_word(pairs, "before", words.select("word", "n_word", "backoff"), least)
-    pairs = stored(pairs.select(_pair_key().alias("key"), "n", (F.log10(F.col("kept") / F.col("p")) - F.col("backoff")).alias("gain")), "pair-entries")
+    gain = (F.log10(F.col("kept") / F.col("p")) - F.col("backoff")).cast("float")
+    pairs = stored(pairs.select(_pair_key().alias("key"), "n", gain.alias("gain")), "pair-entries")
+    drop_stored(*counted)
+    free_shuffle_files(docs.sparkSession)
 
     entries = words.select(F.col("word").alias("key"), F.col("n_word").alias("n"), "gain", (F.col("n_word") >= least).alias("held"))
     entries = entries.unionByName(pairs.select("key", F.lit(0).cast("long").alias("n"), "gain", (F.col("n") >= least_pair).alias("held")))

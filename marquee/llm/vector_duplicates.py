@@ -15,6 +15,7 @@ writing out the pairs of a group. Equal vectors count as one until the end.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.components import smallest_reachable
-from marquee.session import stored
+from marquee.session import drop_stored, stored
 
 SIMILAR = 0.98
 #: Passes in one round.
@@ -167,8 +168,7 @@ def _wide_groups(vectors: DataFrame, similar: float, wide: float, passes: int) -
     """node, component: groups that hold both vectors of each similar pair."""
     order = ["number", "label", "size", "code", "vec_id"]
     kinds = ", ".join(f"{name} {kind}" for name, kind in vectors.dtypes) + ", number int, code long"
-    links = groups = None
-    first = 0
+    rounds, groups, first = [], None, 0
     while True:
         coded = vectors.mapInPandas(_coded(range(first, first + passes)), kinds)
         in_order = coded.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -177,9 +177,11 @@ def _wide_groups(vectors: DataFrame, similar: float, wide: float, passes: int) -
             of_a, of_b = (groups.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
             apart = found.where("close").join(of_a, "a", "left").join(of_b, "b", "left")
             if apart.where("of_a is null or of_b is null or of_a <> of_b").isEmpty():
+                drop_stored(found, *rounds)
                 return groups
-        links = found if links is None else links.unionByName(found)
-        groups = stored(smallest_reachable(links), "vector-groups")
+            drop_stored(groups)
+        rounds.append(found)
+        groups = stored(smallest_reachable(functools.reduce(DataFrame.unionByName, rounds)), "vector-groups")
         first += passes
 
 
@@ -220,6 +222,7 @@ def near_duplicate_vectors(embeddings: DataFrame, similar: float = SIMILAR, pass
         ),
         "linked-vectors",
     )
+    drop_stored(groups, links, vectors)
     found = valid.join(found, alike).select("vec_id", "n_links", "component")
     component = F.coalesce("component", "vec_id")
     return rows.select("vec_id").join(found, "vec_id", "left").select(
