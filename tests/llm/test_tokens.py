@@ -97,3 +97,12 @@ def test_packing_places_every_token_once(docs, texts, no_docs):
         ends[r.sequence_id] = r.offset + r.length
     assert max(ends.values()) <= 256 and sum(ends.values()) >= 0.95 * 256 * len(ends)
     assert packing.pack_documents(no_docs).count() == 0
+
+
+def test_long_pieces_equal_library():
+    """Made-up pieces without a border, on both sides of the length where merging changes its way."""
+    rng = random.Random(9)
+    texts = {(letters, n): "".join(rng.choices(letters, k=n)) for letters in ("ab", "etaoinshrdlu", "éa") for n in (199, 200, 201, 20_000)}
+    coder = bpe.rank_array_bpe("byte_bpe_50k.json")
+    texts |= {0: "a" * 5000, 1: "the" * 300}
+    assert {i: array("I", coder.encode(t)).tolist() for i, t in texts.items()} == _ids("byte_bpe_50k.json", texts)
