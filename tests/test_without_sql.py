@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 import re
 import unicodedata
 from collections import Counter, defaultdict
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee import runs
 from marquee.catalog import Catalog
+from marquee.operators import similarity
 from marquee.plans import learning, titles
 from marquee.sources.catalog import TITLE_COLUMNS
 from marquee.sources.tsv import scan_title_lines_inferred
@@ -112,6 +114,37 @@ def test_similar_names_small_rows(spark):
     assert got == {("t1", "t2"): 6 / 7}
 
 
+def test_similar_sets_of_all_sizes(spark):
+    """Random sets up to 70 words, with near copies of each, equal a comparison of all pairs."""
+    draw = random.Random(5)
+    vocabulary = [f"w{n}" for n in range(300)]
+    sets = set()
+    for _ in range(400):
+        words = draw.sample(vocabulary, draw.choice([1, 2, 3, 4, 5, 6, 9, 10, 15, 16, 17, 31, 33, 50, 70]))
+        sets.add(frozenset(words))
+        changed = words[draw.randint(0, 1 + len(words) // 9) :] + draw.sample(vocabulary, draw.randint(0, 1 + len(words) // 9))
+        sets.add(frozenset(changed or words))
+    rows = spark.createDataFrame([(f"{n:04d}", sorted(words)) for n, words in enumerate(sets)], "set_key string, words array<string>")
+    for threshold in (0.8, 0.65, 0.3):
+        want = {
+            (f"{i:04d}", f"{j:04d}")
+            for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2)
+            if len(a & b) >= threshold * len(a | b) - 1e-12
+        }
+        assert {(r.key_a, r.key_b) for r in similarity.set_similarity_join(rows, threshold).collect()} == want
+        assert want
+
+
+def test_common_words_alone_join_no_sets(spark):
+    """Names that share four common words and differ in two others are never compared."""
+    names = [["and", "in", "of", "the", f"a{n}", f"b{n}"] for n in range(300)]
+    rows = spark.createDataFrame([(" ".join(words), words) for words in names], "set_key string, words array<string>")
+    ranked = rows.selectExpr("set_key", "size(words) AS size", "concat(slice(words, 5, 2), slice(words, 1, 4)) AS ordered_words")
+    keys = similarity._keys(ranked, 0.8)
+    assert keys.groupBy("low", "high", "key").count().where("count > 1").isEmpty()
+    assert not keys.isEmpty()
+
+
 def test_approx_distinct_within_two_percent(spark):
     root = scale_dir("sf0.01")
     credits = Catalog(spark, root).credits
