@@ -45,56 +45,90 @@ NONE_YET = 0.0
 CHANGE = "tconst string, kind int, place long, at long, update_id long, rating double, earlier_rating double"
 CHANGE_COLUMNS = [column.split()[0] for column in CHANGE.split(", ")]
 KEYS = CHANGE_COLUMNS[:3]
+#: A change as the state's arrays hold it, with the number of its title in place of the id.
+ROW = np.dtype([("title", "<i8"), ("kind", "<i4"), ("place", "<i8"), *UPDATE.descr, ("earlier_rating", "<f8")])
 
 
-def one_per_time(updates: np.ndarray) -> np.ndarray:
-    """The updates in order of their time; of several at one time the greatest id counts."""
-    updates = np.sort(updates, order=["at", "update_id"])
-    return updates[np.append(updates["at"][1:] != updates["at"][:-1], True)] if len(updates) else updates
+def one_per_time(title: np.ndarray, updates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The updates in order of their title and time; of several at one time the greatest id counts."""
+    order = np.lexsort((updates["update_id"], updates["at"], title))
+    title, updates = title[order], updates[order]
+    last = np.ones(len(title), bool)
+    last[:-1] = (title[1:] != title[:-1]) | (updates["at"][1:] != updates["at"][:-1])
+    return title[last], updates[last]
 
 
-def comparisons(updates: np.ndarray, start: int, end: int, span: int) -> dict[tuple, tuple]:
-    """What a stretch's updates say: each one's comparison, and the stretch's last updates.
+def comparisons(title: np.ndarray, updates: np.ndarray, start: int, end: int, span: int) -> np.ndarray:
+    """What a stretch's ordered updates say: each one's comparison, and each title's last updates.
 
-    (kind, place) -> (at, update_id, rating, earlier rating or NONE_YET)
+    All titles are compared at once: laid end to end, their times make one ascending line.
     """
-    own = updates[updates["at"] >= start]
-    earlier = np.searchsorted(updates["at"], own["at"] - span, side="right") - 1
-    ratings = updates["rating"][earlier].tolist() if len(own) else []
-    out = {
-        (COMPARISON, row[0]): (*row, rating if at >= 0 else NONE_YET) for row, at, rating in zip(own.tolist(), earlier.tolist(), ratings)
-    }
-    for kind, last in ((LAST_BEFORE_SPAN, own[own["at"] < end - span][-1:]), (LAST, own[-1:])):
-        out |= {(kind, start // (end - start)): (*row, NONE_YET) for row in last.tolist()}
-    return out
+    at = updates["at"]
+    line = title * (end - start + span) + (at - (start - span))
+    own = np.flatnonzero(at >= start)
+    earlier = np.searchsorted(line, line[own] - span, side="right") - 1
+    found = (earlier >= 0) & (title[earlier] == title[own])
+    parts = [(COMPARISON, own, at[own], np.where(found, updates["rating"][earlier], NONE_YET))]
+    for kind, before in ((LAST_BEFORE_SPAN, end - span), (LAST, end)):
+        those = own[at[own] < before]
+        parts.append((kind, those[np.diff(title[those], append=-1) != 0], start // (end - start), NONE_YET))
+    rows = np.empty(sum(len(part[1]) for part in parts), ROW)
+    first = 0
+    for kind, those, place, rating in parts:
+        part = rows[first : first + len(those)]
+        part["title"], part["kind"], part["place"], part["earlier_rating"] = title[those], kind, place, rating
+        for name in UPDATE.names:
+            part[name] = updates[name][those]
+        first += len(those)
+    return rows
+
+
+def _told(rows: np.ndarray, min_drop: float) -> np.ndarray:
+    """Whether readers need a row; comparisons that are settled and no alert are no news.
+
+    Readers round the drop and compare it again, so one just below the limit is told too.
+    """
+    return (rows["earlier_rating"] == NONE_YET) | (rows["earlier_rating"] - rows["rating"] >= min_drop - 1e-6)
 
 
-def _tracker(span: int, min_drop: float, stretch: int):
-    def told(change: tuple | None) -> bool:
-        """Whether readers need a change; comparisons that are settled and no alert are no news."""
-        return change is not None and (change[3] == NONE_YET or round(change[3] - change[2], 6) >= min_drop)
+def _news(before: np.ndarray, after: np.ndarray, min_drop: float) -> np.ndarray:
+    """The rows of ``after`` that are new or other than before, if readers need them or were told before."""
+    if not len(before):
+        return after[_told(after, min_drop)]
+    rows = np.concatenate([before, after])
+    is_after = np.arange(len(rows)) >= len(before)
+    order = np.lexsort((is_after, rows["place"], rows["kind"], rows["title"]))
+    rows, is_after = rows[order], is_after[order]
+    told = _told(rows, min_drop)
+    known = np.zeros(len(rows), bool)  # the row above says what was known before
+    known[1:] = np.logical_and.reduce([rows[name][1:] == rows[name][:-1] for name in ("title", "kind", "place")])
+    other = np.ones(len(rows), bool)
+    other[1:] = rows[1:] != rows[:-1]
+    return rows[is_after & other & (told | (known & np.roll(told, 1)))]
 
+
+def _tracker(span: int, min_drop: float, stretch: int):
     def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         """Add new updates to the state of their titles; give the comparisons that they change."""
         start, end = key[1] * stretch, (key[1] + 1) * stretch
         kept = dict(zip(*state.get)) if state.exists else {}
-        rows = pd.concat(list(batches)).sort_values("tconst", kind="stable")
-        new = np.rec.fromarrays([rows["at"], rows["update_id"], rows["rating"]], dtype=UPDATE)
-        titles, first = np.unique(rows["tconst"].to_numpy(), return_index=True)
-        news = []
-        for title, added in zip(titles, np.split(new, first[1:])):
-            old = np.frombuffer(bytes(kept.get(title, b"")), UPDATE)
-            updates = one_per_time(np.concatenate([old, added]))
-            kept[title] = updates.tobytes()
-            before, after = comparisons(old, start, end, span), comparisons(updates, start, end, span)
-            news += [
-                (title, *at, *change)
-                for at, change in after.items()
-                if change != before.get(at) and (told(change) or told(before.get(at)))
-            ]
+        rows = pd.concat(list(batches))
+        added_to, titles = pd.factorize(rows["tconst"].to_numpy(object))
+        added = np.empty(len(rows), UPDATE)
+        for name in UPDATE.names:
+            added[name] = rows[name]
+        held = [kept.get(title, b"") for title in titles]
+        old = np.frombuffer(b"".join(held), UPDATE)
+        old_of = np.repeat(np.arange(len(titles)), [len(updates) // UPDATE.itemsize for updates in held])
+        title, updates = one_per_time(np.concatenate([old_of, added_to]), np.concatenate([old, added]))
+        ends = (np.cumsum(np.bincount(title)) * UPDATE.itemsize).tolist()
+        data = updates.tobytes()
+        kept.update((name, data[first:last]) for name, first, last in zip(titles, [0, *ends], ends))
         state.update((list(kept), list(kept.values())))
-        if news:
-            yield pd.DataFrame(news, columns=CHANGE_COLUMNS)
+        before = comparisons(old_of, old, start, end, span)
+        news = _news(before, comparisons(title, updates, start, end, span), min_drop)
+        if len(news):
+            yield pd.DataFrame({"tconst": titles[news["title"]]} | {name: news[name] for name in CHANGE_COLUMNS[1:]})
 
     return track
 

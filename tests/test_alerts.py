@@ -54,3 +54,26 @@ def test_comparisons_across_stretches(spark, tmp_dir):
     frame.repartition(1).write.parquet(f"{tmp_dir}/in/rating_updates.parquet")
     found = {r.update_id: (r.earlier_rating, r.rating_drop) for r in runs.rating_drop_alerts(spark, f"{tmp_dir}/in", f"{tmp_dir}/out").collect()}
     assert found == {2: (8.0, 1.0), 3: (8.0, 2.0), 4: (6.0, 1.0), 5: (6.0, 1.5), 6: (5.0, 1.0)}
+
+
+def test_many_titles_are_compared_at_once():
+    """Each title's updates only meet its own earlier ones, though all titles share one pass."""
+    draw = np.random.default_rng(3)
+    span, start, end = 10, 100, 200
+    title = draw.integers(0, 40, 600)
+    updates = np.empty(600, alerts.UPDATE)
+    updates["at"], updates["update_id"], updates["rating"] = draw.integers(start - span, end, 600), np.arange(600), draw.integers(1, 11, 600)
+    counted = {}
+    for name, (at, number, rating) in zip(title.tolist(), updates.tolist()):
+        counted.setdefault(name, {})[at] = (number, rating)  # ids ascend, so the last one counts
+    want = {
+        (name, at): (number, rating, seen[max(earlier)][1] if (earlier := [t for t in seen if t <= at - span]) else alerts.NONE_YET)
+        for name, seen in counted.items()
+        for at, (number, rating) in seen.items()
+        if at >= start
+    }
+    rows = alerts.comparisons(*alerts.one_per_time(title, updates), start, end, span)
+    got = {(r["title"], r["at"]): (r["update_id"], r["rating"], r["earlier_rating"]) for r in rows if r["kind"] == alerts.COMPARISON}
+    assert got == want
+    lasts = {r["title"]: r["at"] for r in rows if r["kind"] == alerts.LAST}
+    assert lasts == {name: max(seen) for name, seen in counted.items() if max(seen) >= start}
