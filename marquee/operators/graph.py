@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.components import smallest_reachable
-from marquee.operators.skew import DEFAULT_HOT_ROWS, hot_keys, salted_join
+from marquee.operators.skew import DEFAULT_HOT_ROWS, SALT, hot_keys, salt_large, salt_small, salted_join
 
 
 def _cut(frame: DataFrame) -> DataFrame:
@@ -86,48 +86,61 @@ def pagerank(
 
     rank(v) = (1 - d) / N + d * sum over neighbours u of rank(u) / degree(u).
     Every node has an edge, so there are no dangling nodes and ranks sum to 1.
-    Each round updates titles from the current person ranks and then persons
-    from the new title ranks (Gauss-Seidel order), so the error shrinks by
-    about d squared per round. Rounds continue until the largest relative
-    change is below ``tolerance``; the remaining error is then at most about
-    ``tolerance * d / (1 - d)`` relative. Title ranks are a fixed positive
-    combination of person ranks, so a relative change below ``tolerance`` in
-    every person bounds the titles' next change too: only person ranks are
-    checkpointed and compared each round, and title ranks are computed once
-    more at the end. Degrees come from fixed tables, so each round refers to
-    the previous ranks once. The final ranks are scaled to sum to exactly 1,
-    as the fixed point does.
+    Each round computes titles from the current person ranks and then persons
+    from the new title ranks. By itself that step shrinks the error by about d
+    squared. Its eigenvalues are real and lie between 0 and d squared, so the
+    steps are combined as Chebyshev's method does, which shrinks the error by
+    0.31 a round at d = 0.85 and takes a third of the rounds. Rounds continue until the
+    step changes no person's rank by more than ``tolerance``, relative; the
+    remaining error is then at most about ``tolerance * d / (1 - d)`` relative.
+    Title ranks are a fixed positive combination of person ranks, so they are
+    only computed once more at the end. The edges are dealt out by person and by
+    title once and kept so: a round moves ranks and sums, never edges. The final
+    ranks are scaled to sum to exactly 1, as the fixed point does.
     """
     edges = edges.checkpoint()
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = _cut(hot_keys(edges, ["title_id"], hot_rows))
-    persons = edges.groupBy("person_id").agg(F.count(F.lit(1)).alias("deg")).checkpoint()
-    titles = edges.groupBy("title_id").agg(F.count(F.lit(1)).alias("deg")).checkpoint()
-    n = persons.count() + titles.count()
+    by_person = edges.repartition(parts, "person_id").persist()
+    by_title = salt_large(edges, hot, ["title_id"]).repartition(parts, "title_id", SALT).persist()
+    persons = by_person.groupBy("person_id").agg(F.count(F.lit(1)).alias("deg"))
+    n = persons.count() + edges.select("title_id").distinct().count()
     base = (1.0 - damping) / n
-
-    def spread(ranks: DataFrame, key: str, to: str, degrees: DataFrame) -> DataFrame:
-        joined = salted_join(edges, ranks, [key], hot=hot) if key == "title_id" else edges.join(ranks, key)
-        incoming = joined.groupBy(to).agg(F.sum(F.col("rank") / F.col("deg")).alias("s"))
-        return degrees.join(incoming, to, "left").select(
-            to, "deg", (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank")
-        )
-
-    p_rank = persons.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    for _ in range(max_rounds):
-        t_new = spread(p_rank, "person_id", "title_id", titles)
-        p_new = _cut(spread(t_new, "title_id", "person_id", persons))
-        worst = (
-            p_new.join(p_rank.select("person_id", F.col("rank").alias("old")), "person_id")
-            .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")))
-            .first()[0]
-            or 0.0
+    updated = F.lit(base) + F.lit(damping) * F.sum(F.col("rank") / F.col("deg"))
+
+    def title_ranks(ranks: DataFrame) -> DataFrame:
+        joined = by_person.join(ranks.select("person_id", "deg", "rank"), "person_id")
+        return joined.groupBy("title_id").agg(F.count(F.lit(1)).alias("deg"), updated.alias("rank"))
+
+    p_rank = _cut(persons.select("*", F.lit(1.0 / n).alias("rank"), F.lit(0.0).alias("before")))
+    reach = damping**2 / (2.0 - damping**2)
+    weight = 1.0
+    for number in range(max_rounds):
+        spread = by_title.join(salt_small(title_ranks(p_rank), hot, ["title_id"]), ["title_id", SALT])
+        stepped = spread.groupBy("person_id").agg(updated.alias("stepped"))
+        step = F.col("stepped") - F.col("rank")
+        ahead = F.lit(2.0 / (2.0 - damping**2)) * step + F.col("rank") - F.col("before")
+        p_new = _cut(
+            p_rank.join(stepped, "person_id").select(
+                "person_id",
+                "deg",
+                (F.lit(weight) * ahead + F.col("before")).alias("rank"),
+                F.col("rank").alias("before"),
+                "stepped",
+            )
         )
-        p_rank = p_new
+        change = F.abs(F.col("stepped") - F.col("before")) / F.abs("stepped")
+        worst = p_new.agg(F.max(change)).first()[0] or 0.0
         if worst < tolerance:
+            p_rank = p_new.select("person_id", "deg", F.col("stepped").alias("rank"))
             break
+        p_rank = p_new.drop("stepped")
+        weight = 1.0 / (1.0 - reach**2 * (weight / 4.0 if number else 0.5))
     else:
         raise RuntimeError(f"ranks still changing after {max_rounds} rounds")
-    t_rank = _cut(spread(p_rank, "person_id", "title_id", titles))
+    t_rank = _cut(title_ranks(p_rank))
+    by_person.unpersist()
+    by_title.unpersist()
     ranks = p_rank.select(
         F.col("person_id").alias("node_id"), F.lit("person").alias("node_kind"), "rank"
     ).unionByName(
