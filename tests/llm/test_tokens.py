@@ -43,6 +43,18 @@ def test_random_texts_equal_library(name):
     assert [counter.count(text) for text in texts.values()] == [len(ids) for ids in want.values()]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_rare_words_are_forgotten_and_ids_stay_right(name, monkeypatch):
+    """Made-up texts of a few common words and many that come once."""
+    monkeypatch.setattr(pieces, "TOGETHER", 1000)
+    monkeypatch.setattr(pieces, "NUMBERED", 5000)
+    rng = random.Random(10)
+    texts = {i: " ".join(rng.choice(["the", "River,", "J\u030c", f"x{rng.randrange(10**9)}"]) for _ in range(40)) for i in range(500)}
+    coder = pieces.LibraryCoder(pieces.vocabulary_path(name))
+    assert [array("I", ids).tolist() for ids in coder.code_all(texts.values())] == list(_ids(name, texts).values())
+    assert len(coder.numbers) < 1500 and "River," in coder.numbers
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_every_prefix_count_equals_library(name, texts):
     counter = prefix_counts.prefix_counter(name)
