@@ -24,6 +24,7 @@ from itertools import chain, islice
 import numpy as np
 import regex
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
 #: Pieces of the byte-level vocabulary keep the space before a word.
@@ -40,8 +41,11 @@ NO_SPACES = re.compile("[\x1c-\x1f]")
 #: The spaces that a byte-level piece can start with; pieces never go across them.
 WORD_SPACE = re.compile(r" (?=\S)")
 
+#: Text of characters that every Unicode version takes as letters, digits, spaces or others alike.
+SETTLED = re.compile("[\0-\u024f\u2010-\u2027]*")
+
 #: Characters of text whose new words are worked out together.
-TOGETHER = 1 << 19
+TOGETHER = 1 << 18
 #: Characters of words that one worker numbers before it forgets those met only once.
 NUMBERED = 1 << 22
 #: Longer pieces are worked out each time.
@@ -170,6 +174,10 @@ class LibraryCoder:
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         suffix = self.library.model.end_of_word_suffix or ""
         self.words = suffix == "</w>"
+        #: the same merges for byte-level pieces that are already cut and spelt as in the vocabulary
+        self.merges = Tokenizer(self.library.model)
+        self.merges.pre_tokenizer = WhitespaceSplit()
+        self.spelling = np.array([*map(ord, byte_characters()[:255]), ord(" ")], "<u2")  # no UTF-8 text has byte 255
         vocabulary = self.library.get_vocab()
         #: id -> bytes of text that it stands for
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -212,10 +220,22 @@ class LibraryCoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def split(self, word: str) -> list[str]:
+        """Byte-level pieces of a word with the space before it."""
+        if SETTLED.fullmatch(word):
+            return BYTE_PATTERN.findall(word)
+        return [word[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(word)]
+
+    def merged(self, text: str) -> np.ndarray:
+        """The ids of a text of byte-level words; cutting it here takes half the library's time."""
+        cut = BYTE_PATTERN.findall(text) if SETTLED.fullmatch(text) else chain.from_iterable(self.split(" " + w) for w in text[1:].split(" "))
+        spelt = self.spelling[np.frombuffer(b"\xff".join(map(str.encode, cut)), np.uint8)].tobytes().decode("utf-16-le")
+        return np.array(self.merges.encode_batch_fast([spelt], add_special_tokens=False)[0].ids, np.uint32)
+
     def learn(self, words: list[str]) -> None:
         """Add the ids of new words, which were numbered in this order."""
         text = " " + " ".join(words)
-        ids = self.encode([text])[0]
+        ids = self.encode([text])[0] if self.words else self.merged(text)
         sizes = [len(w.encode()) for w in normalised(text).split()] if self.words else [len(w.encode()) + 1 for w in words]
         borders, read = np.cumsum(sizes), np.cumsum(self.n_bytes[ids])
         ends = np.searchsorted(read, borders, "right")

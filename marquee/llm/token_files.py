@@ -33,7 +33,7 @@ SKIPPED = 0x184D2A5E
 TABLE_END = b"docs"
 ENTRY = np.dtype([("doc_id", "<i8"), ("packed", "<u4"), ("n_tokens", "<u4"), ("crc32", "<u4")])
 #: Bytes of frames that one record gathers.
-RECORD_BYTES = 4 << 20
+RECORD_BYTES = 1 << 18
 
 
 def write_ids(docs: DataFrame, folder: str, vocabulary: str = "byte_bpe_50k.json", end_id: int = 2) -> None:
@@ -92,29 +92,31 @@ def read_documents(file: BinaryIO, wanted: Iterable[int] | None = None) -> Itera
 
 
 def read_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """file, place (order in the file), doc_id, ids of all documents in a folder's files."""
+    """file, place (order in the file), start (ids before it there), doc_id, ids of all documents in a folder's files."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                rows: list[tuple[int, bytes]] = []
-                size = place = 0
-                for row in read_documents(io.BytesIO(content)):
-                    rows.append(row)
-                    size += len(row[1])
+                rows: list[tuple[int, int, int, bytes]] = []
+                size = start = 0
+                for place, (doc, ids) in enumerate(read_documents(io.BytesIO(content))):
+                    rows.append((place, start, doc, ids))
+                    start += len(ids) // 4
+                    size += len(ids)
                     if size > RECORD_BYTES:
-                        yield _rows(path, place, rows)
-                        place, rows, size = place + len(rows), [], 0
+                        yield _rows(path, rows)
+                        rows, size = [], 0
                 if rows:
-                    yield _rows(path, place, rows)
+                    yield _rows(path, rows)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
-    return files.select("path", "content").mapInPandas(read, "file string, place long, doc_id long, ids binary")
+    return files.select("path", "content").mapInPandas(read, "file string, place long, start long, doc_id long, ids binary")
 
 
-def _rows(path: str, place: int, rows: list[tuple[int, bytes]]) -> pd.DataFrame:
-    docs, ids = zip(*rows)
-    return pd.DataFrame({"file": path, "place": range(place, place + len(rows)), "doc_id": docs, "ids": ids})
+def _rows(path: str, rows: list[tuple[int, int, int, bytes]]) -> pd.DataFrame:
+    out = pd.DataFrame(rows, columns=["place", "start", "doc_id", "ids"])
+    out.insert(0, "file", path)
+    return out
 
 
 def written_offsets(docs: DataFrame, vocabulary: str = "byte_bpe_50k.json", end_id: int = 2) -> DataFrame:
@@ -128,30 +130,11 @@ def written_offsets(docs: DataFrame, vocabulary: str = "byte_bpe_50k.json", end_
     folder = fresh_folder(spark, "token-files")
     write_ids(docs, folder, vocabulary, end_id)
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before: dict[str, int] = {}  # ids so far in each file; its documents come in order
-        for batch in batches:
-            sizes = batch["ids"].map(len) // 4
-            starts = []
-            for path, n in zip(batch["file"], sizes):
-                starts.append(before.get(path, 0))
-                before[path] = starts[-1] + n
-            yield pd.DataFrame(
-                {
-                    "file": batch["file"],
-                    "doc_id": batch["doc_id"],
-                    "start_in_file": starts,
-                    "n_tokens": sizes,
-                    "ids_crc32": batch["ids"].map(zlib.crc32),
-                }
-            )
-
-    rows = stored(
-        read_ids(spark, folder).mapInPandas(
-            measure, "file string, doc_id long, start_in_file long, n_tokens long, ids_crc32 long"
-        ),
-        "token-places",
+    n_tokens = (F.length("ids") / 4).cast("long")
+    places = read_ids(spark, folder).select(
+        "file", "doc_id", F.col("start").alias("start_in_file"), n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+    rows = stored(places, "token-places")
     # one row per file: the files' order is that of their documents
     files = rows.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("in_file"))
     before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)

@@ -55,6 +55,26 @@ def test_rare_words_are_forgotten_and_ids_stay_right(name, monkeypatch):
     assert len(coder.numbers) < 1500 and "River," in coder.numbers
 
 
+def test_words_of_any_script_equal_library():
+    """Made-up words; letters that Unicode added late are letters to some libraries only."""
+    parts = ["the", "don't", "caf\u00e9,", "x\n\ny", "12a\u0558b3", "\u208f", "\ua7cea", "\u4e2d\u6587", "\U0001f600!", "\u201cso\u201d", "\xff", "\u0120a"]
+    rng = random.Random(11)
+    texts = {i: " ".join(rng.choices(parts, k=6)) for i in range(200)}
+    coder = pieces.LibraryCoder(pieces.vocabulary_path("byte_bpe_50k.json"))
+    assert [array("I", ids).tolist() for ids in coder.code_all(texts.values())] == list(_ids("byte_bpe_50k.json", texts).values())
+
+
+def test_files_tell_where_documents_start(docs, spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "starts")
+    token_files.write_ids(docs, folder)
+    rows = token_files.read_ids(spark, folder).orderBy("file", "place").collect()
+    sizes = {}
+    for row in rows:
+        assert row.start == sizes.get(row.file, 0)
+        sizes[row.file] = row.start + len(row.ids) // 4
+    assert len(rows) == docs.count()
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_every_prefix_count_equals_library(name, texts):
     counter = prefix_counts.prefix_counter(name)
