@@ -9,16 +9,19 @@ The counts are tables that grow with the corpus, and texts are joined to them. A
 what it adds to backing off. Each word of a text (its end counts as the word before the first)
 is a history once and a next word once, so backing off adds up over single words, and pairs
 never seen need no entry. Tasks hold the entries of the most frequent words and pairs, so that
-no common one gathers in one task; all others are joined.
+no common one gathers in one task. All others, and what texts look up, are dealt by ranges of
+keys; they travel as sorted, compressed arrays, a fraction of the size and work of single rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,14 @@ from marquee.session import drop_stored, free_shuffle_files, stored
 
 #: Most frequent words, and pairs, whose entries every task holds; the others' are joined.
 HELD = 1 << 18
+#: Characters of training texts for each part that pairs, and the other entries, are dealt to.
+PART_LENGTH = 1 << 24
+#: Keys that a task sorts and packs together.
+TOGETHER = 1 << 20
+#: What is added up for each text.
+SUMS = ("n_tokens", "n_known", "base", "gain")
+#: Stands for a doc_id that is null.
+NO_ID = -(1 << 63)
 #: Counts above this are not discounted.
 TRUSTED = 5
 #: Stands for the end of a text; a line feed is in no word.
@@ -55,8 +66,12 @@ def discounts(times_seen: dict[int, int]) -> np.ndarray:
 
 def pair_keys(words: np.ndarray) -> np.ndarray:
     """A hash for each word of a text with the one before it, as ``_pair_key`` gives it."""
-    after = words.view(np.uint64)
-    return np.r_[words[-1:], words[:-1]] ^ (after << np.uint64(1) | after >> np.uint64(63)).view(np.int64)
+    return _mixed(np.r_[words[-1:], words[:-1]], words)
+
+
+def _mixed(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    after = after.view(np.uint64)
+    return before ^ (after << np.uint64(1) | after >> np.uint64(63)).view(np.int64)
 
 
 def _pair_key() -> Column:
@@ -68,25 +83,69 @@ def _pair_key() -> Column:
 class KatzModel:
     """Number of training tokens and of distinct ones, and the entries of words and pairs.
 
-    ``entries`` has key, n (0 for pairs) and gain: what a word adds to the log probability of
-    an unknown one, or a pair to that of backing off. ``held`` are the most frequent, by key.
+    An entry has key, n (0 for pairs) and gain: what a word adds to the log probability of
+    an unknown one, or a pair to that of backing off. ``held`` are the most frequent, by key;
+    ``entries`` are blocks of the others, dealt to ``parts`` equal ranges of keys.
     """
 
     n: int
     distinct: int
     entries: DataFrame
+    parts: int
     held: pd.DataFrame
     log_unknown: float
 
 
-def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        found = [tokens(t) for t in batch["text"]]
-        if found:
-            after = np.concatenate(found)
-            before = np.concatenate([np.r_[END, words[:-1]] for words in found])
-            _, at, times = np.unique(np.concatenate([pair_keys(w) for w in found]), return_index=True, return_counts=True)
-            yield pd.DataFrame({"before": before[at], "after": after[at], "n": times})
+def _squeezed(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second ones and so on, compressed."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def _opened(data: bytes, kind: type) -> np.ndarray:
+    raw = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(raw.T).view(kind).ravel()
+
+
+def _count_pairs(docs: DataFrame, parts: int) -> DataFrame:
+    """before, after, n: how often each word follows another.
+
+    Each task's counts travel in blocks, a pair's part given by its key, so a common word's
+    pairs lie in all parts.
+    """
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, size = [], 0
+        for words in chain((tokens(t) for batch in batches for t in batch["text"]), [None]):
+            if words is not None:
+                found.append(words)
+                size += len(words)
+            if found and (words is None or size >= 4 * TOGETHER):
+                after = np.concatenate(found)
+                before = np.concatenate([np.r_[END, words[:-1]] for words in found])
+                keys, at, times = np.unique(np.concatenate([pair_keys(w) for w in found]), return_index=True, return_counts=True)
+                part = keys.view(np.uint64) % np.uint64(parts)
+                before, after = before[at], after[at]
+                order = np.lexsort((before, part))
+                rows = []
+                for own in np.split(order, np.searchsorted(part[order], np.arange(1, parts, dtype=np.uint64))):
+                    if len(own):
+                        steps = np.diff(before[own], prepend=np.int64(0))
+                        rows.append((int(part[own[0]]), _squeezed(steps), _squeezed(after[own]), _squeezed(times[own].astype(np.uint32))))
+                yield pd.DataFrame(rows, columns=["part", "steps", "after", "n"])
+                found, size = [], 0
+
+    def merge(blocks: pd.DataFrame) -> pd.DataFrame:
+        before = np.concatenate([np.cumsum(_opened(x, np.int64)) for x in blocks["steps"]])
+        after, n = (np.concatenate([_opened(x, t) for x in blocks[c]]) for c, t in (("after", np.int64), ("n", np.uint32)))
+        order = np.argsort(_mixed(before, after))
+        before, after, n = before[order], after[order], n[order]
+        first = np.flatnonzero(np.r_[True, (before[1:] != before[:-1]) | (after[1:] != after[:-1])])
+        before, after, n = before[first], after[first], np.add.reduceat(n, first, dtype=np.int64)
+        order = np.argsort(before)  # equal words in a row take little room
+        return pd.DataFrame({"before": before[order], "after": after[order], "n": n[order]})
+
+    blocks = docs.select("text").mapInPandas(pack, "part int, steps binary, after binary, n binary")
+    return blocks.groupBy("part").applyInPandas(merge, "before long, after long, n long")
 
 
 def _times_seen(counts: DataFrame) -> dict[int, int]:
@@ -115,8 +174,8 @@ def _with_word(pairs: DataFrame, side: str, words: DataFrame, least: int) -> Dat
 
 def train(docs: DataFrame) -> KatzModel:
     """Count all words and word pairs of the texts."""
-    pairs = docs.mapInPandas(_count_pairs, "before long, after long, n long")
-    pairs = stored(pairs.groupBy("before", "after").agg(F.sum("n").alias("n")), "word-pairs")
+    parts = 1 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_LENGTH
+    pairs = stored(_count_pairs(docs, parts), "word-pairs")
     free_shuffle_files(docs.sparkSession)
     words = stored(pairs.groupBy(F.col("after").alias("word")).agg(F.sum("n").alias("n_word")), "words")
 
@@ -154,7 +213,61 @@ def train(docs: DataFrame) -> KatzModel:
     entries = words.select(F.col("word").alias("key"), F.col("n_word").alias("n"), "gain", (F.col("n_word") >= least).alias("held"))
     entries = entries.unionByName(pairs.select("key", F.lit(0).cast("long").alias("n"), "gain", (F.col("n") >= least_pair).alias("held")))
     held = entries.where("held").drop("held").toPandas().sort_values("key")
-    return KatzModel(n, distinct, entries.where("not held").drop("held"), held, float(np.log10(unknown)))
+    blocks = stored(_entry_blocks(entries.where("not held"), parts), "entry-blocks")
+    drop_stored(words, pairs)
+    return KatzModel(n, distinct, blocks, parts, held, float(np.log10(unknown)))
+
+
+def _blocks(parts: int, keys: np.ndarray, **columns: np.ndarray) -> Iterator[dict]:
+    """Sorted keys as blocks, one for each part of the range of keys; of the keys only the steps are kept."""
+    keys = keys.view(np.uint64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    borders = np.searchsorted(keys, np.array([(p << 64) // parts for p in range(1, parts)], np.uint64))
+    for part, at in enumerate(np.split(order, borders)):
+        if len(at):
+            steps = np.diff(keys[: len(at)], prepend=np.uint64(0))
+            keys = keys[len(at) :]
+            yield {"part": part, "steps": _squeezed(steps)} | {name: _squeezed(c[at]) for name, c in columns.items()}
+
+
+def _entry_blocks(entries: DataFrame, parts: int) -> DataFrame:
+    """part, steps (of the keys), n, gain: the entries in blocks."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, size = [], 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                waiting.append([batch["key"].to_numpy(), batch["n"].to_numpy(np.uint32), batch["gain"].to_numpy(np.float32)])
+                size += len(batch)
+            if size >= TOGETHER or batch is None and size:
+                keys, n, gain = map(np.concatenate, zip(*waiting))
+                yield pd.DataFrame(_blocks(parts, keys, n=n, gain=gain))
+                waiting, size = [], 0
+
+    return entries.select("key", "n", "gain").mapInPandas(pack, "part int, steps binary, n binary, gain binary")
+
+
+def _add_up(texts: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
+    """What the entries of one part of the keys, and what tasks hold, add to each text."""
+    keys = np.concatenate([np.empty(0, np.uint64), *(np.cumsum(_opened(x, np.uint64)) for x in entries["steps"])])
+    order = np.argsort(keys)
+    # a last entry that no key finds
+    keys = keys[order]
+    n, gain = (np.append(np.concatenate([np.empty(0, t), *(_opened(x, t) for x in entries[c])])[order], t(0)) for c, t in (("n", np.uint32), ("gain", np.float32)))
+    out = []
+    for steps, at, times, docs, sums in zip(*(texts[c] for c in ("steps", "at", "times", "docs", "sums"))):
+        docs = np.cumsum(_opened(docs, np.int64))
+        if sums is not None:
+            out.append((docs, *_opened(sums, float).reshape(len(SUMS), -1)))
+            continue
+        wanted, at, times = np.cumsum(_opened(steps, np.uint64)), _opened(at, np.uint32), _opened(times, np.uint32)
+        place = np.searchsorted(keys, wanted)
+        place[np.append(keys, 0)[place] != wanted] = len(keys)
+        count = n[place]
+        adds = times * (count > 0), times * np.log10(count + 1.0), times * gain[place].astype(float)
+        out.append((docs, np.zeros(len(docs)), *(np.bincount(at, x, len(docs)) for x in adds)))
+    return pd.DataFrame(dict(zip(["doc_id", *SUMS], map(np.concatenate, zip(*out)) if out else [[]] * 5)))
 
 
 def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -165,13 +278,21 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     """
     # a last row that no key finds, so that the arrays are never empty
     held, held_counts, held_gains = (np.append(model.held[c].to_numpy(t), 0) for c, t in (("key", np.int64), ("n", np.int64), ("gain", float)))
-    n_held, log_unknown = len(held) - 1, model.log_unknown
-    all_counts = np.log10(model.n + model.distinct + 1)
+    n_held, parts = len(held) - 1, model.parts
+
+    def look_up(docs: list[int], found: list[tuple[np.ndarray, np.ndarray]], sums: list[tuple]) -> pd.DataFrame:
+        """Blocks of the words and pairs to look up, and one with what the held entries give."""
+        ids = np.array(docs, np.int64)
+        at = np.repeat(np.arange(len(ids), dtype=np.uint32), [len(keys) for keys, _ in found])
+        keys, times = map(np.concatenate, zip(*found))
+        known = _squeezed(np.diff(ids, prepend=0))
+        rows = [block | {"docs": known} for block in _blocks(parts, keys, at=at, times=times.astype(np.uint32))]
+        rows.append({"part": int(ids[0] % parts), "docs": known, "sums": _squeezed(np.array(sums, float).T.ravel())})
+        return pd.DataFrame(rows, columns=["part", "steps", "at", "times", "docs", "sums"]).replace({np.nan: None})
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A row for each text with what the held entries give; rows for its other words and pairs."""
+        ids, others, texts, size = [], [], [], 0
         for batch in batches:
-            texts, others = [], []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 words = tokens(text)
                 keys, times = np.unique(np.r_[words, pair_keys(words)], return_counts=True)
@@ -179,23 +300,29 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
                 known = (held[place] == keys) & (place < n_held)
                 found, often = place[known], times[known]
                 count = held_counts[found]
-                sums = [len(words), often[count > 0].sum(), often @ np.log10(count + 1), often @ held_gains[found] + len(words) * log_unknown]
-                texts.append((doc, doc, 0, sums))
-                others.append((np.full(len(keys) - len(found), doc), keys[~known], times[~known]))
-            yield pd.DataFrame(texts, columns=["doc_id", "key", "times", "sums"])
-            if others:
-                doc, key, times = (np.concatenate(c) for c in zip(*others))
-                yield pd.DataFrame({"doc_id": doc, "key": key, "times": times, "sums": None})
-
-    rows = docs.select("doc_id", "text").mapInPandas(score, "doc_id long, key long, times int, sums array<double>")
-    n, times, sums = F.coalesce("n", F.lit(0)), F.col("times"), F.col("sums")
-    n_tokens = F.sum(sums[0])
-    return rows.join(model.entries, "key", "left").groupBy("doc_id").agg(
-        n_tokens.cast("long").alias("n_tokens"),
-        (F.sum(sums[1]) + F.sum(F.when(n > 0, times).otherwise(0))).cast("long").alias("n_known"),
-        (F.sum(sums[2]) + F.sum(times * F.log10(n + 1.0)) - n_tokens * float(all_counts)).alias("base_score"),
-        (F.sum(sums[3]) + F.sum(times * F.coalesce("gain", F.lit(0.0)))).alias("score"),
+                ids.append(doc)
+                texts.append((len(words), often[count > 0].sum(), often @ np.log10(count + 1), often @ held_gains[found]))
+                others.append((keys[~known], times[~known]))
+                size += len(keys)
+                if size >= TOGETHER:
+                    yield look_up(ids, others, texts)
+                    ids, others, texts, size = [], [], [], 0
+        if ids:
+            yield look_up(ids, others, texts)
+
+    # tasks pass ids on as plain numbers, so null has to be one
+    docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
+    rows = docs.mapInPandas(score, "part int, steps binary, at binary, times binary, docs binary, sums binary")
+    sums = rows.groupBy("part").cogroup(model.entries.groupBy("part")).applyInPandas(
+        _add_up, "doc_id long, " + ", ".join(f"{name} double" for name in SUMS)
     )
+    n_tokens = F.sum("n_tokens")
+    return sums.groupBy("doc_id").agg(
+        n_tokens.cast("long").alias("n_tokens"),
+        F.sum("n_known").cast("long").alias("n_known"),
+        (F.sum("base") - n_tokens * float(np.log10(model.n + model.distinct + 1))).alias("base_score"),
+        (F.sum("gain") + n_tokens * model.log_unknown).alias("score"),
+    ).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def _factor(seen: Column, factor: np.ndarray) -> Column:

@@ -73,6 +73,26 @@ def test_language_model_equals_counts_of_all_pairs(docs, texts, no_docs, monkeyp
     assert katz.score_documents(no_docs).count() == 0
 
 
+def test_language_model_is_the_same_in_many_parts(docs, texts, spark, monkeypatch):
+    monkeypatch.setattr(katz, "HELD", 300)
+    want = {r.doc_id: r for r in katz.score_documents(docs).collect()}
+    monkeypatch.setattr(katz, "PART_LENGTH", 5000)
+    monkeypatch.setattr(katz, "TOGETHER", 700)
+    no_id = spark.createDataFrame([(None, None)], "doc_id long, text string")
+    got = {r.doc_id: r for r in katz.score_documents(docs.select("doc_id", "text").unionByName(no_id)).collect()}
+    assert got.pop(None).n_tokens == 1
+    assert got.keys() == want.keys() == texts.keys()
+    for i, row in want.items():
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (row.n_tokens, row.n_known, row.train_tokens)
+        assert math.isclose(got[i].base_score, row.base_score, rel_tol=1e-9) and math.isclose(got[i].score, row.score, rel_tol=1e-6)
+
+
+def test_word_pairs_travel_in_few_rows(docs):
+    """Single rows of pairs would take several times the disk of the texts."""
+    model = katz.train(docs.select("text"))
+    assert model.entries.count() <= docs.rdd.getNumPartitions() * model.parts + model.parts
+
+
 def test_classifier_on_held_out_documents(spark, docs, no_docs):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
